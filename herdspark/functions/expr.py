@@ -107,3 +107,11 @@ def safe_div(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 def date_lit(d: _dt.date | str) -> Column:
     return F.lit(d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d))
+
+
+def years_since(start: ColumnOrName, d: ColumnOrName) -> Column:
+    """Whole years k with start + k years <= d (anniversaries by calendar, Feb 29 -> Feb 28),
+    i.e. the k for which d falls in [start + k years, start + (k+1) years)."""
+    s, e = col(start), col(d)
+    y0 = F.year(e) - F.year(s)
+    return F.when(e < F.add_months(s, y0 * 12), y0 - 1).otherwise(y0).cast("int")

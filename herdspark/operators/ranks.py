@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 N_BUCKETS = 64
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group); the key
+    columns are kept once, from the left side."""
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r["_r_" + k]) for k in keys]
+    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
+
+
 def _bucket_expr(value: Column, splits: Sequence[float]) -> Column:
     if not splits:
         return F.lit(0)
@@ -46,7 +56,7 @@ def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (),
     w_all = Window.partitionBy(*by)
     bt = (bt.withColumn("_before", F.sum("_bcnt").over(w_b) - F.col("_bcnt"))
             .withColumn("n", F.sum("_bcnt").over(w_all)))
-    out = vc.join(bt, [*by, "_bucket"])
+    out = join_null_safe(vc, bt, [*by, "_bucket"])
     return out.select(*by, value, "cnt", (F.col("_before") + F.col("_cum_in")).alias("cum_before"), "n")
 
 
@@ -55,7 +65,7 @@ def average_ranks(df: DataFrame, value: str, out: str = "rank", by: Sequence[str
     within ``by`` groups; NULL values get a NULL rank."""
     rt = value_rank_table(df, value, by).select(
         *by, value, (F.col("cum_before") + (F.col("cnt") + 1) / 2.0).alias(out))
-    return df.join(rt, [*by, value], "left")
+    return join_null_safe(df, rt, [*by, value], "left")
 
 
 def tie_term(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -79,7 +89,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                         F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("_k")).distinct()
     inside = (rt["cum_before"] < pos["_k"]) & (pos["_k"] <= rt["cum_before"] + rt["cnt"])
     if by:
-        cond = [rt[c] == pos[c] for c in by] + [inside]
+        cond = [rt[c].eqNullSafe(pos[c]) for c in by] + [inside]
         hit = rt.join(pos, cond).select(*[rt[c] for c in by], value, out_prob, "_h", "_k")
     else:
         # the position table holds two rows per probability: a proven bound, so broadcast it
@@ -107,5 +117,5 @@ def global_row_number(df: DataFrame, order: Sequence[str], out: str, by: Sequenc
     rt = value_rank_table(df, first, by).select(*by, first, "cum_before")
     w = Window.partitionBy(*by, first).orderBy(*[F.col(c) for c in rest] or [F.lit(1)])
     numbered = df.withColumn("_in", F.row_number().over(w))
-    return (numbered.join(rt, [*by, first])
+    return (join_null_safe(numbered, rt, [*by, first])
             .withColumn(out, F.col("cum_before") + F.col("_in")).drop("cum_before", "_in"))
