@@ -43,3 +43,29 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (for grouped pandas steps).
+
+    The package is zipped once per application into the shared work folder and added with
+    ``addPyFile``, as ``--py-files`` would on submission.
+    """
+    import os
+    import shutil
+    import uuid
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import herdspark
+    pkg_dir = os.path.dirname(os.path.abspath(herdspark.__file__))
+    target = f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex}"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local, "herdspark"), "zip", os.path.dirname(pkg_dir), "herdspark")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
