@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdspark.plans import cycles, health, registry, repro
+from herdspark.plans import audits, cycles, health, registry, repro, studies
 from herdspark.sources.readers import FarmTables
 
 
@@ -152,3 +152,127 @@ def health_by_age_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def diagnosis_prevalence(spark: SparkSession, root: str) -> DataFrame:
     return health.diagnosis_prevalence(_t(spark, root))
+
+
+# --- audits and reconciliation ----------------------------------------------------------
+
+def calvings_without_milk(spark: SparkSession, root: str) -> DataFrame:
+    return audits.calvings_without_milk(_t(spark, root))
+
+
+def monthly_milk_per_animal(spark: SparkSession, root: str) -> DataFrame:
+    return audits.monthly_milk_per_animal(_t(spark, root).milk_day)
+
+
+def milk_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return audits.milk_revenue_by_month(_t(spark, root))
+
+
+def monthly_milk_splice(spark: SparkSession, root: str) -> DataFrame:
+    return audits.monthly_milk_splice(_t(spark, root))
+
+
+def lactation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return audits.lactation_reconciliation(_t(spark, root))
+
+
+def lactation_start_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return audits.lactation_start_agreement(_t(spark, root))
+
+
+def missing_data_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.missing_data_audit(_t(spark, root))
+
+
+def approx_yield_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return audits.approx_yield_quantiles(_t(spark, root).milk_day)
+
+
+def yield_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return audits.yield_histogram(_t(spark, root).milk_day)
+
+
+def missing_value_profile(spark: SparkSession, root: str, table: str = "animal") -> DataFrame:
+    return audits.missing_value_profile(getattr(_t(spark, root), table))
+
+
+def schema_report(spark: SparkSession, root: str, table: str = "milk_day") -> DataFrame:
+    return audits.schema_of(getattr(_t(spark, root), table))
+
+
+# --- per-cycle studies ------------------------------------------------------------------
+
+def age_bins(spark: SparkSession, root: str) -> DataFrame:
+    return studies.age_bins(_t(spark, root))
+
+
+def dry_period_next_yield(spark: SparkSession, root: str) -> DataFrame:
+    return studies.dry_period_next_yield(_t(spark, root))
+
+
+def yield_trend_bins(spark: SparkSession, root: str) -> DataFrame:
+    return studies.yield_trend_bins(_t(spark, root))
+
+
+def long_dry_period_repro(spark: SparkSession, root: str) -> DataFrame:
+    return studies.long_dry_period_repro(_t(spark, root))
+
+
+def chi_square_independence(spark: SparkSession, root: str) -> DataFrame:
+    return studies.chi_square_long_dry(_t(spark, root))
+
+
+def lifecycle_profile(spark: SparkSession, root: str) -> DataFrame:
+    return studies.lifecycle_profile(_t(spark, root))
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return studies.iqr_outliers(_t(spark, root))
+
+
+def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return studies.summary_statistics(_t(spark, root))
+
+
+def welch_t_test(spark: SparkSession, root: str) -> DataFrame:
+    return studies.welch_first_vs_later(_t(spark, root))
+
+
+def one_way_anova(spark: SparkSession, root: str) -> DataFrame:
+    return studies.anova_dry_band(_t(spark, root))
+
+
+def levene_test(spark: SparkSession, root: str) -> DataFrame:
+    return studies.levene_dry_band(_t(spark, root))
+
+
+def kruskal_wallis(spark: SparkSession, root: str) -> DataFrame:
+    return studies.kruskal_dry_band(_t(spark, root))
+
+
+def dunn_posthoc(spark: SparkSession, root: str) -> DataFrame:
+    return studies.dunn_dry_band(_t(spark, root))
+
+
+def spearman_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return studies.spearman_cycle_measures(_t(spark, root))
+
+
+def normality_moments(spark: SparkSession, root: str) -> DataFrame:
+    return studies.normality_moments(_t(spark, root))
+
+
+def yield_linear_regression(spark: SparkSession, root: str) -> DataFrame:
+    return studies.yield_linear_regression(_t(spark, root))
+
+
+def regression_residuals(spark: SparkSession, root: str) -> DataFrame:
+    return studies.regression_residuals(_t(spark, root))
+
+
+def within_animal_effect(spark: SparkSession, root: str) -> DataFrame:
+    return studies.within_animal_effect(_t(spark, root))
+
+
+def spline_yield_regression(spark: SparkSession, root: str) -> DataFrame:
+    return studies.spline_yield_regression(_t(spark, root))

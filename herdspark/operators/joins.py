@@ -6,10 +6,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
+MAX_SCALAR_ROWS = 1
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row result (a global aggregate such as quartiles or a test's
+    totals) to every row of ``df`` as literals.
+
+    The one row is fetched to the driver -- a handful of numbers -- so the big side is
+    neither shuffled nor joined; an empty result attaches NULLs.
+    """
+    rows = one_row.take(MAX_SCALAR_ROWS + 1)
+    if len(rows) > MAX_SCALAR_ROWS:
+        raise ValueError("attach_row expects a result of at most one row")
+    values = rows[0].asDict(recursive=False) if rows else {c: None for c in one_row.columns}
+    return df.withColumns({c: _literal(values[c]).cast(t) for c, t in one_row.dtypes})
+
+
+def _literal(v) -> Column:
+    """A Python value fetched from a result row (scalars, rows, lists) as a literal column."""
+    if isinstance(v, Row):
+        return F.struct(*[_literal(x).alias(k) for k, x in v.asDict(recursive=False).items()])
+    if isinstance(v, (list, tuple)):
+        return F.array(*[_literal(x) for x in v])
+    return F.lit(v)
+
+
 def flag_exists(df: DataFrame, key: Column, keys: DataFrame, key_col: str, out: str) -> DataFrame:
     """Boolean column: does ``key`` occur among ``keys[key_col]`` (never NULL)."""
     k = keys.select(F.col(key_col).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import join_null_safe, quantile_columns
 
 
@@ -63,7 +64,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     count per group."""
     vals = df.where(F.col(value).isNotNull())
     q = quantile_columns(vals, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
-    j = join_null_safe(vals, q, list(by)) if by else vals.crossJoin(F.broadcast(q))  # q: one row
+    j = join_null_safe(vals, q, list(by)) if by else attach_row(vals, q)
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v = F.col(value).cast("double")

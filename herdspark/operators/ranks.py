@@ -22,10 +22,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """Equi-join on ``keys`` where NULL matches NULL (a NULL group is a group); the key
     columns are kept once, from the left side."""
     if not keys:
-        return left.crossJoin(right)
-    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r["_r_" + k]) for k in keys]
-    return left.join(r, cond, how).drop(*["_r_" + k for k in keys])
+        raise ValueError("join_null_safe needs at least one key column")
+    lt = left.alias("_jl")
+    r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys]).alias("_jr")
+    cond = [F.col(f"_jl.`{k}`").eqNullSafe(F.col(f"_jr.`_r_{k}`")) for k in keys]
+    return lt.join(r, cond, how).drop(*["_r_" + k for k in keys])
 
 
 def _bucket_expr(value: Column, splits: Sequence[float]) -> Column:
@@ -87,13 +88,17 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     groups = groups.withColumn("_h", (F.col("n") - 1) * F.col(out_prob) + 1)
     pos = groups.select(*by, out_prob, "_h",
                         F.explode(F.array(F.floor("_h").cast("long"), F.ceil("_h").cast("long"))).alias("_k")).distinct()
-    inside = (rt["cum_before"] < pos["_k"]) & (pos["_k"] <= rt["cum_before"] + rt["cnt"])
+    inside = (F.col("_a.cum_before") < F.col("_b._k")) & (F.col("_b._k") <= F.col("_a.cum_before") + F.col("_a.cnt"))
+    a = rt.alias("_a")
     if by:
-        cond = [rt[c].eqNullSafe(pos[c]) for c in by] + [inside]
-        hit = rt.join(pos, cond).select(*[rt[c] for c in by], value, out_prob, "_h", "_k")
+        b = pos.select(*[F.col(c).alias("_p_" + c) for c in by], out_prob, "_h", "_k").alias("_b")
+        cond = [F.col(f"_a.`{c}`").eqNullSafe(F.col(f"_b.`_p_{c}`")) for c in by] + [inside]
+        hit = a.join(b, cond).select(*[F.col(f"_a.`{c}`").alias(c) for c in by], F.col(f"_a.`{value}`").alias(value),
+                                     out_prob, "_h", "_k")
     else:
         # the position table holds two rows per probability: a proven bound, so broadcast it
-        hit = rt.join(F.broadcast(pos), inside).select(value, out_prob, "_h", "_k")
+        b = F.broadcast(pos).alias("_b")
+        hit = a.join(b, inside).select(F.col(f"_a.`{value}`").alias(value), out_prob, "_h", "_k")
     piv = hit.groupBy(*by, out_prob, "_h").agg(
         F.min_by(F.col(value).cast("double"), F.col("_k")).alias("_lo"),
         F.max_by(F.col(value).cast("double"), F.col("_k")).alias("_hi"))

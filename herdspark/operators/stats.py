@@ -17,10 +17,14 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from herdspark.functions import distributions as D
+from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import exact_quantiles, join_null_safe, tie_term, value_rank_table
 from herdspark.session import ship_package
 
 
+MAX_TABLE_LEVELS = 10_000   # levels of one margin of a contingency table
+
+
 @pandas_udf(DoubleType())
 def chi2_sf_col(x: pd.Series, k: pd.Series) -> pd.Series:
     return D.vectorized(D.chi2_sf)(x, k)
@@ -107,7 +111,7 @@ def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
     _prep(df)
     m = group_moments(df.where(F.col(group).isNotNull()), value, group)
     tot = m.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("gm"))
-    j = m.crossJoin(F.broadcast(tot))  # tot is one row
+    j = attach_row(m, tot)
     s = j.groupBy("k", "n").agg(F.sum(F.col("n") * F.pow(F.col("mean") - F.col("gm"), 2)).alias("ss_between"),
                                 F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"))
     df1, df2 = F.col("k") - 1, F.col("n") - F.col("k")
@@ -136,7 +140,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
     rs = rank_sums(d, "_v", group)
     ties = tie_term(d, "_v")
     s = rs.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"), F.sum(F.pow("rank_sum", 2) / F.col("n")).alias("r2"))
-    s = s.crossJoin(F.broadcast(ties.select("ties")))  # both are one row
+    s = attach_row(s, ties.select("ties"))
     n = F.col("N").cast("double")
     h = (12.0 / (n * (n + 1)) * F.col("r2") - 3 * (n + 1)) / (1 - F.col("ties") / (F.pow(n, 3) - n))
     s = s.select(h.alias("h"), (F.col("k") - 1).cast("long").alias("df"))
@@ -170,7 +174,7 @@ def dunn_test(df: DataFrame, value: str, group: str) -> DataFrame:
     g1 = rs.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mr").alias("mr1"))
     g2 = rs.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mr").alias("mr2"))
     # one row per pair of groups: k groups give k(k-1)/2 rows
-    pairs = g1.join(g2, F.col("group1") < F.col("group2")).crossJoin(F.broadcast(ties))
+    pairs = attach_row(g1.join(g2, F.col("group1") < F.col("group2")), ties)
     n = F.col("N").cast("double")
     var = (n * (n + 1) / 12.0 - F.col("ties") / (12.0 * (n - 1))) * (1.0 / F.col("n1") + 1.0 / F.col("n2"))
     z = (F.col("mr1") - F.col("mr2")) / F.sqrt(var)
@@ -190,7 +194,7 @@ def tukey_hsd(df: DataFrame, value: str, group: str, conf: float = 0.95) -> Data
     tot = tot.withColumn("mse", F.col("ssw") / (F.col("N") - F.col("k"))).withColumn("dfw", (F.col("N") - F.col("k")).cast("double"))
     g1 = m.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     g2 = m.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
-    pairs = g1.join(g2, F.col("group1") < F.col("group2")).crossJoin(F.broadcast(tot))
+    pairs = attach_row(g1.join(g2, F.col("group1") < F.col("group2")), tot)
     se = F.sqrt(F.col("mse") / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
     pairs = pairs.withColumn("diff", F.col("m2") - F.col("m1")).withColumn("_se", se)
     pairs = pairs.withColumn("_q", F.abs(F.col("diff")) / F.col("_se"))
@@ -206,9 +210,17 @@ def chi_square_table(counts: DataFrame, a: str, b: str, n: str = "n", full_grid:
     rows = counts.groupBy(a).agg(F.sum(n).alias("_rt"))
     cols = counts.groupBy(b).agg(F.sum(n).alias("_ct"))
     total = counts.agg(F.sum(n).alias("_N"))
-    # levels of each margin are few: their cross product is the table's own grid
-    grid = rows.crossJoin(cols) if full_grid else counts.select(a, b).join(rows, a).join(cols, b)
-    cells = grid.join(counts.select(a, b, n), [a, b], "left").crossJoin(F.broadcast(total))
+    if full_grid:
+        # the column margin is one entry per level of ``b``: checked before it is attached
+        n_levels = cols.count()
+        if n_levels > MAX_TABLE_LEVELS:
+            raise ValueError(f"{n_levels} levels of {b} exceed {MAX_TABLE_LEVELS}; not a contingency table")
+        levels = cols.agg(F.collect_list(F.struct(F.col(b).alias("_b"), F.col("_ct").alias("_c"))).alias("_lv"))
+        grid = (attach_row(rows, levels).select(a, "_rt", F.explode("_lv").alias("_x"))
+                .select(a, "_rt", F.col("_x._b").alias(b), F.col("_x._c").alias("_ct")))
+    else:
+        grid = counts.select(a, b).join(rows, a).join(cols, b)
+    cells = attach_row(join_null_safe(grid, counts.select(a, b, n), [a, b], "left"), total)
     o = F.coalesce(F.col(n), F.lit(0)).cast("long")
     e = F.col("_rt") * F.col("_ct") / F.col("_N")
     cells = cells.select(a, b, o.alias("observed"), e.alias("expected"), "_rt", "_ct", "_N")
@@ -252,7 +264,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key: Sequence[str]) -
             aggs.append(F.corr(f"_r_{c1}", f"_r_{c2}").alias(f"{c1}|{c2}"))
     wide = ranked.agg(*aggs)
     pairs = [(c1, c2) for i, c1 in enumerate(columns) for c2 in columns[i + 1:]]
-    stack = F.explode(F.array(*[F.struct(F.lit(x).alias("var1"), F.lit(y).alias("var2"), F.col(f"`{x}|{y}`").alias("rho"))
+    stack = F.explode(F.array(*[F.struct(F.lit(x).alias("var1"), F.lit(y).alias("var2"), F.col(f"`{c1}|{c2}`").alias("rho"))
                                 for c1, c2 in pairs for x, y in ((c1, c2), (c2, c1))]))
     long = wide.select("n", stack.alias("s")).select("s.var1", "s.var2", "n", "s.rho")
     t = F.col("rho") * F.sqrt((F.col("n") - 2) / (1 - F.pow("rho", 2)))

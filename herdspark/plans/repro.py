@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.expr import DAYS_PER_MONTH, clean_id, clean_id_or_null
+from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import quantile_columns
 from herdspark.plans.cycles import delivered_milk_estimates
 from herdspark.sources.readers import FarmTables
@@ -182,7 +183,7 @@ def services_per_conception(t: FarmTables, tail: float = 0.9) -> DataFrame:
                                  F.max(F.col("successful_pregnancy").cast("int")).alias("_ok"))
     conc = per.where(F.col("_ok") == 1).drop("_ok")
     q = quantile_columns(conc, "services", {"median": 0.5, "q1": 0.25, "q3": 0.75, "_tail": tail})
-    j = conc.crossJoin(F.broadcast(q))  # q is a single row
+    j = attach_row(conc, q)
     return j.where(F.col("services") > F.col("_tail")).select("LacId", "AniLifeNumber", "services", "median", "q1", "q3")
 
 

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from herdspark.functions.expr import first_match, whole_months
 from herdspark.operators import stats as S
+from herdspark.operators.joins import attach_row
 from herdspark.operators.models import assemble, coefficient_table, fit_ols, truncated_power_basis
 from herdspark.operators.profile import summarize_columns
 from herdspark.operators.ranks import exact_quantiles, quantile_columns, value_rank_table
-from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary
+from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, stored_cycle_summary
 from herdspark.session import ship_package
 from herdspark.sources.readers import FarmTables
 
@@ -36,7 +37,7 @@ def age_band(months) -> F.Column:
 
 def cycles_with_age(t: FarmTables, summary: DataFrame | None = None) -> DataFrame:
     """Cycle summary rows with age at calving in whole months (from the animal's birthday)."""
-    s = summary if summary is not None else lactation_cycle_summary(t)
+    s = summary if summary is not None else stored_cycle_summary(t)
     bd = t.animal.select(F.col("AniId").alias("_aid"), "AniBirthday")
     s = s.join(bd, s["AniId"] == bd["_aid"], "left").drop("_aid")
     return s.withColumn("age_months", whole_months("AniBirthday", "LacCalvingDate"))
@@ -127,9 +128,9 @@ def lifecycle_profile(t: FarmTables) -> DataFrame:
 
 
 def iqr_outliers(t: FarmTables) -> DataFrame:
-    s = lactation_cycle_summary(t).where(F.col("avg_daily_yield").isNotNull())
+    s = stored_cycle_summary(t).where(F.col("avg_daily_yield").isNotNull())
     q = quantile_columns(s, "avg_daily_yield", {"q1": 0.25, "q3": 0.75})
-    j = s.crossJoin(F.broadcast(q))  # q is one row
+    j = attach_row(s, q)
     iqr = F.col("q3") - F.col("q1")
     v = F.col("avg_daily_yield")
     out = j.where((v < F.col("q1") - 1.5 * iqr) | (v > F.col("q3") + 1.5 * iqr))
@@ -138,13 +139,13 @@ def iqr_outliers(t: FarmTables) -> DataFrame:
 
 
 def summary_statistics(t: FarmTables) -> DataFrame:
-    s = lactation_cycle_summary(t).withColumn("lac_group", F.least(F.col("RemLactation_LacNumber"), F.lit(4)))
+    s = stored_cycle_summary(t).withColumn("lac_group", F.least(F.col("RemLactation_LacNumber"), F.lit(4)))
     cols = ["total_milk_production", "avg_daily_yield", "lactation_duration", "dry_off_interval"]
     return summarize_columns(s, cols, ["lac_group"])
 
 
 def welch_first_vs_later(t: FarmTables) -> DataFrame:
-    s = lactation_cycle_summary(t).where(F.col("RemLactation_LacNumber") >= 1)
+    s = stored_cycle_summary(t).where(F.col("RemLactation_LacNumber") >= 1)
     return S.two_sample_t(s, "avg_daily_yield", F.col("RemLactation_LacNumber") == 1, equal_var=False)
 
 
@@ -172,7 +173,7 @@ SPEARMAN_COLUMNS = ["total_milk_production", "avg_daily_yield", "lactation_durat
 
 
 def spearman_cycle_measures(t: FarmTables) -> DataFrame:
-    return S.spearman_matrix(lactation_cycle_summary(t), SPEARMAN_COLUMNS, ["AniId", "LacCalvingDate"])
+    return S.spearman_matrix(stored_cycle_summary(t), SPEARMAN_COLUMNS, ["AniId", "LacCalvingDate"])
 
 
 def normality_moments(t: FarmTables, value: str = "avg_daily_yield", chunk: int = 1_000_000) -> DataFrame:
@@ -182,7 +183,7 @@ def normality_moments(t: FarmTables, value: str = "avg_daily_yield", chunk: int
     positions in chunks of at most ``chunk`` so no row carries an unbounded array.
     """
     ship_package(t.spark)
-    s = lactation_cycle_summary(t).where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
+    s = stored_cycle_summary(t).where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
     rt = value_rank_table(s, "v")
     chunks = rt.select("v", "cum_before", "cnt", "n",
                        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("cnt") - 1) / chunk).cast("long"))).alias("_c"))
@@ -193,7 +194,7 @@ def normality_moments(t: FarmTables, value: str = "avg_daily_yield", chunk: int
     n = F.col("n").cast("double")
     prob = F.when(F.col("n") > 10, (F.col("i") - 0.5) / n).otherwise((F.col("i") - 0.375) / (n + 0.25))
     m = S.moments(s, "v").select("skew", "kurt")
-    out = pos.withColumn("theoretical", S.norm_ppf_col(prob)).crossJoin(F.broadcast(m))  # m is one row
+    out = attach_row(pos.withColumn("theoretical", S.norm_ppf_col(prob)), m)
     return out.select(F.col("i").cast("long").alias("i"), F.col("v").alias("sample"), "theoretical", "skew", "kurt")
 
 
@@ -216,7 +217,7 @@ def regression_residuals(t: FarmTables) -> DataFrame:
     pred = model.transform(data).withColumn("resid", F.col("next_yield") - F.col("prediction"))
     sse = pred.agg(F.sum(F.pow("resid", 2)).alias("sse"), F.count(F.lit(1)).alias("n"))
     sigma = sse.select(F.sqrt(F.col("sse") / (F.col("n") - 3)).alias("_sigma"))
-    out = pred.crossJoin(F.broadcast(sigma))  # one row
+    out = attach_row(pred, sigma)
     std = F.col("resid") / F.col("_sigma")
     return out.select("AniId", "LacCalvingDate", F.col("prediction").alias("fitted"), "resid", std.alias("std_resid"),
                       (F.abs(std) > 2).alias("outlier"))
@@ -252,7 +253,7 @@ def spline_yield_regression(t: FarmTables, knots=(45.0, 60.0, 75.0), grid_step:
     grid = rng.select(F.explode(F.sequence("lo", "hi", F.lit(grid_step))).alias("dry_days"))
     pred = model.transform(assemble(grid.withColumns(basis), list(basis)))
     best = pred.agg(F.max_by("dry_days", "prediction").alias("_best"))
-    out = pred.crossJoin(F.broadcast(best))  # one row
+    out = attach_row(pred, best)
     return out.select("dry_days", F.col("prediction").alias("fitted_next_yield"),
                       (F.col("dry_days") == F.col("_best")).alias("is_best"))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -36,13 +39,16 @@ def work_dir(spark: SparkSession) -> str:
     Jobs that must cut lineage or land intermediate tables write below it, so every
     executor (and a restarted driver) sees the same files.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # a single-machine session (tests, notebooks): a fresh scratch folder of its own
+        path = os.path.join(tempfile.mkdtemp(prefix="herdspark-local-"), "checkpoints")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return (sc.getCheckpointDir() or path).rstrip("/")
 
 
 _SHIPPED: set[str] = set()

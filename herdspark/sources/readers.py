@@ -31,9 +31,16 @@ class FarmTables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+
+    def memo(self, key: str, build):
+        """A derived table built once per accessor (e.g. a stored intermediate result)."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "root"):
+        if name.startswith("_") or name in ("spark", "root", "memo"):
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
