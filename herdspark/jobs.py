@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdspark.plans import audits, cycles, health, registry, repro, studies
+from herdspark.plans import animals, audits, cycles, health, registry, repro, sales, studies, survival
+from herdspark.session import work_dir
+from herdspark.sources import landing
+from herdspark.streaming import landing as stream_landing
 from herdspark.sources.readers import FarmTables
 
 
@@ -276,3 +279,153 @@ def within_animal_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def spline_yield_regression(spark: SparkSession, root: str) -> DataFrame:
     return studies.spline_yield_regression(_t(spark, root))
+
+
+# --- per-animal tables ------------------------------------------------------------------
+
+def cow_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return animals.cow_outcomes(_t(spark, root))
+
+
+def median_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return animals.median_imputation(_t(spark, root))
+
+
+def cow_features(spark: SparkSession, root: str, customer_id: str | None = None) -> DataFrame:
+    return animals.cow_features(_t(spark, root), customer_id)
+
+
+# --- sales ------------------------------------------------------------------------------
+
+def sale_price_features(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sale_price_features(_t(spark, root)).select(*sales.SALE_COLUMNS)
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sale_split(_t(spark, root))
+
+
+def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_confusion(_t(spark, root))
+
+
+def pooled_t_test(spark: SparkSession, root: str) -> DataFrame:
+    return sales.fattened_price_t_test(_t(spark, root))
+
+
+def tukey_hsd(spark: SparkSession, root: str) -> DataFrame:
+    return sales.grade_price_tukey(_t(spark, root))
+
+
+def box_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return sales.weight_box_statistics(_t(spark, root))
+
+
+def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
+    return sales.variance_inflation(_t(spark, root))
+
+
+def price_trend_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_trend_adjustment(_t(spark, root))
+
+
+def fattening_threshold_model(spark: SparkSession, root: str) -> DataFrame:
+    return sales.fattening_threshold_model(_t(spark, root))
+
+
+def sale_decision_tree(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sale_decision_tree(_t(spark, root))
+
+
+def price_forest_importance(spark: SparkSession, root: str) -> DataFrame:
+    return sales.price_forest_importance(_t(spark, root))
+
+
+# --- survival and exit risk -------------------------------------------------------------
+
+def survival_rows(spark: SparkSession, root: str) -> DataFrame:
+    return survival.survival_rows(_t(spark, root))
+
+
+def kaplan_meier(spark: SparkSession, root: str) -> DataFrame:
+    return survival.yield_quartile_curves(_t(spark, root))
+
+
+def risk_concordance(spark: SparkSession, root: str) -> DataFrame:
+    return survival.yield_concordance(_t(spark, root))
+
+
+def exit_risk_forest(spark: SparkSession, root: str) -> DataFrame:
+    return survival.exit_risk_forest(_t(spark, root))
+
+
+def risk_quartile_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return survival.risk_quartile_profiles(_t(spark, root))
+
+
+def exit_driver_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return survival.exit_driver_attribution(_t(spark, root))
+
+
+# --- health models and registry tables --------------------------------------------------
+
+def predicted_risk_by_age(spark: SparkSession, root: str) -> DataFrame:
+    return health.predicted_risk_by_age(_t(spark, root))
+
+
+def health_logistic_age(spark: SparkSession, root: str) -> DataFrame:
+    return health.health_logistic_age(_t(spark, root))
+
+
+def diagnosis_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return health.diagnosis_risk_model(_t(spark, root))
+
+
+def chi_square_uniform(spark: SparkSession, root: str) -> DataFrame:
+    return health.chi_square_uniform_months(_t(spark, root))
+
+
+def chi_square_residuals(spark: SparkSession, root: str) -> DataFrame:
+    return registry.chi_square_residuals(_t(spark, root).animals_history)
+
+
+def pairwise_proportion_tests(spark: SparkSession, root: str) -> DataFrame:
+    return registry.pairwise_proportion_tests(_t(spark, root).animals_history)
+
+
+def fisher_association(spark: SparkSession, root: str) -> DataFrame:
+    return registry.fisher_association(_t(spark, root))
+
+
+# --- landing ----------------------------------------------------------------------------
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    import uuid
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def farm_tables_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the milking-system tables (into ``out_dir``, by default a fresh folder under the
+    shared work folder) and return the landed milk table."""
+    out = out_dir or _run_dir(spark, "landed")
+    paths = landing.land_farm_tables(spark, root, out)
+    cols = [f.name for f in landing.SCHEMAS["milk_day"].fields] + ["AniLifeNumber", "AniBirthday"]
+    return spark.read.parquet(paths["milk_day"]).select(*cols)
+
+
+def registry_ingest(spark: SparkSession, root: str, customer_id: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    out = out_dir or _run_dir(spark, "registry")
+    paths = landing.land_registry(spark, root, out, _farm(t, customer_id))
+    cols = ["national_number", "category", "customer_id", "date", "entry_code", "entry_date", "exit_code",
+            "exit_date", "month", "year"]
+    return spark.read.parquet(paths["animals_history"]).select(*cols)
+
+
+def milk_day_stream_landing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Land the milk files dropped in the folder ``root`` with the streaming job (catch-up
+    run) and return the landed table."""
+    out = out_dir or _run_dir(spark, "stream")
+    stream_landing.run_milk_landing(spark, root, f"{out}/milk_day", f"{out}/checkpoints", f"{out}/quarantine")
+    return stream_landing.landed_milk(spark, f"{out}/milk_day")

@@ -285,3 +285,123 @@ def moments(df: DataFrame, value: str) -> DataFrame:
     return df.where(v.isNotNull()).agg(F.count(v).alias("n"), F.avg(v).alias("mean"),
                                        F.skewness(v).alias("skew"), (F.kurtosis(v)).alias("kurt"))
 
+
+
+def confusion_metrics(df: DataFrame, prediction: str, label: str) -> DataFrame:
+    """Confusion matrix of a boolean prediction against a boolean label (true = positive)
+    with accuracy, sensitivity, specificity and Cohen's kappa; ratios NULL on a zero
+    denominator."""
+    p, y = F.col(prediction), F.col(label)
+    c = df.where(p.isNotNull() & y.isNotNull()).agg(
+        F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
+        F.count_if(~p & ~y).alias("tn"), F.count_if(~p & y).alias("fn"))
+    tp, fp, tn, fn = (F.col(x).cast("double") for x in ("tp", "fp", "tn", "fn"))
+    n = tp + fp + tn + fn
+    acc = F.try_divide(tp + tn, F.nullif(n, F.lit(0.0)))
+    pe = F.try_divide((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn), F.nullif(n * n, F.lit(0.0)))
+    kappa = F.try_divide(acc - pe, F.nullif(1 - pe, F.lit(0.0)))
+    return c.select("tp", "fp", "tn", "fn", acc.alias("accuracy"),
+                    F.try_divide(tp, F.nullif(tp + fn, F.lit(0.0))).alias("sensitivity"),
+                    F.try_divide(tn, F.nullif(tn + fp, F.lit(0.0))).alias("specificity"), kappa.alias("kappa"))
+
+
+TUPLES_PER_BUCKET = 200_000   # (score, time) tuples handled by one within-bucket sweep
+MAX_SCORE_BUCKETS = 1024
+MAX_TIMES = 100_000
+
+
+def _within_bucket_dominance(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For each (score, time) tuple of one score bucket: rows of the bucket with a smaller
+    score and a larger time (Fenwick tree over the bucket's distinct times, swept in score
+    order; tuples sharing a score are queried before any of them is inserted)."""
+    import numpy as np
+    pdf = pdf.sort_values(["s", "t"], kind="mergesort").reset_index(drop=True)
+    times = np.unique(pdf["t"].to_numpy())
+    idx = np.searchsorted(times, pdf["t"].to_numpy()) + 1
+    m = len(times)
+    tree = np.zeros(m + 1, dtype=np.int64)
+    total = 0
+    s, n = pdf["s"].to_numpy(), pdf["n"].to_numpy()
+    below_later = np.zeros(len(pdf), dtype=np.int64)
+    i = 0
+    while i < len(pdf):
+        j = i
+        while j < len(pdf) and s[j] == s[i]:
+            j += 1
+        for k in range(i, j):
+            q, acc = idx[k], 0
+            while q > 0:
+                acc += tree[q]
+                q -= q & -q
+            below_later[k] = total - acc
+        for k in range(i, j):
+            q = idx[k]
+            while q <= m:
+                tree[q] += n[k]
+                q += q & -q
+            total += n[k]
+        i = j
+    return pd.DataFrame({"_b": pdf["_b"], "s": s, "t": pdf["t"], "ne": pdf["ne"], "within": below_later})
+
+
+def concordance_index(df: DataFrame, time: str, event: str, score: str) -> DataFrame:
+    """Harrell's concordance of ``score`` as a risk score: over pairs with time_i < time_j
+    and an event at i, the share where score_i > score_j, tied scores counting one half.
+
+    No pair is ever formed. Rows collapse to (score, time) counts; comparable and tied
+    counts come from the distributed rank table of time (overall and per score). For the
+    concordant count, tuples are cut into score buckets: rows in lower buckets with a
+    later time come from a per-bucket time histogram, rows in the same bucket from a
+    Fenwick sweep inside the bucket, run as one grouped pandas step per bucket.
+    """
+    from herdspark.operators.ranks import _bucket_expr
+    _prep(df)
+    d = df.where(F.col(time).isNotNull() & F.col(event).isNotNull() & F.col(score).isNotNull()).select(
+        F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"), F.col(event).alias("e"))
+    agg = d.groupBy("s", "t").agg(F.count(F.lit(1)).alias("n"), F.count_if("e").alias("ne"))
+    # distinct times are few (months): their count is checked before the grid is built
+    times = agg.select("t").distinct()
+    n_times = times.count()
+    if n_times > MAX_TIMES:
+        raise ValueError(f"{n_times} distinct times exceed {MAX_TIMES}")
+    time_list = times.agg(F.collect_list("t").alias("_ts"))
+    # comparable: event rows times rows with a later time
+    per_t = agg.groupBy("t").agg(F.sum("n").alias("_nt"), F.sum("ne").alias("_net"))
+    w_t = Window.partitionBy("_one").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    comparable = (per_t.withColumn("_one", F.lit(1)).withColumn("_later", F.coalesce(F.sum("_nt").over(w_t), F.lit(0)))
+                  .agg(F.sum(F.col("_net") * F.col("_later")).alias("comparable")))
+    # tied: same score, later time
+    w_s = Window.partitionBy("s").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tied = agg.withColumn("_sl", F.coalesce(F.sum("n").over(w_s), F.lit(0))).agg(
+        F.sum(F.col("ne") * F.col("_sl")).alias("tied"))
+    # concordant: smaller score, later time
+    n_tuples = agg.count()
+    n_buckets = max(1, min(MAX_SCORE_BUCKETS, -(-n_tuples // TUPLES_PER_BUCKET)))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    splits = []
+    if probs:
+        row = agg.agg(F.percentile_approx("s", probs, 10000).alias("q")).first()
+        splits = sorted(set(x for x in (row["q"] or []) if x is not None))
+    b = agg.withColumn("_b", _bucket_expr(F.col("s"), splits).cast("int"))
+    hist = b.groupBy("_b", "t").agg(F.sum("n").alias("_h"))
+    # later[b, t] = rows of bucket b with a time after t, on the full bucket x time grid
+    buckets = b.select("_b").distinct()
+    grid = attach_row(buckets, time_list).select("_b", F.explode("_ts").alias("t"))
+    both = (grid.select("_b", "t", F.lit(0).cast("long").alias("_h"), F.lit(1).alias("_probe"))
+            .unionByName(hist.withColumn("_probe", F.lit(0))))
+    w_later = (Window.partitionBy("_b").orderBy(F.col("t").desc(), F.col("_probe").desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    later = (both.withColumn("_later", F.coalesce(F.sum("_h").over(w_later), F.lit(0)))
+             .where(F.col("_probe") == 1).select("_b", "t", "_later"))
+    # rows of all lower buckets with a time after t
+    w_low = Window.partitionBy("t").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    cross = later.withColumn("_cross", F.coalesce(F.sum("_later").over(w_low), F.lit(0))).select("_b", "t", "_cross")
+    within = (b.repartition("_b").groupBy("_b").applyInPandas(
+        _within_bucket_dominance, "_b int, s double, t double, ne long, within long").where(F.col("ne") > 0))
+    conc = (within.join(cross, ["_b", "t"], "left")
+            .agg(F.sum(F.col("ne") * (F.col("within") + F.coalesce(F.col("_cross"), F.lit(0)))).alias("concordant")))
+    out = attach_row(attach_row(comparable, tied), conc)
+    c = F.col("comparable").cast("double")
+    return out.select(F.col("comparable").cast("long").alias("comparable"), F.col("concordant").cast("long").alias("concordant"),
+                      F.col("tied").cast("long").alias("tied"),
+                      F.try_divide(F.col("concordant") + F.col("tied") / 2.0, F.nullif(c, F.lit(0.0))).alias("c_index"))

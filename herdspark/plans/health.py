@@ -156,3 +156,92 @@ per AS (SELECT a.customer_id, ds.DisDcaId, count(DISTINCT nullif(replace(a.AniLi
         FROM diagnosis d JOIN animal a ON a.AniId = d.DiaAniId JOIN disease ds ON ds.DisId = d.DiaDisId GROUP BY 1, 2)
 SELECT per.customer_id, per.DisDcaId, per.n_animals, herd.herd_size, per.n_animals / nullif(herd.herd_size, 0) AS prevalence
 FROM per LEFT JOIN herd ON herd.customer_id = per.customer_id"""
+
+
+def predicted_risk_by_age(t: FarmTables) -> DataFrame:
+    """Per age year of the panel: rows, raw and weighted share with a problem, and a 95%
+    Wilson interval of the raw share."""
+    from herdspark.operators.stats import wilson_interval
+    p = health_by_age_panel(t).withColumn("_y", F.col("had_problem").cast("double"))
+    g = p.groupBy("age_year").agg(F.count(F.lit(1)).alias("n"), F.avg("_y").alias("rate"),
+                                  (F.sum(F.col("weight") * F.col("_y")) / F.sum("weight")).alias("weighted_rate"))
+    lo, hi = wilson_interval(F.col("rate"), F.col("n").cast("double"))
+    return g.select("age_year", "n", "rate", "weighted_rate", lo.alias("lower"), hi.alias("upper"))
+
+
+SEPARATION_LIMIT = 1e4   # a logit coefficient beyond this means the maximum does not exist
+
+
+def health_logistic_age(t: FarmTables) -> DataFrame:
+    """Weighted logistic regression of a yearly health problem on age and age squared, by
+    iteratively reweighted least squares over the panel (one aggregation per iteration);
+    estimates are NULL when the data separate and no maximum exists."""
+    from herdspark.operators.models import fit_binomial_glm
+    p = (health_by_age_panel(t).withColumn("_y", F.col("had_problem").cast("double"))
+         .withColumn("age", F.col("age_year").cast("double")).withColumn("age_sq", F.pow(F.col("age_year").cast("double"), 2)))
+    n = p.count()
+    est = [None, None, None]
+    if n > 0:
+        try:
+            model, _ = fit_binomial_glm(p, "_y", ["age", "age_sq"], weight="weight")
+            vals = [float(model.intercept)] + [float(c) for c in model.coefficients]
+            if all(abs(v) < SEPARATION_LIMIT for v in vals):
+                est = vals
+        except Exception as e:  # a singular design (one distinct age) has no unique maximum
+            if "singular" not in str(e).lower() and "converge" not in str(e).lower():
+                raise
+    rows = [(term, e, n) for term, e in zip(["intercept", "age", "age_sq"], est)]
+    return t.spark.createDataFrame(rows, "term string, estimate double, n bigint")
+
+
+def diagnosis_risk_model(t: FarmTables, degree: int = 3) -> DataFrame:
+    """Yearly probability of a health problem by age: a weighted binomial GLM (weights
+    1/years per animal, so every animal counts once) on a cubic polynomial of age, with
+    standard errors, z values and p-values per term. The animal-level random effect of a
+    mixed model is not estimated; the per-animal weights carry the repeated-measures design."""
+    from herdspark.operators.models import fit_binomial_glm
+    p = health_by_age_panel(t).withColumn("_y", F.col("had_problem").cast("double"))
+    xs = []
+    for k in range(1, degree + 1):
+        name = "age" if k == 1 else f"age_{k}"
+        p = p.withColumn(name, F.pow(F.col("age_year").cast("double"), k))
+        xs.append(name)
+    model, _ = fit_binomial_glm(p, "_y", xs, weight="weight")
+    s = model.summary
+    est = [float(model.intercept)] + [float(c) for c in model.coefficients]
+    try:
+        se = list(s.coefficientStandardErrors)
+        z = list(s.tValues)
+        pv = list(s.pValues)
+        se, z, pv = [se[-1]] + se[:-1], [z[-1]] + z[:-1], [pv[-1]] + pv[:-1]
+    except Exception:
+        se = z = pv = [None] * len(est)
+    rows = [(term, e, None if a is None else float(a), None if b is None else float(b), None if c is None else float(c))
+            for term, e, a, b, c in zip(["intercept", *xs], est, se, z, pv)]
+    return t.spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
+
+
+def monthly_problem_counts(t: FarmTables) -> DataFrame:
+    """Health problems per calendar month 1..12 of the diagnosis date, empty months as 0."""
+    hp = health_problems(t).where(F.col("DiaDate").isNotNull())
+    counts = hp.groupBy(F.month("DiaDate").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    months = t.spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
+    return months.join(counts, "month", "left").select("month", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def chi_square_uniform_months(t: FarmTables) -> DataFrame:
+    from herdspark.operators.stats import chi_square_gof
+    return chi_square_gof(monthly_problem_counts(t))
+
+
+CHI_SQUARE_UNIFORM_COUNTS_SQL = "WITH " + HEALTH_CTE + """,
+c AS (SELECT month(DiaDate) AS month, count(*) AS n FROM hp WHERE DiaDate IS NOT NULL GROUP BY 1),
+m AS (SELECT range AS month FROM range(1, 13))
+SELECT m.month, coalesce(c.n, 0) AS n FROM m LEFT JOIN c ON c.month = m.month
+"""
+
+PREDICTED_RISK_RATES_SQL = """
+SELECT age_year, count(*) AS n, avg(CAST(had_problem AS DOUBLE)) AS rate,
+       sum(weight * CAST(had_problem AS DOUBLE)) / sum(weight) AS weighted_rate
+FROM ({panel}) GROUP BY age_year
+"""

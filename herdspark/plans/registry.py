@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.expr import clean_id, clean_id_or_null
@@ -93,6 +93,42 @@ def animal_meta(t: FarmTables, customer_id: str, cutoff=META_CUTOFF) -> DataFram
                     "exit_code", "exit_date", "slaughter_date", "weight", "selling_price", "classification")
 
 
+def animal_exit_metadata(t: FarmTables, cutoff=META_CUTOFF) -> DataFrame:
+    """``animal_meta`` for every farm at once, one row per animal number: the latest
+    registry record (males dropped) with the born-on-farm entry rule and the slaughter
+    return filling a missing exit. Columns: num, customer_id, entry/exit code and date,
+    slaughter_date, weight, selling_price, classification."""
+    hist = (t.animals_history.where(F.col("date") < F.lit(cutoff))
+            .where(F.trim("category").isNull() | (F.trim("category") != "MA"))
+            .select(clean_id_or_null("animal").alias("num"), "customer_id", "date", "entry_code", "entry_date",
+                    "exit_code", "exit_date")
+            .where(F.col("num").isNotNull()))
+    order = [F.col("date").desc_nulls_last(), F.col("exit_date").desc_nulls_last(), F.col("entry_date").desc_nulls_last(),
+             F.col("exit_code").asc_nulls_last(), F.col("entry_code").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    latest = latest_per_key(hist, "num", order)
+    reg = (t.animal.select(clean_id_or_null("AniLifeNumber").alias("_rnum"), F.col("customer_id").alias("_rc"),
+                           clean_id_or_null("AniMotherLifeNumber").alias("_mnum"), "AniBirthday")
+           .where(F.col("_rnum").isNotNull())
+           .groupBy("_rnum", "_rc").agg(F.min("_mnum").alias("_mnum"), F.min("AniBirthday").alias("_bd")))
+    herd = reg.select(F.col("_rnum").alias("_hnum"), F.col("_rc").alias("_hc")).distinct()
+    m = latest.join(reg, (latest["num"] == reg["_rnum"]) & (latest["customer_id"] == reg["_rc"]), "left")
+    m = m.join(herd, (F.col("_mnum") == F.col("_hnum")) & (F.col("customer_id") == F.col("_hc")), "left")
+    m = m.withColumn("entry_code", F.when(F.col("entry_code").isNull() & F.col("_hnum").isNotNull(), F.lit("N"))
+                     .otherwise(F.col("entry_code")))
+    m = m.withColumn("entry_date", F.when(F.col("entry_date").isNull() & (F.col("entry_code") == "N"), F.col("_bd"))
+                     .otherwise(F.col("entry_date")))
+    sl = latest_per_key(slaughter_clean(t.animals_slaughter).where(F.col("AniLifeNumber") != ""), "AniLifeNumber",
+                        [F.col("slaughter_date").desc_nulls_last(), F.col("weight").desc_nulls_last(),
+                         F.col("selling_price").desc_nulls_last()])
+    sl = sl.select(F.col("AniLifeNumber").alias("_snum"), "slaughter_date", "weight", "selling_price", "classification")
+    m = m.join(sl, m["num"] == sl["_snum"], "left")
+    m = m.withColumn("exit_code", F.when(F.col("exit_code").isNull() & F.col("slaughter_date").isNotNull(), F.lit("B"))
+                     .otherwise(F.col("exit_code")))
+    m = m.withColumn("exit_date", F.coalesce(F.col("exit_date"), F.col("slaughter_date")))
+    return m.select("num", "customer_id", "entry_code", "entry_date", "exit_code", "exit_date", "slaughter_date",
+                    "weight", "selling_price", "classification")
+
+
 def animal_exits(t: FarmTables) -> DataFrame:
     """(num, exit_date): the latest entry/exit-metadata exit per animal number over all farms,
     computed farm-independently: registry exit, else slaughter date."""
@@ -268,3 +304,115 @@ SELECT national_number, max(date) AS date FROM (
   WHERE customer_id = {farm} AND date < DATE '2025-03-12')
 WHERE category IS NULL OR category <> 'MA' GROUP BY 1
 """
+
+
+def coded_stay_counts(animals_history: DataFrame) -> DataFrame:
+    """code_crosstab counts of stays whose entry and exit codes are both known."""
+    return code_crosstab(animals_history).where(F.col("entry_code").isNotNull() & F.col("exit_code").isNotNull())
+
+
+def chi_square_residuals(animals_history: DataFrame) -> DataFrame:
+    """Standardized residual of every (entry code, exit code) cell of the full grid."""
+    from herdspark.operators.stats import chi_square_table
+    cells = chi_square_table(coded_stay_counts(animals_history), "entry_code", "exit_code")
+    return cells.select("entry_code", "exit_code", "observed", "expected", "stdres")
+
+
+def pairwise_proportion_tests(animals_history: DataFrame) -> DataFrame:
+    """Chi-square test of each pair of entry codes over the exit codes seen in that pair's
+    two rows, with Benjamini-Hochberg adjusted p-values over all pairs.
+
+    The pairs are pairs of code levels (a handful), each joined to its two table rows, so
+    the work is proportional to the table, not to the stays."""
+    from herdspark.operators.stats import bh_adjust, chi2_sf_col
+    from herdspark.session import ship_package
+    counts = coded_stay_counts(animals_history)
+    ship_package(counts.sparkSession)
+    codes = counts.select("entry_code").distinct()
+    pairs = (codes.select(F.col("entry_code").alias("code1"))
+             .join(codes.select(F.col("entry_code").alias("code2")), F.col("code1") < F.col("code2")))
+    r1 = counts.select(F.col("entry_code").alias("code1"), "exit_code", F.col("n").alias("n1"))
+    r2 = counts.select(F.col("entry_code").alias("code2"), "exit_code", F.col("n").alias("n2"))
+    a = pairs.join(r1, "code1").select("code1", "code2", "exit_code", "n1", F.lit(0).cast("long").alias("n2"))
+    b = pairs.join(r2, "code2").select("code1", "code2", "exit_code", F.lit(0).cast("long").alias("n1"), "n2")
+    cells = a.unionByName(b).groupBy("code1", "code2", "exit_code").agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2"))
+    cells = cells.where(F.col("n1") + F.col("n2") > 0)
+    w = Window.partitionBy("code1", "code2")
+    r1t, r2t = F.sum("n1").over(w), F.sum("n2").over(w)
+    cells = cells.withColumns({"_r1": r1t, "_r2": r2t, "_k": F.count(F.lit(1)).over(w)})
+    nn = F.col("_r1") + F.col("_r2")
+    ct = F.col("n1") + F.col("n2")
+    e1, e2 = F.col("_r1") * ct / nn, F.col("_r2") * ct / nn
+    term = F.pow(F.col("n1") - e1, 2) / e1 + F.pow(F.col("n2") - e2, 2) / e2
+    per = cells.groupBy("code1", "code2").agg(F.sum(term).alias("chi2"), F.first("_k").alias("_k"))
+    per = per.withColumn("p", F.when(F.col("_k") > 1, chi2_sf_col("chi2", (F.col("_k") - 1).cast("double"))))
+    return bh_adjust(per, "p", "p_bh").select("code1", "code2", "chi2", "p", "p_bh")
+
+
+MC_SIMULATIONS = 2000
+MC_SEED = 42
+MAX_FISHER_CELLS = 10_000
+
+
+def fisher_association(t: FarmTables, simulations: int = MC_SIMULATIONS, seed: int = MC_SEED) -> DataFrame:
+    """Association of breed (registry master) with registry exit code per animal, tested by
+    Fisher's exact test with a Monte-Carlo p-value: tables with the observed margins are
+    drawn at random and the p-value is the share (with the observed table counted) whose
+    probability does not exceed the observed table's.
+
+    Spark reduces the animals to the r x c table; the simulation then works on the table's
+    margins alone (its size is checked), so its cost does not grow with the herd."""
+    import numpy as np
+    from math import lgamma
+    animals = latest_per_key(t.animals.select(clean_id_or_null("national_number").alias("num"), "race", "created_at")
+                             .where(F.col("num").isNotNull()), "num",
+                             [F.col("created_at").desc_nulls_last(), F.col("race").asc_nulls_last()])
+    hist = latest_per_key(t.animals_history.select(clean_id_or_null("animal").alias("num"), "date", "exit_code")
+                          .where(F.col("num").isNotNull()), "num",
+                          [F.col("date").desc_nulls_last(), F.col("exit_code").asc_nulls_last()])
+    j = animals.join(hist.select("num", "exit_code"), "num").select(
+        "race", F.coalesce(F.col("exit_code"), F.lit("in herd")).alias("exit_status")).where(F.col("race").isNotNull())
+    tab = j.groupBy("race", "exit_status").agg(F.count(F.lit(1)).alias("n"))
+    n_cells = tab.count()
+    if n_cells > MAX_FISHER_CELLS:
+        raise ValueError(f"{n_cells} cells exceed {MAX_FISHER_CELLS}; not a contingency table")
+    cells = tab.collect()
+    rows = sorted({c["race"] for c in cells})
+    cols = sorted({c["exit_status"] for c in cells})
+    m = np.zeros((len(rows), len(cols)), dtype=np.int64)
+    for c in cells:
+        m[rows.index(c["race"]), cols.index(c["exit_status"])] = c["n"]
+    rs, cs, n = m.sum(1), m.sum(0), int(m.sum())
+
+    def log_p(table):
+        return -sum(lgamma(x + 1) for x in table.ravel())
+
+    p_value = None
+    obs = log_p(m) if n else None
+    if n and len(rows) > 1 and len(cols) > 1:
+        rng = np.random.default_rng(seed)
+        hits = 0
+        for _ in range(simulations):
+            remaining = cs.copy()
+            sim = np.zeros_like(m)
+            for i, r in enumerate(rs):
+                draw = rng.multivariate_hypergeometric(remaining, int(r))
+                sim[i] = draw
+                remaining = remaining - draw
+            if log_p(sim) <= obs + 1e-7:
+                hits += 1
+        p_value = (hits + 1) / (simulations + 1)
+    out = [(len(rows), len(cols), n, p_value, simulations)]
+    return t.spark.createDataFrame(out, "n_rows int, n_cols int, n bigint, p_value double, simulations int")
+
+
+CHI_SQUARE_RESIDUALS_SQL = """
+WITH s AS (SELECT DISTINCT replace(animal, ' ', '') AS num, entry_code, entry_date, exit_code, exit_date FROM animals_history),
+c AS (SELECT entry_code, exit_code, count(*) AS n FROM s WHERE entry_code IS NOT NULL AND exit_code IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT entry_code, sum(n) AS rt FROM c GROUP BY 1),
+k AS (SELECT exit_code, sum(n) AS ct FROM c GROUP BY 1),
+tot AS (SELECT sum(n) AS nn FROM c)
+SELECT r.entry_code, k.exit_code, CAST(coalesce(c.n, 0) AS BIGINT) AS observed, r.rt * k.ct / tot.nn AS expected,
+       (coalesce(c.n, 0) - r.rt * k.ct / tot.nn) / sqrt(r.rt * k.ct / tot.nn * (1 - r.rt / tot.nn) * (1 - k.ct / tot.nn)) AS stdres
+FROM r CROSS JOIN k CROSS JOIN tot LEFT JOIN c ON c.entry_code = r.entry_code AND c.exit_code = k.exit_code
+"""
