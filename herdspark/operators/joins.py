@@ -36,6 +36,15 @@ def _literal(v) -> Column:
     return F.lit(v)
 
 
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint ``df`` for broadcast only after counting it below ``max_rows`` (a catalogue or a
+    few result rows); a larger side is returned unhinted and joins by shuffle."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def flag_exists(df: DataFrame, key: Column, keys: DataFrame, key_col: str, out: str) -> DataFrame:
     """Boolean column: does ``key`` occur among ``keys[key_col]`` (never NULL)."""
     k = keys.select(F.col(key_col).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()

@@ -16,10 +16,11 @@ def _cols(xs: str | Sequence[str]) -> list[str]:
 
 
 def sessionize_gap(df: DataFrame, by: str | Sequence[str], date_col: str, max_gap: int,
-                   tie_break: str | None = None, prefix: str = "") -> DataFrame:
+                   tie_break: str | None = None, prefix: str = "", distinct_dates: bool = False) -> DataFrame:
     """Split each entity's dated rows into sessions at gaps longer than ``max_gap`` days.
 
-    Adds ``gap_days`` (days since the previous *distinct* date, NULL for the first),
+    Adds ``gap_days`` (days since the previous *distinct* date, NULL for the first; with
+    ``distinct_dates`` the caller promises one row per entity and date and a plain lag is used),
     ``new_cycle`` (first date, or a gap > max_gap) and ``cycle_no`` (1, 2, ...). Rows that
     share an entity and date get identical values. Running frames only, so the cost is
     linear in the rows of each entity.
@@ -29,10 +30,14 @@ def sessionize_gap(df: DataFrame, by: str | Sequence[str], date_col: str, max_ga
     w = Window.partitionBy(*keys).orderBy(*order)
     prev_row_date = F.lag(date_col).over(w)
     first_of_date = prev_row_date.isNull() | (prev_row_date != F.col(date_col))
-    # previous distinct date: the latest earlier date (a range frame on the day number)
-    day_num = F.datediff(F.col(date_col), F.lit("1970-01-01"))
-    wr = Window.partitionBy(*keys).orderBy(day_num).rangeBetween(Window.unboundedPreceding, -1)
-    gap = (day_num - F.max(day_num).over(wr)).cast("int")
+    if distinct_dates:
+        # one row per entity and date: the previous row holds the previous date
+        gap = F.datediff(F.col(date_col), prev_row_date).cast("int")
+    else:
+        # previous distinct date: the latest earlier date (a range frame on the day number)
+        day_num = F.datediff(F.col(date_col), F.lit("1970-01-01"))
+        wr = Window.partitionBy(*keys).orderBy(day_num).rangeBetween(Window.unboundedPreceding, -1)
+        gap = (day_num - F.max(day_num).over(wr)).cast("int")
     out = (df.withColumn(prefix + "gap_days", gap)
              .withColumn(prefix + "new_cycle", F.col(prefix + "gap_days").isNull() | (F.col(prefix + "gap_days") > max_gap))
              .withColumn("_flag", (F.col(prefix + "new_cycle") & first_of_date).cast("long")))

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from herdspark.functions.expr import KG_PER_LITRE, MILK_CUTOVER, clean_id, clean_id_or_null
-from herdspark.operators.persist import materialize
 from herdspark.operators.profile import histogram, missing_profile, schema_report
 from herdspark.operators.windows import asof_forward, latest_per_key, rows_at_group_max
-from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary
+from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary, stored_cycle_summary
 from herdspark.session import ship_package
 from herdspark.sources.readers import FarmTables
 
@@ -150,31 +149,42 @@ def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, wi
     join on the animal number; the one-to-one closest-first choice is made per animal in a
     grouped pandas step over that animal's few candidates.
     """
-    s = summary if summary is not None else lactation_cycle_summary(t)
+    s = summary if summary is not None else stored_cycle_summary(t)
     left = (s.select(cleaned_number("AniLifeNumber").alias("num"), F.col("milk_production_start_date").alias("rebuilt_start"),
-                     F.col("CalculatedLactationCycle").alias("rebuilt_cycle"))
-            .where(F.col("num").isNotNull())
-            .withColumn("lid", F.monotonically_increasing_id()))
+                     F.col("CalculatedLactationCycle").alias("rebuilt_cycle"), F.col("AniId").alias("_ani"))
+            .where(F.col("num").isNotNull()))
     right = (_second_system(t, cutover).select("num", F.col("lactation_start_date").alias("second_start"),
-                                               F.col("lactation_number").alias("second_lactation_number"))
-             .where(F.col("num").isNotNull())
-             .withColumn("rid", F.monotonically_increasing_id()))
-    # row ids must not change between the uses below, so fix them in the shared checkpoint folder
-    left, right = materialize(left), materialize(right)
-    cand = (left.alias("l").join(right.alias("r"), F.col("l.num") == F.col("r.num"))
+                                               F.col("lactation_number").alias("second_lactation_number"),
+                                               "lactation_status", "lactation_total_milk_production_kg",
+                                               "lactation_duration", "customer_id", "national_number")
+             .where(F.col("num").isNotNull()))
+    # row ids numbered inside each animal over all columns: the same on every recomputation,
+    # and identical rows are interchangeable, so no stored copy is needed
+    left = left.withColumn("lid", F.row_number().over(Window.partitionBy("num").orderBy(*[c for c in left.columns if c != "num"])))
+    right = right.withColumn("rid", F.row_number().over(Window.partitionBy("num").orderBy(*[c for c in right.columns if c != "num"])))
+    left = left.select("num", "rebuilt_start", "rebuilt_cycle", F.col("lid").cast("long").alias("lid"))
+    right = right.select("num", "second_start", "second_lactation_number", F.col("rid").cast("long").alias("rid"))
+    # band join on (number, start bucket): a right row is offered to its own and both
+    # neighbouring buckets of ``window_days`` days, so every pair within the window meets
+    # exactly once and rows of one number far apart in time are never paired up
+    width = window_days + 1
+    lb = left.withColumn("_bk", F.floor(F.datediff("rebuilt_start", F.lit("1970-01-01")) / width))
+    rb = right.withColumn("_bk", F.explode(F.array(*[F.floor(F.datediff("second_start", F.lit("1970-01-01")) / width) + k
+                                                     for k in (-1, 0, 1)])))
+    cand = (lb.alias("l").join(rb.alias("r"), (F.col("l.num") == F.col("r.num")) & (F.col("l._bk") == F.col("r._bk")))
             .where(F.abs(F.datediff("r.second_start", "l.rebuilt_start")) <= window_days)
             .select(F.col("l.num").alias("num"), "lid", "rid",
                     F.abs(F.datediff("r.second_start", "l.rebuilt_start")).alias("d"), "second_start", "rebuilt_start"))
     ship_package(t.spark)
     pairs = (cand.repartition("num").sortWithinPartitions("num", "d", "second_start", "rebuilt_start", "lid", "rid")
              .groupBy("num").applyInPandas(_greedy_pairs, _PAIR_SCHEMA))
-    both = (pairs.join(left.drop("num"), "lid").join(right.drop("num"), "rid")
+    both = (pairs.join(left, ["num", "lid"]).join(right, ["num", "rid"])
             .select("num", "rebuilt_start", "second_start", "rebuilt_cycle", "second_lactation_number",
                     F.lit("both").alias("status")))
-    only_l = left.join(pairs.select("lid"), "lid", "left_anti").select(
+    only_l = left.join(pairs.select("num", "lid"), ["num", "lid"], "left_anti").select(
         "num", "rebuilt_start", F.lit(None).cast("date").alias("second_start"), "rebuilt_cycle",
         F.lit(None).cast("int").alias("second_lactation_number"), F.lit("only_rebuilt").alias("status"))
-    only_r = right.join(pairs.select("rid"), "rid", "left_anti").select(
+    only_r = right.join(pairs.select("num", "rid"), ["num", "rid"], "left_anti").select(
         "num", F.lit(None).cast("date").alias("rebuilt_start"), "second_start", F.lit(None).cast("long").alias("rebuilt_cycle"),
         "second_lactation_number", F.lit("only_second").alias("status"))
     out = both.unionByName(only_l).unionByName(only_r)

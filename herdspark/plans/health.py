@@ -1,7 +1,7 @@
 """Health jobs: health problems per animal, herd health events, diagnosis classes,
 prevalence by disease category and the animal-year panel behind the age-risk models.
 
-The disease catalogue is a fixed-size table, so it is the one side broadcast by hint."""
+The disease catalogue is a small fixed table: it is broadcast after its size is checked."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdspark.functions.expr import DATA_HORIZON, classify_text, clean_id, clean_id_or_null, years_since
+from herdspark.operators.joins import broadcast_if_small
 from herdspark.sources.readers import FarmTables
 
 # Free-text disease name -> diagnosis class; the first pattern found (case-insensitive) wins,
@@ -29,7 +30,7 @@ DIAGNOSIS_CLASSES = [
 
 def diagnoses(t: FarmTables) -> DataFrame:
     """Diagnoses with disease (fixed catalogue, broadcast) and animal columns, left-joined."""
-    dis = F.broadcast(t.disease.select("DisId", "DisName", "DisDcaId", "DisCurePeriod"))
+    dis = broadcast_if_small(t.disease.select("DisId", "DisName", "DisDcaId", "DisCurePeriod"))
     ani = t.animal.select("AniId", "AniLifeNumber", "customer_id", "AniBirthday")
     d = t.diagnosis.join(dis, F.col("DiaDisId") == F.col("DisId"), "left")
     return d.join(ani, F.col("DiaAniId") == F.col("AniId"), "left")
@@ -58,7 +59,7 @@ def health_problem_summary(t: FarmTables) -> DataFrame:
 def herd_health_events(t: FarmTables, customer_id: str) -> DataFrame:
     """Diagnoses of the animals of one farm with disease name, category and cure period."""
     herd = t.animal.where(F.col("customer_id") == customer_id).select("AniId", clean_id("AniLifeNumber").alias("AniLifeNumber"))
-    dis = F.broadcast(t.disease.select("DisId", "DisName", "DisDcaId", "DisCurePeriod"))
+    dis = broadcast_if_small(t.disease.select("DisId", "DisName", "DisDcaId", "DisCurePeriod"))
     d = t.diagnosis.join(herd, F.col("DiaAniId") == F.col("AniId"), "inner").join(dis, F.col("DiaDisId") == F.col("DisId"), "left")
     return d.select("DiaId", "AniLifeNumber", "DiaDate", "DisName", "DisDcaId", "DisCurePeriod", "DiaWithMilk", "DiaWithMeat")
 
@@ -110,7 +111,7 @@ def diagnosis_prevalence(t: FarmTables) -> DataFrame:
     """Share of each farm's herd with at least one diagnosis of each disease category."""
     num = clean_id_or_null("AniLifeNumber")
     herd = t.animal.groupBy("customer_id").agg(F.count_distinct(num).alias("herd_size"))
-    dis = F.broadcast(t.disease.select("DisId", "DisDcaId"))
+    dis = broadcast_if_small(t.disease.select("DisId", "DisDcaId"))
     d = (t.diagnosis.join(t.animal.select("AniId", "customer_id", num.alias("num")), F.col("DiaAniId") == F.col("AniId"))
          .join(dis, F.col("DiaDisId") == F.col("DisId")))
     per = d.groupBy("customer_id", "DisDcaId").agg(F.count_distinct("num").alias("n_animals"))
