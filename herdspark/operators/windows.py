@@ -45,13 +45,45 @@ def sessionize_gap(df: DataFrame, by: str | Sequence[str], date_col: str, max_ga
     return out.withColumn(prefix + "cycle_no", F.sum("_flag").over(wrun)).drop("_flag")
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the first row under ``order`` (give a total order for determinism)."""
-    w = Window.partitionBy(*_cols(key)).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def _sort_key(df: DataFrame, column: str, direction: str) -> list[Column]:
+    """Components that order ``column`` ascending under min(): NULLs last, ``desc`` by
+    negating the value (numbers, dates and timestamps)."""
+    c = F.col(column)
+    if direction == "asc":
+        return [c.isNull(), c]
+    if direction != "desc":
+        raise ValueError(f"direction must be 'asc' or 'desc', not {direction!r}")
+    dtype = dict(df.dtypes)[column]
+    if dtype == "date":
+        neg = -F.datediff(c, F.lit("1970-01-01"))
+    elif dtype.startswith("timestamp"):
+        neg = -F.unix_micros(c.cast("timestamp"))
+    elif dtype in ("string", "binary", "boolean") or dtype.startswith(("array", "struct", "map")):
+        raise ValueError(f"descending order on {dtype} column {column!r} is not supported")
+    else:
+        neg = -c
+    return [c.isNull(), neg]
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+    """Keep one row per key: the first row under ``order``, a list of (column, 'asc' or
+    'desc') with NULLs last; rows equal in the order are told apart by their other columns,
+    so the choice is deterministic.
+
+    Planned as a grouped min over (order key, row) structs, so each key is reduced map-side
+    before the shuffle: a key holding a large share of the rows costs one row per task,
+    never a whole group sorted in one task.
+    """
+    keys = _cols(key)
+    rest = [c for c in df.columns if c not in keys]
+    sort_parts = [p for column, direction in order for p in _sort_key(df, column, direction)]
+    best = F.min(F.struct(F.struct(*[p.alias(f"_k{i}") for i, p in enumerate(sort_parts)]).alias("_k"),
+                          F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_r")))
+    out = df.groupBy(*keys).agg(best.alias("_best"))
+    return out.select(*keys, *[F.col("_best._r").getField(c).alias(c) for c in rest]).select(*df.columns)
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
     """Alias of ``latest_per_key`` for ascending orders (earliest row per key)."""
     return latest_per_key(df, key, order)
 

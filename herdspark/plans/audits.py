@@ -32,8 +32,8 @@ def cleaned_number(c) -> F.Column:
 def latest_registry_row(animals_history: DataFrame) -> DataFrame:
     """(num, exit_code, exit_date) of each animal number's latest registry row."""
     h = animals_history.select(clean_id("animal").alias("num"), "date", "exit_code", "exit_date")
-    return latest_per_key(h, "num", [F.col("date").desc_nulls_last(), F.col("exit_date").desc_nulls_last(),
-                                     F.col("exit_code").asc_nulls_last()]).drop("date")
+    return latest_per_key(h, "num", [("date", "desc"), ("exit_date", "desc"),
+                                     ("exit_code", "asc")]).drop("date")
 
 
 def calvings_without_milk(t: FarmTables, cutover=MILK_CUTOVER) -> DataFrame:

@@ -54,8 +54,8 @@ def herd_history_latest(animals_history: DataFrame, customer_id: str, cutoff=MET
          .select(clean_id("animal").alias("national_number"), F.trim("category").alias("category"),
                  "customer_id", "date", "entry_code", "entry_date", "exit_code", "exit_date")
          .where(F.col("category").isNull() | (F.col("category") != "MA")))
-    order = [F.col("date").desc_nulls_last(), F.col("exit_date").desc_nulls_last(), F.col("entry_date").desc_nulls_last(),
-             F.col("exit_code").asc_nulls_last(), F.col("entry_code").asc_nulls_last(), F.col("category").asc_nulls_last()]
+    order = [("date", "desc"), ("exit_date", "desc"), ("entry_date", "desc"),
+             ("exit_code", "asc"), ("entry_code", "asc"), ("category", "asc")]
     return latest_per_key(h, "national_number", order)
 
 
@@ -103,8 +103,8 @@ def animal_exit_metadata(t: FarmTables, cutoff=META_CUTOFF) -> DataFrame:
             .select(clean_id_or_null("animal").alias("num"), "customer_id", "date", "entry_code", "entry_date",
                     "exit_code", "exit_date")
             .where(F.col("num").isNotNull()))
-    order = [F.col("date").desc_nulls_last(), F.col("exit_date").desc_nulls_last(), F.col("entry_date").desc_nulls_last(),
-             F.col("exit_code").asc_nulls_last(), F.col("entry_code").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
+    order = [("date", "desc"), ("exit_date", "desc"), ("entry_date", "desc"),
+             ("exit_code", "asc"), ("entry_code", "asc"), ("customer_id", "asc")]
     latest = latest_per_key(hist, "num", order)
     reg = (t.animal.select(clean_id_or_null("AniLifeNumber").alias("_rnum"), F.col("customer_id").alias("_rc"),
                            clean_id_or_null("AniMotherLifeNumber").alias("_mnum"), "AniBirthday")
@@ -118,8 +118,8 @@ def animal_exit_metadata(t: FarmTables, cutoff=META_CUTOFF) -> DataFrame:
     m = m.withColumn("entry_date", F.when(F.col("entry_date").isNull() & (F.col("entry_code") == "N"), F.col("_bd"))
                      .otherwise(F.col("entry_date")))
     sl = latest_per_key(slaughter_clean(t.animals_slaughter).where(F.col("AniLifeNumber") != ""), "AniLifeNumber",
-                        [F.col("slaughter_date").desc_nulls_last(), F.col("weight").desc_nulls_last(),
-                         F.col("selling_price").desc_nulls_last()])
+                        [("slaughter_date", "desc"), ("weight", "desc"),
+                         ("selling_price", "desc")])
     sl = sl.select(F.col("AniLifeNumber").alias("_snum"), "slaughter_date", "weight", "selling_price", "classification")
     m = m.join(sl, m["num"] == sl["_snum"], "left")
     m = m.withColumn("exit_code", F.when(F.col("exit_code").isNull() & F.col("slaughter_date").isNotNull(), F.lit("B"))
@@ -136,7 +136,7 @@ def animal_exits(t: FarmTables) -> DataFrame:
             .where(F.trim("category").isNull() | (F.trim("category") != "MA"))
             .select(clean_id("animal").alias("num"), "customer_id", "date", "exit_date"))
     latest = latest_per_key(hist, ["num", "customer_id"],
-                            [F.col("date").desc_nulls_last(), F.col("exit_date").desc_nulls_last()])
+                            [("date", "desc"), ("exit_date", "desc")])
     sl = (t.animals_slaughter.select(clean_id("national_number").alias("_snum"), F.col("customer_id").alias("_sc"),
                                      F.col("date").alias("slaughter_date")).distinct())
     j = latest.join(sl, (latest["num"] == sl["_snum"]) & (latest["customer_id"] == sl["_sc"]), "left")
@@ -366,10 +366,10 @@ def fisher_association(t: FarmTables, simulations: int = MC_SIMULATIONS, seed: i
     from math import lgamma
     animals = latest_per_key(t.animals.select(clean_id_or_null("national_number").alias("num"), "race", "created_at")
                              .where(F.col("num").isNotNull()), "num",
-                             [F.col("created_at").desc_nulls_last(), F.col("race").asc_nulls_last()])
+                             [("created_at", "desc"), ("race", "asc")])
     hist = latest_per_key(t.animals_history.select(clean_id_or_null("animal").alias("num"), "date", "exit_code")
                           .where(F.col("num").isNotNull()), "num",
-                          [F.col("date").desc_nulls_last(), F.col("exit_code").asc_nulls_last()])
+                          [("date", "desc"), ("exit_code", "asc")])
     j = animals.join(hist.select("num", "exit_code"), "num").select(
         "race", F.coalesce(F.col("exit_code"), F.lit("in herd")).alias("exit_status")).where(F.col("race").isNotNull())
     tab = j.groupBy("race", "exit_status").agg(F.count(F.lit(1)).alias("n"))
