@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 64
+N_BUCKETS = 64                 # value buckets of the rank table (at least)
+MAX_BUCKETS = 4096
+VALUES_PER_BUCKET = 2_000_000  # distinct (group, value) rows numbered inside one bucket
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,26 +31,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return lt.join(r, cond, how).drop(*["_r_" + k for k in keys])
 
 
-def _bucket_expr(value: Column, splits: Sequence[float]) -> Column:
+def bucketize(df: DataFrame, value: str, splits: Sequence[float], out: str) -> DataFrame:
+    """Bucket index (0..len(splits)) of ``value`` by binary search over sorted split points;
+    equal values always share a bucket and buckets follow the value order."""
     if not splits:
-        return F.lit(0)
-    expr = None
-    for s in splits:
-        term = F.when(value > F.lit(s), 1).otherwise(0)
-        expr = term if expr is None else expr + term
-    return expr
+        return df.withColumn(out, F.lit(0))
+    from pyspark.ml.feature import Bucketizer
+    tmp = "_bucketize_in"
+    cuts = [float("-inf"), *sorted(set(float(x) for x in splits)), float("inf")]
+    d = df.withColumn(tmp, F.col(value).cast("double"))
+    b = Bucketizer(splits=cuts, inputCol=tmp, outputCol=out + "_d", handleInvalid="keep").transform(d)
+    return b.withColumn(out, F.col(out + "_d").cast("int")).drop(tmp, out + "_d")
 
 
 def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (),
-                     n_buckets: int = N_BUCKETS) -> DataFrame:
+                     n_buckets: int | None = None) -> DataFrame:
     """(by..., value, cnt, cum_before, n): rows per distinct non-null value, rows of the
     same group with a smaller value, and the group's row count."""
     by = list(by)
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
+    if n_buckets is None:
+        # enough buckets that one bucket's distinct values fit comfortably in one task
+        n_buckets = max(N_BUCKETS, min(MAX_BUCKETS, -(-vc.count() // VALUES_PER_BUCKET)))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = vc.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("s")).first()
     splits = sorted(set(x for x in (row["s"] or []) if x is not None))
-    vc = vc.withColumn("_bucket", _bucket_expr(F.col(value).cast("double"), splits))
+    vc = bucketize(vc, value, splits, "_bucket")
     w_in = (Window.partitionBy(*by, "_bucket").orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     vc = vc.withColumn("_cum_in", F.sum("cnt").over(w_in) - F.col("cnt"))

@@ -354,7 +354,7 @@ def concordance_index(df: DataFrame, time: str, event: str, score: str) -> DataF
     later time come from a per-bucket time histogram, rows in the same bucket from a
     Fenwick sweep inside the bucket, run as one grouped pandas step per bucket.
     """
-    from herdspark.operators.ranks import _bucket_expr
+    from herdspark.operators.ranks import bucketize
     _prep(df)
     d = df.where(F.col(time).isNotNull() & F.col(event).isNotNull() & F.col(score).isNotNull()).select(
         F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"), F.col(event).alias("e"))
@@ -382,7 +382,7 @@ def concordance_index(df: DataFrame, time: str, event: str, score: str) -> DataF
     if probs:
         row = agg.agg(F.percentile_approx("s", probs, 10000).alias("q")).first()
         splits = sorted(set(x for x in (row["q"] or []) if x is not None))
-    b = agg.withColumn("_b", _bucket_expr(F.col("s"), splits).cast("int"))
+    b = bucketize(agg, "s", splits, "_b")
     hist = b.groupBy("_b", "t").agg(F.sum("n").alias("_h"))
     # later[b, t] = rows of bucket b with a time after t, on the full bucket x time grid
     buckets = b.select("_b").distinct()

@@ -65,6 +65,15 @@ def _sort_key(df: DataFrame, column: str, direction: str) -> list[Column]:
     return [c.isNull(), neg]
 
 
+def spread_nulls(key: str) -> Column:
+    """A window partition key equal to ``key`` where it is set and unique per row where it
+    is NULL: rows without a key are not one entity, so they must not pile up as one
+    partition (a missing key may be common) -- each becomes a group of its own."""
+    return F.coalesce(F.col(key).cast("string"),
+                      F.concat(F.lit("\u0000"), F.spark_partition_id().cast("string"), F.lit(":"),
+                               F.monotonically_increasing_id().cast("string")))
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
     """Keep one row per key: the first row under ``order``, a list of (column, 'asc' or
     'desc') with NULLs last; rows equal in the order are told apart by their other columns,

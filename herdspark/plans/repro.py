@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from herdspark.functions.expr import DAYS_PER_MONTH, clean_id, clean_id_or_null
 from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import quantile_columns
+from herdspark.operators.windows import spread_nulls
 from herdspark.plans.cycles import delivered_milk_estimates
 from herdspark.sources.readers import FarmTables
 
@@ -121,7 +122,8 @@ def failed_pregnancies(t: FarmTables, outcomes: DataFrame | None = None) -> Data
 def calving_interval(t: FarmTables, cycles: DataFrame | None = None) -> DataFrame:
     """Days to the animal's next calving per cycle row, or the reason there is none."""
     c = cycles if cycles is not None else repro_base(t)
-    w = Window.partitionBy("AniLifeNumber").orderBy("LacCalvingDate", "AniId")
+    c = c.withColumn("_pk", spread_nulls("AniLifeNumber"))
+    w = Window.partitionBy("_pk").orderBy("LacCalvingDate", "AniId")
     nxt = F.when(F.col("AniLifeNumber").isNotNull(), F.lead("LacCalvingDate").over(w))
     c = c.withColumn("calving_interval_days", F.datediff(nxt, F.col("LacCalvingDate")))
     reason = (F.when(F.col("calving_interval_days").isNotNull(), F.lit("recorded"))
@@ -133,7 +135,7 @@ def calving_interval(t: FarmTables, cycles: DataFrame | None = None) -> DataFram
 def last_lactation_flag(t: FarmTables, cycles: DataFrame | None = None) -> DataFrame:
     """For animals that left the herd, flag the cycle with the highest lactation number."""
     c = cycles if cycles is not None else repro_base(t)
-    w = Window.partitionBy("AniLifeNumber")
+    w = Window.partitionBy(spread_nulls("AniLifeNumber"))
     max_lac = F.max(F.when(F.col("exit_date").isNotNull(), F.col("RemLactation_LacNumber"))).over(w)
     flag = F.coalesce(F.col("AniLifeNumber").isNotNull() & (max_lac == F.col("RemLactation_LacNumber")), F.lit(False))
     return c.select("AniId", "LacCalvingDate", flag.alias("last_lactation"))

@@ -169,3 +169,25 @@ def test_kruskal_wallis_and_dunn_against_numpy(spark):
         assert dunn[(a_, b_)]["z"] == pytest.approx(z)
         assert dunn[(a_, b_)]["p"] == pytest.approx(2 * D.norm_sf(abs(z)))
         assert dunn[(a_, b_)]["p_bonf"] == pytest.approx(min(1.0, 3 * dunn[(a_, b_)]["p"]))
+
+
+@pytest.mark.parametrize("per_bucket", [50, 2_000_000])
+def test_exact_quantiles_and_ranks_match_numpy(spark, monkeypatch, per_bucket):
+    from herdspark.operators import ranks as R
+    monkeypatch.setattr(R, "VALUES_PER_BUCKET", per_bucket)
+    rng = np.random.default_rng(11)
+    # made-up values with heavy ties, two groups and some nulls
+    vals = np.round(rng.gamma(2.0, 10.0, 4000), 0)
+    grp = np.where(rng.random(4000) < 0.7, "a", "b")
+    pdf = pd.DataFrame({"g": grp, "v": vals})
+    pdf.loc[::97, "v"] = None
+    # pandas holds the missing values as NaN; make them SQL NULLs as in the Parquet tables
+    df = spark.createDataFrame(pdf).withColumn("v", F.nanvl("v", F.lit(None).cast("double")))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {(r["g"], r["p"]): r["q"] for r in R.exact_quantiles(df, "v", probs, ["g"]).collect()}
+    for g in ("a", "b"):
+        x = pdf.loc[(pdf["g"] == g) & pdf["v"].notna(), "v"].to_numpy()
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(np.percentile(x, p * 100))
+    ranked = R.average_ranks(df.where(F.col("v").isNotNull()), "v", "r").toPandas()
+    assert np.allclose(np.sort(ranked["r"].to_numpy()), np.sort(average_ranks(ranked["v"].to_numpy())))
