@@ -95,3 +95,40 @@ def backfill(df: DataFrame, value: str, steps: Sequence[tuple[str, DataFrame, Co
                   .withColumn(value, F.coalesce(F.col(value), F.col(v)))
                   .drop("_key", k, v))
     return out
+
+
+def greedy_one_to_one(cand: DataFrame, group: str, left_id: str, right_id: str, order: Sequence[str],
+                      max_rounds: int = 10_000) -> DataFrame:
+    """Closest-first one-to-one matching of candidate pairs: repeatedly take the best
+    remaining pair (smallest ``order``, a total order ending in the ids) whose two sides are
+    both free.
+
+    Computed in rounds of locally dominant pairs -- a pair that is the best remaining one
+    for both its left and its right row -- which gives exactly the sequential greedy result.
+    Each round is two grouped minima keyed by (group, row id) and two anti joins, stored in
+    the shared checkpoint folder; rounds stop when no candidate is left.
+    """
+    from herdspark.operators.persist import materialize
+    key = F.struct(*[F.col(c) for c in order])
+    remaining = materialize(cand.select(group, left_id, right_id, key.alias("_k")))
+    chosen: list[DataFrame] = []
+    for _ in range(max_rounds):
+        if remaining.isEmpty():
+            break
+        bl = remaining.groupBy(group, left_id).agg(F.min("_k").alias("_kl"))
+        br = remaining.groupBy(group, right_id).agg(F.min("_k").alias("_kr"))
+        won = (remaining.join(bl, [group, left_id]).join(br, [group, right_id])
+               .where((F.col("_k") == F.col("_kl")) & (F.col("_k") == F.col("_kr")))
+               .select(group, left_id, right_id))
+        won = materialize(won)
+        chosen.append(won)
+        remaining = materialize(remaining.join(won.select(group, left_id), [group, left_id], "left_anti")
+                                .join(won.select(group, right_id), [group, right_id], "left_anti"))
+    else:
+        raise RuntimeError(f"matching did not finish in {max_rounds} rounds")
+    if not chosen:
+        return cand.select(group, left_id, right_id).limit(0)
+    out = chosen[0]
+    for part in chosen[1:]:
+        out = out.unionByName(part)
+    return materialize(out)

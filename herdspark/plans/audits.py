@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from herdspark.functions.expr import KG_PER_LITRE, MILK_CUTOVER, clean_id, clean_id_or_null
+from herdspark.operators.joins import greedy_one_to_one
 from herdspark.operators.profile import histogram, missing_profile, schema_report
 from herdspark.operators.windows import asof_forward, latest_per_key, rows_at_group_max
 from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary, stored_cycle_summary
-from herdspark.session import ship_package
 from herdspark.sources.readers import FarmTables
 
 MILK_SALES_ACCOUNT = "706100"
@@ -124,30 +123,13 @@ def lactation_start_agreement(t: FarmTables, summary: DataFrame | None = None, c
                     (F.coalesce("n_second", F.lit(0)) - F.coalesce("n_rebuilt", F.lit(0))).cast("long").alias("diff"))
 
 
-_PAIR_SCHEMA = T.StructType([T.StructField("num", T.StringType()), T.StructField("lid", T.LongType()),
-                             T.StructField("rid", T.LongType())])
-
-
-def _greedy_pairs(pdf):
-    """Closest-first one-to-one pairing of one animal's candidate pairs (already sorted)."""
-    import pandas as pd
-    used_l, used_r, out = set(), set(), []
-    for num, lid, rid in pdf[["num", "lid", "rid"]].itertuples(index=False):
-        if lid in used_l or rid in used_r:
-            continue
-        used_l.add(lid)
-        used_r.add(rid)
-        out.append((num, lid, rid))
-    return pd.DataFrame(out, columns=["num", "lid", "rid"])
-
-
 def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, window_days: int = PAIR_WINDOW_DAYS,
                              shift_days: int = SHIFT_DAYS, cutover=MILK_CUTOVER) -> DataFrame:
     """Rebuilt lactations against the second system's, paired per animal by closest start.
 
     Candidate pairs (same number, starts at most ``window_days`` apart) come from an equi
-    join on the animal number; the one-to-one closest-first choice is made per animal in a
-    grouped pandas step over that animal's few candidates.
+    join on (animal number, start bucket); the one-to-one closest-first choice is made in
+    rounds of pairs that are the best remaining choice for both of their rows.
     """
     s = summary if summary is not None else stored_cycle_summary(t)
     left = (s.select(cleaned_number("AniLifeNumber").alias("num"), F.col("milk_production_start_date").alias("rebuilt_start"),
@@ -175,9 +157,7 @@ def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, wi
             .where(F.abs(F.datediff("r.second_start", "l.rebuilt_start")) <= window_days)
             .select(F.col("l.num").alias("num"), "lid", "rid",
                     F.abs(F.datediff("r.second_start", "l.rebuilt_start")).alias("d"), "second_start", "rebuilt_start"))
-    ship_package(t.spark)
-    pairs = (cand.repartition("num").sortWithinPartitions("num", "d", "second_start", "rebuilt_start", "lid", "rid")
-             .groupBy("num").applyInPandas(_greedy_pairs, _PAIR_SCHEMA))
+    pairs = greedy_one_to_one(cand, "num", "lid", "rid", ["d", "second_start", "rebuilt_start", "lid", "rid"])
     both = (pairs.join(left, ["num", "lid"]).join(right, ["num", "rid"])
             .select("num", "rebuilt_start", "second_start", "rebuilt_cycle", "second_lactation_number",
                     F.lit("both").alias("status")))
