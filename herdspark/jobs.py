@@ -42,6 +42,14 @@ def lactation_cycle_summary_v0(spark: SparkSession, root: str) -> DataFrame:
     return cycles.lactation_cycle_summary_v0(_t(spark, root))
 
 
+def lactation_curve(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.lactation_curve(_t(spark, root))
+
+
+def lactation_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return cycles.lactation_peaks(_t(spark, root))
+
+
 def delivered_milk_estimates(spark: SparkSession, root: str) -> DataFrame:
     return cycles.delivered_milk_estimates_view(_t(spark, root))
 
