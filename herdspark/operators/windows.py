@@ -98,9 +98,15 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[tuple
 
 
 def rows_at_group_max(df: DataFrame, key: str | Sequence[str], value: str) -> DataFrame:
-    """Rows whose ``value`` equals the maximum of their group (ties kept)."""
-    w = Window.partitionBy(*_cols(key))
-    return df.withColumn("_m", F.max(value).over(w)).where(F.col(value) == F.col("_m")).drop("_m")
+    """Rows whose ``value`` equals the maximum of their group (ties kept; a NULL key is a
+    group of its own).
+
+    The maxima come from a grouped aggregate (reduced map-side, one row per group) joined
+    back on the group key, so no group is ever gathered and sorted in one task."""
+    from herdspark.operators.ranks import join_null_safe
+    keys = _cols(key)
+    top = df.groupBy(*keys).agg(F.max(value).alias("_top"))
+    return join_null_safe(df, top, keys).where(F.col(value) == F.col("_top")).drop("_top")
 
 
 def asof_forward(left: DataFrame, right: DataFrame, by: str, left_on: str, right_on: str,

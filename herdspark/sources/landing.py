@@ -58,7 +58,12 @@ def milk_with_animal(t: FarmTables) -> DataFrame:
     """Every daily milk row with the life number and birthday of its animal (as stored)."""
     ani = t.animal.select(F.col("AniId").alias("_aid"), "AniLifeNumber", "AniBirthday")
     m = t.milk_day
-    return m.join(ani, m["MdpAniId"] == ani["_aid"], "left").select(*m.columns, "AniLifeNumber", "AniBirthday")
+    # rows without an animal id skip the join: NULL keys would all hash to one partition
+    keyed = m.where(F.col("MdpAniId").isNotNull())
+    joined = keyed.join(ani, keyed["MdpAniId"] == ani["_aid"], "left").select(*m.columns, "AniLifeNumber", "AniBirthday")
+    unkeyed = m.where(F.col("MdpAniId").isNull()).select(
+        *m.columns, F.lit(None).cast("string").alias("AniLifeNumber"), F.lit(None).cast("date").alias("AniBirthday"))
+    return joined.unionByName(unkeyed)
 
 
 def land_farm_tables(spark: SparkSession, root: str, out_dir: str, customer_id: str | None = None) -> dict[str, str]:
@@ -115,3 +120,17 @@ def registry_history(history: DataFrame) -> DataFrame:
     h = history.distinct()
     return h.select(clean_id(F.trim("animal")).alias("national_number"),
                     *[c for c in h.columns if c != "animal"])
+
+
+# Reference SQL (DuckDB) of the landed results.
+FARM_TABLES_INGEST_SQL = """
+SELECT m.MdpId, m.customer_id, m.MdpAniId, m.MdpProductionDate, m.MdpDayProduction, m.MdpDayProductionMAvg, m.MdpMilkings,
+       m.MdpFatPercentage, m.MdpProteinPercentage, a.AniLifeNumber, a.AniBirthday
+FROM milk_day m LEFT JOIN animal a ON a.AniId = m.MdpAniId
+"""
+
+REGISTRY_INGEST_SQL = """
+SELECT regexp_replace(trim(animal), '\\s', '', 'g') AS national_number, category, customer_id, date, entry_code, entry_date,
+       exit_code, exit_date, month, year
+FROM (SELECT DISTINCT * FROM animals_history WHERE customer_id = {farm})
+"""
