@@ -115,3 +115,15 @@ def years_since(start: ColumnOrName, d: ColumnOrName) -> Column:
     s, e = col(start), col(d)
     y0 = F.year(e) - F.year(s)
     return F.when(e < F.add_months(s, y0 * 12), y0 - 1).otherwise(y0).cast("int")
+
+
+def parse_decimal_comma(c: ColumnOrName) -> Column:
+    """Number written with a decimal comma and optional thousands dots or spaces
+    ("1.234,56", "-12,5") as double; text that is not such a number gives NULL."""
+    text = F.regexp_replace(F.trim(col(c).cast("string")), r"[\s.]", "")
+    return F.regexp_replace(text, ",", ".").try_cast("double")
+
+
+def parse_thousands(c: ColumnOrName) -> Column:
+    """Number written with thousands separators ("12,345.6") as double; NULL when not a number."""
+    return F.regexp_replace(F.trim(col(c).cast("string")), ",", "").try_cast("double")

@@ -161,6 +161,10 @@ def health_by_age_panel(spark: SparkSession, root: str) -> DataFrame:
     return health.health_by_age_panel(_t(spark, root))
 
 
+def lactation_health_events(spark: SparkSession, root: str) -> DataFrame:
+    return health.lactation_health_events(_t(spark, root))
+
+
 def diagnosis_prevalence(spark: SparkSession, root: str) -> DataFrame:
     return health.diagnosis_prevalence(_t(spark, root))
 

@@ -141,6 +141,33 @@ def asof_forward(left: DataFrame, right: DataFrame, by: str, left_on: str, right
     return out.select(*sel)
 
 
+def events_in_intervals(events: DataFrame, intervals: DataFrame, by: str, event_date: str, start: str, end: str,
+                        carry: Sequence[str], prefix: str = "i_") -> DataFrame:
+    """Attach to every event the interval of the same ``by`` value that contains its date
+    (start <= date <= end), for intervals that do not overlap within an entity.
+
+    Events and interval starts are put in one stream per entity; a running "last interval
+    started" carries each interval forward to the events after its start, and the end is
+    checked on the event. No range join is planned and the cost is linear in the rows of an
+    entity. Adds ``<prefix><c>`` for ``start``, ``end`` and each carried column (NULL when no
+    interval contains the event).
+    """
+    keep = [start, end] + [c for c in carry if c not in (start, end)]
+    ev = events.select(F.col(by).alias("_by"), F.col(event_date).alias("_d"), F.lit(1).alias("_kind"),
+                       F.struct(*[F.col(c) for c in events.columns]).alias("_e"))
+    iv = intervals.where(F.col(by).isNotNull() & F.col(start).isNotNull()).select(
+        F.col(by).alias("_by"), F.col(start).alias("_d"), F.lit(0).alias("_kind"),
+        F.struct(*[F.col(c).alias(c) for c in keep]).alias("_i"))
+    both = ev.unionByName(iv, allowMissingColumns=True)
+    w = (Window.partitionBy("_by").orderBy(F.col("_d").asc(), F.col("_kind").asc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = both.withColumn("_cur", F.last("_i", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    inside = F.col("_cur").isNotNull() & F.col("_d").isNotNull() & (F.col("_d") <= F.col("_cur").getField(end))
+    sel = [F.col("_e").getField(c).alias(c) for c in events.columns]
+    sel += [F.when(inside, F.col("_cur").getField(c)).alias(prefix + c) for c in keep]
+    return out.select(*sel)
+
+
 def ntile_nonnull(df: DataFrame, value: str, n: int, out: str, tie_break: Sequence[str] = (),
                   by: Sequence[str] = ()) -> DataFrame:
     """Equal-count buckets 1..n of ``value`` (ascending), NULL values left unranked.

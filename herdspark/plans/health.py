@@ -246,3 +246,39 @@ SELECT age_year, count(*) AS n, avg(CAST(had_problem AS DOUBLE)) AS rate,
        sum(weight * CAST(had_problem AS DOUBLE)) / sum(weight) AS weighted_rate
 FROM ({panel}) GROUP BY age_year
 """
+
+
+def lactation_health_events(t: FarmTables) -> DataFrame:
+    """Per rebuilt lactation: health problems diagnosed between calving and dry-off, their
+    cure days and the days in milk at the first one. Diagnoses are placed in lactations by
+    one running window per animal (no range join); lactations without problems count 0."""
+    from herdspark.operators.windows import events_in_intervals
+    from herdspark.plans.cycles import stored_cycle_summary
+    cyc = stored_cycle_summary(t).select("AniId", "LacCalvingDate", "dry_off_date")
+    hp = health_problems(t).where(F.col("DiaAniId").isNotNull() & F.col("DiaDate").isNotNull()).select(
+        "DiaId", "DiaAniId", "DiaDate", "DisCurePeriod")
+    placed = events_in_intervals(hp, cyc.withColumnRenamed("AniId", "DiaAniId"), "DiaAniId", "DiaDate",
+                                 "LacCalvingDate", "dry_off_date", carry=[])
+    per = (placed.where(F.col("i_LacCalvingDate").isNotNull())
+           .groupBy(F.col("DiaAniId").alias("_a"), F.col("i_LacCalvingDate").alias("_c"))
+           .agg(F.count(F.lit(1)).alias("n_health_problems"),
+                F.coalesce(F.sum("DisCurePeriod"), F.lit(0)).cast("long").alias("cure_days"),
+                F.min("DiaDate").alias("_first")))
+    j = cyc.join(per, (cyc["AniId"] == per["_a"]) & (cyc["LacCalvingDate"] == per["_c"]), "left")
+    return j.select("AniId", "LacCalvingDate", F.coalesce("n_health_problems", F.lit(0)).cast("long").alias("n_health_problems"),
+                    F.coalesce("cure_days", F.lit(0)).cast("long").alias("cure_days"),
+                    F.datediff("_first", "LacCalvingDate").alias("first_problem_dim"))
+
+
+LACTATION_HEALTH_EVENTS_SQL = """
+WITH {ctes},
+hp AS (SELECT d.DiaId, d.DiaAniId, d.DiaDate, ds.DisCurePeriod FROM diagnosis d LEFT JOIN disease ds ON ds.DisId = d.DiaDisId
+       WHERE ds.DisName IS NOT NULL AND ds.DisName <> 'Drying-off' AND NOT contains(lower(ds.DisName), 'vaccin')
+         AND d.DiaAniId IS NOT NULL AND d.DiaDate IS NOT NULL),
+per AS (SELECT l.AniId, l.LacCalvingDate, count(hp.DiaId) AS n, coalesce(sum(hp.DisCurePeriod), 0) AS cure, min(hp.DiaDate) AS f
+        FROM lcsn l LEFT JOIN hp ON hp.DiaAniId = l.AniId AND hp.DiaDate BETWEEN l.LacCalvingDate AND l.dry_off_date
+        GROUP BY 1, 2)
+SELECT AniId, LacCalvingDate, n AS n_health_problems, CAST(cure AS BIGINT) AS cure_days,
+       CAST(f - LacCalvingDate AS INTEGER) AS first_problem_dim
+FROM per
+"""

@@ -45,3 +45,16 @@ class FarmTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def read_csv_extract(spark: SparkSession, path: str, schema=None, null_value: str = "NA") -> DataFrame:
+    """Read a CSV extract with a header; ``null_value`` (and empty fields) become NULL.
+
+    With ``schema`` (a StructType or DDL string) the columns are typed on read; without it
+    every column is text, to be typed with ``herdspark.sources.landing.conform`` so that
+    rows which do not parse go to quarantine instead of failing the job."""
+    reader = (spark.read.option("header", "true").option("nullValue", null_value)
+              .option("mode", "PERMISSIVE").option("multiLine", "true").option("escape", '"'))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
