@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdspark.functions.expr import col
-
 
 def _cols(xs: str | Sequence[str]) -> list[str]:
     return [xs] if isinstance(xs, str) else list(xs)
