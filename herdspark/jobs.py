@@ -34,8 +34,15 @@ def calving_milk_match(spark: SparkSession, root: str) -> DataFrame:
     return cycles.calving_milk_match(_t(spark, root))
 
 
-def lactation_cycle_summary(spark: SparkSession, root: str) -> DataFrame:
-    return cycles.lactation_cycle_summary(_t(spark, root))
+def lactation_cycle_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The cycle summary with life numbers. With ``out_dir`` the stored tables
+    ``lactation_cycle_summary`` and ``lactation_cycle_summary_named`` are replaced and the
+    stored named table is returned."""
+    t = _t(spark, root)
+    if out_dir is None:
+        return cycles.lactation_cycle_summary(t)
+    paths = cycles.store_cycle_tables(t, out_dir)
+    return spark.read.parquet(paths["lactation_cycle_summary_named"])
 
 
 def lactation_cycle_summary_v0(spark: SparkSession, root: str) -> DataFrame:
@@ -101,9 +108,20 @@ def insemination_lactation(spark: SparkSession, root: str) -> DataFrame:
     return repro.insemination_lactation(_t(spark, root))
 
 
-def insemination_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return repro.insemination_outcomes(_t(spark, root)).select(
+def insemination_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One row per AI attempt with its latest check and success flags. With ``out_dir`` the
+    attempts and the undeduplicated attempt-by-check rows are written there as well."""
+    t = _t(spark, root)
+    out = repro.insemination_outcomes(t).select(
         "LacId", "InsId", "InsDate", "PreDate", "n_checks", "successful_insem", "successful_pregnancy")
+    if out_dir is not None:
+        out.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/insemination_outcomes")
+        repro.insemination_check_rows(t).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/insemination_check_rows")
+    return out
+
+
+def insemination_check_rows(spark: SparkSession, root: str) -> DataFrame:
+    return repro.insemination_check_rows(_t(spark, root))
 
 
 def early_insemination_append(spark: SparkSession, root: str) -> DataFrame:
@@ -187,8 +205,14 @@ def monthly_milk_splice(spark: SparkSession, root: str) -> DataFrame:
     return audits.monthly_milk_splice(_t(spark, root))
 
 
-def lactation_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return audits.lactation_reconciliation(_t(spark, root))
+def lactation_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilt against second-system lactations. With ``out_dir`` the per-animal counts of
+    both systems and the mismatch listing (unpaired or shifted lactations) are written."""
+    t = _t(spark, root)
+    rec = audits.lactation_reconciliation(t)
+    if out_dir is not None:
+        audits.write_reconciliation(t, rec, out_dir)
+    return rec
 
 
 def lactation_start_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -174,6 +174,17 @@ def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, wi
                       F.coalesce((F.col("status") == "both") & (F.abs(diff) > shift_days), F.lit(False)).alias("shifted"))
 
 
+def write_reconciliation(t: FarmTables, reconciliation: DataFrame, out_dir: str) -> dict[str, str]:
+    """Replace the per-animal cycle counts of both systems and the mismatch listing (rows
+    not paired, or paired with starts more than the shift tolerance apart) below ``out_dir``."""
+    base = out_dir.rstrip("/")
+    paths = {"lactation_counts": f"{base}/lactation_counts", "lactation_mismatches": f"{base}/lactation_mismatches"}
+    lactation_start_agreement(t).write.mode("overwrite").parquet(paths["lactation_counts"])
+    (reconciliation.where((F.col("status") != "both") | F.col("shifted"))
+     .write.mode("overwrite").parquet(paths["lactation_mismatches"]))
+    return paths
+
+
 def missing_data_audit(t: FarmTables, match_days: int = 30) -> DataFrame:
     """Per herd-register activity flag: lactations missing a dry-off date, milk in the 30
     days after calving, a birthday or any AI record."""

@@ -51,6 +51,16 @@ def insemination_outcomes(t: FarmTables, il: DataFrame | None = None) -> DataFra
     })
 
 
+def insemination_check_rows(t: FarmTables) -> DataFrame:
+    """The undeduplicated attempt-by-check rows: one row per AI attempt and pregnancy check
+    (attempts without a check keep one row), with the success flags of each check."""
+    il = insemination_lactation(t)
+    pre = t.pregnancy.where(F.col("PreInsId").isNotNull()).select("PreInsId", "PreDate", "PreLacId", "PreRemark")
+    out = il.join(pre, il["InsId"] == pre["PreInsId"], "left").drop("PreInsId")
+    return out.withColumns({"successful_insem": F.col("PreDate").isNotNull(),
+                            "successful_pregnancy": F.col("PreDate").isNotNull() & F.col("LacCalvingDate").isNotNull()})
+
+
 def early_insemination_append(t: FarmTables, before=EARLY_AI_BEFORE) -> DataFrame:
     """insemination_lactation rows plus AI attempts dated before ``before``, attached to the
     highest lactation id among each animal's early attempts (animals with a recorded
