@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_BUCKETS = 64                 # value buckets of the rank table (at least)
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 4096             # value buckets of the rank table (at most)
 VALUES_PER_BUCKET = 2_000_000  # distinct (group, value) rows numbered inside one bucket
 
 
@@ -52,10 +51,12 @@ def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (),
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
     if n_buckets is None:
         # enough buckets that one bucket's distinct values fit comfortably in one task
-        n_buckets = max(N_BUCKETS, min(MAX_BUCKETS, -(-vc.count() // VALUES_PER_BUCKET)))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    row = vc.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("s")).first()
-    splits = sorted(set(x for x in (row["s"] or []) if x is not None))
+        n_buckets = max(1, min(MAX_BUCKETS, -(-vc.count() // VALUES_PER_BUCKET)))
+    splits = []
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        row = vc.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("s")).first()
+        splits = sorted(set(x for x in (row["s"] or []) if x is not None))
     vc = bucketize(vc, value, splits, "_bucket")
     w_in = (Window.partitionBy(*by, "_bucket").orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
