@@ -48,6 +48,30 @@ def duplicate_keys(df: DataFrame, key: Sequence[Column], table_name: str) -> Dat
             .where(F.col("n") > 1).select(F.lit(table_name).alias("table_name"), "key_value", "n"))
 
 
+def assert_unique(df: DataFrame, key: Sequence[str], name: str = "table") -> None:
+    """Raise when some key value occurs more than once (a join would fan out). One grouped
+    count, stopped at the first duplicate found."""
+    dup = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).limit(1).collect()
+    if dup:
+        raise ValueError(f"{name}: key {list(key)} is not unique, e.g. {dup[0].asDict()}")
+
+
+def select_any(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The listed columns that exist, in the listed order (a tolerant projection for farms
+    whose extracts carry different column sets)."""
+    present = set(df.columns)
+    return df.select(*[F.col(f"`{c}`") for c in columns if c in present])
+
+
+def harmonise(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of ``df`` in the column order and types of ``schema``: missing columns are typed
+    NULLs, present ones are cast, extra ones dropped -- so farms with different column sets
+    can be unioned."""
+    present = set(df.columns)
+    return df.select(*[(F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
 def crosstab_long(df: DataFrame, a: str, b: str, out: str = "n") -> DataFrame:
     """Two-way frequency table in long form (NULL is its own level)."""
     return df.groupBy(a, b).agg(F.count(F.lit(1)).alias(out))
