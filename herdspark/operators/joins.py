@@ -20,6 +20,9 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     The one row is fetched to the driver -- a handful of numbers -- so the big side is
     neither shuffled nor joined; an empty result attaches NULLs.
     """
+    clash = set(one_row.columns) & set(df.columns)
+    if clash:
+        raise ValueError(f"attach_row would overwrite columns {sorted(clash)}")
     rows = one_row.take(MAX_SCALAR_ROWS + 1)
     if len(rows) > MAX_SCALAR_ROWS:
         raise ValueError("attach_row expects a result of at most one row")

@@ -110,14 +110,15 @@ def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
     """k, N, between/within sums of squares, F, p, eta squared and Cohen's f."""
     _prep(df)
     m = group_moments(df.where(F.col(group).isNotNull()), value, group)
-    tot = m.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("gm"))
+    tot = m.agg(F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_N"),
+                (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_gm"))
     j = attach_row(m, tot)
-    s = j.groupBy("k", "n").agg(F.sum(F.col("n") * F.pow(F.col("mean") - F.col("gm"), 2)).alias("ss_between"),
-                                F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"))
-    df1, df2 = F.col("k") - 1, F.col("n") - F.col("k")
+    s = j.groupBy("_k", "_N").agg(F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("ss_between"),
+                                  F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"))
+    df1, df2 = F.col("_k") - 1, F.col("_N") - F.col("_k")
     f = F.try_divide(F.col("ss_between") / df1, F.col("ss_within") / df2)
     eta = F.col("ss_between") / (F.col("ss_between") + F.col("ss_within"))
-    s = s.select(F.col("k").cast("long").alias("k"), F.col("n").cast("long").alias("n"), "ss_between", "ss_within",
+    s = s.select(F.col("_k").cast("long").alias("k"), F.col("_N").cast("long").alias("n"), "ss_between", "ss_within",
                  f.alias("f"), df1.cast("double").alias("_d1"), df2.cast("double").alias("_d2"), eta.alias("eta_sq"))
     s = s.withColumn("p_value", f_sf_col("f", "_d1", "_d2"))
     return s.select("k", "n", "ss_between", "ss_within", "f", "p_value", "eta_sq",

@@ -241,13 +241,6 @@ m AS (SELECT range AS month FROM range(1, 13))
 SELECT m.month, coalesce(c.n, 0) AS n FROM m LEFT JOIN c ON c.month = m.month
 """
 
-PREDICTED_RISK_RATES_SQL = """
-SELECT age_year, count(*) AS n, avg(CAST(had_problem AS DOUBLE)) AS rate,
-       sum(weight * CAST(had_problem AS DOUBLE)) / sum(weight) AS weighted_rate
-FROM ({panel}) GROUP BY age_year
-"""
-
-
 def lactation_health_events(t: FarmTables) -> DataFrame:
     """Per rebuilt lactation: health problems diagnosed between calving and dry-off, their
     cure days and the days in milk at the first one. Diagnoses are placed in lactations by
@@ -282,3 +275,14 @@ SELECT AniId, LacCalvingDate, n AS n_health_problems, CAST(cure AS BIGINT) AS cu
        CAST(f - LacCalvingDate AS INTEGER) AS first_problem_dim
 FROM per
 """
+
+PREDICTED_RISK_BY_AGE_SQL = """
+WITH r AS (SELECT age_year, count(*) AS n, avg(CAST(had_problem AS DOUBLE)) AS rate,
+                  sum(weight * CAST(had_problem AS DOUBLE)) / sum(weight) AS weighted_rate
+           FROM ({panel}) panel GROUP BY age_year),
+z AS (SELECT 1.959963984540054 AS z)
+SELECT age_year, n, rate, weighted_rate,
+       (rate + z * z / (2 * n)) / (1 + z * z / n) - z * sqrt(rate * (1 - rate) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS lower,
+       (rate + z * z / (2 * n)) / (1 + z * z / n) + z * sqrt(rate * (1 - rate) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS upper
+FROM r, z
+""".format(panel=HEALTH_BY_AGE_PANEL_SQL)

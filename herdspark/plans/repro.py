@@ -16,7 +16,7 @@ from herdspark.functions.expr import DAYS_PER_MONTH, clean_id, clean_id_or_null
 from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import quantile_columns
 from herdspark.operators.windows import spread_nulls
-from herdspark.plans.cycles import delivered_milk_estimates
+from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, delivered_milk_estimates
 from herdspark.sources.readers import FarmTables
 
 EARLY_AI_BEFORE = _dt.date(2013, 3, 1)
@@ -224,3 +224,60 @@ per AS (SELECT LacId, any_value(AniLifeNumber) AS AniLifeNumber, count(InsId) AS
 q AS (SELECT quantile_cont(services, 0.5) AS median, quantile_cont(services, 0.25) AS q1,
              quantile_cont(services, 0.75) AS q3, quantile_cont(services, 0.9) AS tail FROM per)
 SELECT per.LacId, per.AniLifeNumber, per.services, q.median, q.q1, q.q3 FROM per, q WHERE per.services > q.tail"""
+
+
+DME_CTES = CYCLE_SUMMARY_CTES + """,
+ex AS (SELECT replace(animal, ' ', '') AS num, max(exit_date) AS exit_date FROM animals_history
+       WHERE exit_date IS NOT NULL GROUP BY 1),
+dme AS (SELECT lcsn.*, ex.exit_date,
+               (ex.exit_date IS NULL AND coalesce(milk_production_end_date IN (DATE '2024-09-18', DATE '2024-09-19'), false))
+                 AS still_milking
+        FROM lcsn LEFT JOIN ex ON ex.num = regexp_replace(lcsn.AniLifeNumber, '\\s', '', 'g')),
+ci AS (SELECT AniLifeNumber, LacCalvingDate, AniId, still_milking,
+              CASE WHEN AniLifeNumber IS NOT NULL THEN CAST(lead(LacCalvingDate) OVER
+                   (PARTITION BY AniLifeNumber ORDER BY LacCalvingDate, AniId) - LacCalvingDate AS INTEGER) END
+                AS calving_interval_days
+       FROM dme)
+"""
+
+LACTATION_REPRO_METRICS_SQL = "WITH " + DME_CTES + """,
+ai AS (SELECT InsLacId, CASE WHEN count(*) FILTER (WHERE InsNumber IS NULL) = 0 THEN max(InsNumber) END AS n_insem
+       FROM insemination WHERE InsLacId IS NOT NULL GROUP BY 1)
+SELECT dme.AniId, dme.LacCalvingDate, dme.LacId, ai.n_insem, ai.n_insem - 1 AS n_failed_insem,
+       dme.RemLactation_LacNumber = 1 AS first_pregnancy,
+       CASE WHEN ai.n_insem IS NOT NULL THEN 'recorded' WHEN coalesce(dme.RemLactation_LacNumber = 1, false) THEN 'first pregnancy'
+            WHEN dme.still_milking THEN 'still milking' ELSE 'unknown' END AS n_insem_flag
+FROM dme LEFT JOIN ai ON ai.InsLacId = dme.LacId"""
+
+CALVING_INTERVAL_SQL = "WITH " + DME_CTES + """
+SELECT AniLifeNumber, LacCalvingDate, AniId, calving_interval_days,
+       CASE WHEN calving_interval_days IS NOT NULL THEN 'recorded' WHEN still_milking THEN 'still milking'
+            ELSE 'no subsequent calving' END AS calving_interval_reason
+FROM ci"""
+
+LAST_LACTATION_FLAG_SQL = "WITH " + DME_CTES + """
+SELECT AniId, LacCalvingDate,
+       coalesce(AniLifeNumber IS NOT NULL AND max(CASE WHEN exit_date IS NOT NULL THEN RemLactation_LacNumber END)
+                OVER (PARTITION BY AniLifeNumber) = RemLactation_LacNumber, false) AS last_lactation
+FROM dme"""
+
+AI_SUCCESS_RATE_SQL = "WITH " + DME_CTES + ", " + INSEMINATION_LACTATION_CTE + """,
+pl AS (SELECT AniLifeNumber, LacId, max(CASE WHEN InsNumber = 1 THEN 1 END) AS hf,
+              max(CASE WHEN InsNumber = 1 AND successful_pregnancy THEN 1 END) AS fo, count(*) AS n,
+              count(*) FILTER (WHERE successful_pregnancy) AS s
+       FROM io WHERE InsId IS NOT NULL GROUP BY 1, 2),
+per AS (SELECT AniLifeNumber, sum(n) AS n_ai, sum(s) AS n_success, sum(hf) AS lf, sum(fo) AS fc FROM pl GROUP BY 1),
+cm AS (SELECT regexp_replace(AniLifeNumber, '\\s', '', 'g') AS num, avg(calving_interval_days) AS m FROM ci GROUP BY 1)
+SELECT per.AniLifeNumber, CAST(n_ai AS BIGINT) AS n_ai, CAST(n_success AS BIGINT) AS n_success,
+       n_success / n_ai AS success_rate, coalesce(fc, 0) / lf AS first_ai_rate,
+       cm.m AS mean_calving_interval_days, cm.m / 30.44 AS mean_calving_interval_months
+FROM per LEFT JOIN cm ON cm.num = per.AniLifeNumber"""
+
+NEXT_CYCLE_AFTER_SUCCESS_SQL = "WITH " + DME_CTES + ", " + INSEMINATION_LACTATION_CTE + """,
+succ AS (SELECT AniLifeNumber, LacNumber, min(InsDate) AS success_date FROM io WHERE successful_insem GROUP BY 1, 2),
+nx AS (SELECT regexp_replace(AniLifeNumber, '\\s', '', 'g') AS num, RemLactation_LacNumber AS n, min(LacCalvingDate) AS c,
+              arg_min(milk_production_end_date, (LacCalvingDate, milk_production_end_date)) AS e
+       FROM dme WHERE AniLifeNumber IS NOT NULL AND RemLactation_LacNumber IS NOT NULL GROUP BY 1, 2)
+SELECT succ.AniLifeNumber, succ.LacNumber, succ.success_date, nx.c AS next_calving, nx.e AS next_dry_off,
+       CAST(nx.c - succ.success_date AS INTEGER) AS days_ai_to_calving
+FROM succ LEFT JOIN nx ON nx.num = succ.AniLifeNumber AND nx.n = succ.LacNumber + 1"""
