@@ -101,3 +101,87 @@ def test_levene_is_anova_of_median_deviations(spark, sf001):
     out = jobs.levene_test(spark, sf001).first()
     assert (out["df1"], out["df2"]) == (k - 1, n - k)
     assert out["f"] == pytest.approx((ssb / (k - 1)) / (ssw / (n - k)))
+
+
+def test_welch_job_against_numpy(spark, sf001):
+    s = stored_cycle_summary(FarmTables(spark, sf001)).select("RemLactation_LacNumber", "avg_daily_yield").toPandas()
+    s = s.dropna()
+    a = s.loc[s["RemLactation_LacNumber"] == 1, "avg_daily_yield"].to_numpy()
+    b = s.loc[s["RemLactation_LacNumber"] > 1, "avg_daily_yield"].to_numpy()
+    out = jobs.welch_t_test(spark, sf001).first()
+    va, vb = a.var(ddof=1), b.var(ddof=1)
+    t = (a.mean() - b.mean()) / math.sqrt(va / len(a) + vb / len(b))
+    assert (out["n_a"], out["n_b"]) == (len(a), len(b))
+    assert out["t"] == pytest.approx(t)
+    assert out["p_value"] == pytest.approx(D.t_sf2(t, out["df"]))
+
+
+def test_yield_regression_against_least_squares(spark, sf001):
+    rows = studies.regression_rows(FarmTables(spark, sf001)).select("dry_days", "next_age_months", "next_yield").toPandas()
+    x = np.column_stack([np.ones(len(rows)), rows["dry_days"].to_numpy(float), rows["next_age_months"].to_numpy(float)])
+    y = rows["next_yield"].to_numpy(float)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    resid = y - x @ beta
+    sigma2 = resid @ resid / (len(y) - 3)
+    se = np.sqrt(np.diag(sigma2 * np.linalg.inv(x.T @ x)))
+    out = {r["term"]: r for r in jobs.yield_linear_regression(spark, sf001).collect()}
+    for i, term in enumerate(["intercept", "dry_days", "age_months"]):
+        assert out[term]["estimate"] == pytest.approx(beta[i], rel=1e-6, abs=1e-9)
+        assert out[term]["std_error"] == pytest.approx(se[i], rel=1e-6)
+        assert out[term]["p_value"] == pytest.approx(D.t_sf2(beta[i] / se[i], len(y) - 3), rel=1e-5, abs=1e-12)
+    res = jobs.regression_residuals(spark, sf001).toPandas()
+    assert len(res) == len(y)
+    assert np.allclose(np.sort(res["resid"].to_numpy()), np.sort(resid))
+    assert (res["outlier"] == (res["std_resid"].abs() > 2)).all()
+
+
+def test_chi_square_long_dry_against_numpy(spark, sf001):
+    t = FarmTables(spark, sf001)
+    p = studies.next_cycle_repro(t).where("next_n_insem IS NOT NULL").select("long_dry", "next_n_insem").toPandas()
+    tab = np.zeros((2, 2))
+    for a, b in zip(p["long_dry"], p["next_n_insem"] > 1):
+        tab[int(a), int(b)] += 1
+    tab = tab[tab.sum(1) > 0][:, tab.sum(0) > 0]
+    e = np.outer(tab.sum(1), tab.sum(0)) / tab.sum()
+    chi2 = float(((tab - e) ** 2 / e).sum())
+    out = jobs.chi_square_independence(spark, sf001).first()
+    assert out["n"] == len(p) and out["chi2"] == pytest.approx(chi2)
+    assert out["p_value"] == pytest.approx(D.chi2_sf(chi2, out["df"]))
+
+
+def test_pairwise_and_residuals_against_numpy(spark, sf001):
+    c = duck(sf001, "SELECT entry_code, exit_code, count(*) AS n FROM (SELECT DISTINCT replace(animal, ' ', '') AS a, "
+                    "entry_code, entry_date, exit_code, exit_date FROM animals_history) "
+                    "WHERE entry_code IS NOT NULL AND exit_code IS NOT NULL GROUP BY ALL")
+    tab = c.pivot_table(index="entry_code", columns="exit_code", values="n", fill_value=0)
+    out = {(r["code1"], r["code2"]): r for r in jobs.pairwise_proportion_tests(spark, sf001).collect()}
+    codes = sorted(tab.index)
+    assert len(out) == len(codes) * (len(codes) - 1) // 2
+    for i, a in enumerate(codes):
+        for b in codes[i + 1:]:
+            sub = tab.loc[[a, b]].to_numpy(float)
+            sub = sub[:, sub.sum(0) > 0]
+            e = np.outer(sub.sum(1), sub.sum(0)) / sub.sum()
+            assert out[(a, b)]["chi2"] == pytest.approx(float(((sub - e) ** 2 / e).sum()))
+    res = jobs.chi_square_residuals(spark, sf001).toPandas()
+    assert len(res) == tab.size
+
+
+def test_tukey_against_studentized_range(spark, sf001):
+    s = duck(sf001, "SELECT DISTINCT * FROM animals_slaughter")
+    s = s[s["selling_price"].notna() & s["weight"].notna() & (s["weight"] > 0) & s["classification"].notna()]
+    s = s.assign(g=s["classification"].str[0], v=s["selling_price"] / s["weight"])
+    groups = {g: part["v"].to_numpy() for g, part in s.groupby("g")}
+    k, n = len(groups), len(s)
+    mse = sum(((x - x.mean()) ** 2).sum() for x in groups.values()) / (n - k)
+    out = {(r["group1"], r["group2"]): r for r in jobs.tukey_hsd(spark, sf001).collect()}
+    names = sorted(groups)
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            x, y = groups[a], groups[b]
+            diff = y.mean() - x.mean()
+            se = math.sqrt(mse / 2 * (1 / len(x) + 1 / len(y)))
+            r = out[(a, b)]
+            assert r["diff"] == pytest.approx(diff)
+            assert r["p_adj"] == pytest.approx(D.ptukey_sf(abs(diff) / se, k, n - k), abs=1e-6)
+            assert r["upr"] - r["diff"] == pytest.approx(D.qtukey(0.95, k, n - k) * se, rel=1e-6)
