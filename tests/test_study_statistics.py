@@ -185,3 +185,58 @@ def test_tukey_against_studentized_range(spark, sf001):
             assert r["diff"] == pytest.approx(diff)
             assert r["p_adj"] == pytest.approx(D.ptukey_sf(abs(diff) / se, k, n - k), abs=1e-6)
             assert r["upr"] - r["diff"] == pytest.approx(D.qtukey(0.95, k, n - k) * se, rel=1e-6)
+
+
+def norm_ppf(p):
+    return D.norm_ppf(p)
+
+
+def test_normality_moments_against_numpy(spark, sf001):
+    v = stored_cycle_summary(FarmTables(spark, sf001)).select("avg_daily_yield").dropna().toPandas()["avg_daily_yield"]
+    x = np.sort(v.to_numpy())
+    n = len(x)
+    out = jobs.normality_moments(spark, sf001).toPandas().sort_values("i")
+    assert list(out["i"]) == list(range(1, n + 1))
+    assert np.allclose(out["sample"].to_numpy(), x)
+    probs = (np.arange(1, n + 1) - 0.5) / n if n > 10 else (np.arange(1, n + 1) - 0.375) / (n + 0.25)
+    assert np.allclose(out["theoretical"].to_numpy(), [norm_ppf(p) for p in probs])
+    m = x.mean()
+    skew = ((x - m) ** 3).mean() / ((x - m) ** 2).mean() ** 1.5
+    kurt = ((x - m) ** 4).mean() / ((x - m) ** 2).mean() ** 2 - 3
+    assert out["skew"].iloc[0] == pytest.approx(skew) and out["kurt"].iloc[0] == pytest.approx(kurt)
+
+
+def test_variance_inflation_against_least_squares(spark, sf001):
+    from herdspark.plans import sales
+    rows = (sales.sale_price_features(FarmTables(spark, sf001)).selectExpr("weight", "endmilk_to_exit_days",
+                                                                          "year(slaughter_date) AS year")
+            .dropna().toPandas().astype(float))
+    out = {r["predictor"]: r["vif"] for r in jobs.variance_inflation(spark, sf001).collect()}
+    for c in rows.columns:
+        others = [o for o in rows.columns if o != c]
+        x = np.column_stack([np.ones(len(rows)), rows[others].to_numpy()])
+        y = rows[c].to_numpy()
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        r2 = 1 - ((y - x @ beta) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+        assert out[c] == pytest.approx(1 / (1 - r2), rel=1e-6)
+
+
+def test_weighted_logistic_against_newton(spark, sf001):
+    p = jobs.health_by_age_panel(spark, sf001).toPandas()
+    a = p["age_year"].to_numpy(float)
+    x = np.column_stack([np.ones(len(p)), a, a * a])
+    y = p["had_problem"].to_numpy(float)
+    w = p["weight"].to_numpy(float)
+    beta = np.zeros(3)
+    for _ in range(100):
+        mu = 1 / (1 + np.exp(-(x @ beta)))
+        grad = x.T @ (w * (y - mu))
+        hess = x.T @ (x * (w * mu * (1 - mu))[:, None])
+        step = np.linalg.solve(hess, grad)
+        beta += step
+        if np.abs(step).max() < 1e-12:
+            break
+    out = {r["term"]: r for r in jobs.health_logistic_age(spark, sf001).collect()}
+    assert out["intercept"]["n"] == len(p)
+    for i, term in enumerate(["intercept", "age", "age_sq"]):
+        assert out[term]["estimate"] == pytest.approx(beta[i], rel=1e-4, abs=1e-6)
