@@ -240,3 +240,24 @@ def test_weighted_logistic_against_newton(spark, sf001):
     assert out["intercept"]["n"] == len(p)
     for i, term in enumerate(["intercept", "age", "age_sq"]):
         assert out[term]["estimate"] == pytest.approx(beta[i], rel=1e-4, abs=1e-6)
+
+
+def test_lifecycle_profile_against_pandas(spark, sf001):
+    from herdspark.plans import repro
+    c2ai = duck(sf001, "WITH c AS (" + repro.CALVING_TO_FIRST_AI_SQL + ") SELECT a.customer_id, 'calving_to_ai' AS measure, "
+                       "CAST(c.calving_to_insem_days AS DOUBLE) AS v FROM c JOIN lactation l ON l.LacId = c.LacId "
+                       "LEFT JOIN animal a ON a.AniId = l.LacAniId WHERE c.calving_to_insem_days IS NOT NULL")
+    ci = duck(sf001, "WITH d AS (SELECT DISTINCT LacAniId, LacCalvingDate FROM lactation WHERE LacNumber > 0 AND "
+                     "LacCalvingDate IS NOT NULL), i AS (SELECT LacAniId, CAST(lead(LacCalvingDate) OVER (PARTITION BY LacAniId "
+                     "ORDER BY LacCalvingDate) - LacCalvingDate AS DOUBLE) AS v FROM d) SELECT a.customer_id, "
+                     "'calving_interval' AS measure, v FROM i LEFT JOIN animal a ON a.AniId = i.LacAniId WHERE v IS NOT NULL")
+    import pandas as pd
+    vals = pd.concat([c2ai, ci])
+    out = {(r["customer_id"], r["measure"]): r for r in jobs.lifecycle_profile(spark, sf001).collect()}
+    assert len(out) == vals.groupby(["customer_id", "measure"], dropna=False).ngroups
+    for (farm, measure), part in vals.groupby(["customer_id", "measure"], dropna=False):
+        v = part["v"].to_numpy()
+        q1, med, q3 = np.percentile(v, [25, 50, 75])
+        r = out[(None if pd.isna(farm) else farm, measure)]
+        assert r["n"] == len(v) and r["mean"] == pytest.approx(v.mean()) and r["median"] == pytest.approx(med)
+        assert r["n_outliers"] == int(((v < q1 - 1.5 * (q3 - q1)) | (v > q3 + 1.5 * (q3 - q1))).sum())
