@@ -416,3 +416,34 @@ SELECT r.entry_code, k.exit_code, CAST(coalesce(c.n, 0) AS BIGINT) AS observed,
        (coalesce(c.n, 0) - r.rt * k.ct / tot.nn) / sqrt(r.rt * k.ct / tot.nn * (1 - r.rt / tot.nn) * (1 - k.ct / tot.nn)) AS stdres
 FROM r CROSS JOIN k CROSS JOIN tot LEFT JOIN c ON c.entry_code = r.entry_code AND c.exit_code = k.exit_code
 """
+
+ANIMAL_META_SQL = """
+WITH h AS (SELECT DISTINCT replace(animal, ' ', '') AS national_number, trim(category) AS category, customer_id, date,
+                  entry_code, entry_date, exit_code, exit_date
+           FROM animals_history WHERE customer_id = {farm} AND date < DATE '2025-03-12'),
+hl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY national_number ORDER BY date DESC NULLS LAST,
+                             exit_date DESC NULLS LAST, entry_date DESC NULLS LAST, exit_code ASC NULLS LAST,
+                             entry_code ASC NULLS LAST, category ASC NULLS LAST) AS rn
+                      FROM h WHERE category IS NULL OR category <> 'MA') WHERE rn = 1),
+herd AS (SELECT * FROM animal WHERE customer_id = {farm}),
+nums AS (SELECT DISTINCT nullif(regexp_replace(AniLifeNumber, '\\s', '', 'g'), '') AS num FROM herd),
+m AS (SELECT hl.*, a.AniId, a.AniBirthday, a.AniMotherLifeNumber,
+             nullif(regexp_replace(a.AniMotherLifeNumber, '\\s', '', 'g'), '') IN (SELECT num FROM nums WHERE num IS NOT NULL)
+               AS mother_in_herd
+      FROM hl LEFT JOIN herd a ON regexp_replace(a.AniLifeNumber, '\\s', '', 'g') = hl.national_number),
+e AS (SELECT *, CASE WHEN entry_code IS NULL AND coalesce(mother_in_herd, false) THEN 'N' ELSE entry_code END AS ec FROM m),
+sl AS (SELECT regexp_replace(national_number, '\\s', '', 'g') AS snum, date AS slaughter_date, weight, selling_price,
+              CASE classification WHEN 'O=3' THEN 'O-3' WHEN 'P+2' THEN 'P-2' WHEN 'P+3' THEN 'P-3' WHEN 'P+4' THEN 'P-4'
+                   WHEN 'P=2' THEN 'P-2' WHEN 'P=3' THEN 'P-3' ELSE classification END AS classification
+       FROM (SELECT DISTINCT national_number, date, weight, selling_price, classification, category
+             FROM animals_slaughter WHERE customer_id = {farm}))
+SELECT e.national_number, e.AniId, e.AniBirthday, e.AniMotherLifeNumber, e.ec AS entry_code,
+       CASE WHEN e.entry_date IS NULL AND e.ec = 'N' THEN e.AniBirthday ELSE e.entry_date END AS entry_date,
+       CASE WHEN e.exit_code IS NULL AND sl.slaughter_date IS NOT NULL THEN 'B' ELSE e.exit_code END AS exit_code,
+       coalesce(e.exit_date, sl.slaughter_date) AS exit_date, sl.slaughter_date, sl.weight, sl.selling_price, sl.classification
+FROM e LEFT JOIN sl ON sl.snum = e.national_number
+"""
+
+HERD_HISTORY_LATEST_SQL = ANIMAL_META_SQL[:ANIMAL_META_SQL.index("herd AS (")].rstrip().rstrip(",") + """
+SELECT national_number, category, customer_id, date, entry_code, entry_date, exit_code, exit_date FROM hl
+"""

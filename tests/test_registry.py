@@ -39,3 +39,15 @@ def test_slaughter_clean_for_farm(spark, odd):
 def test_slaughter_clean_all_farms(spark, sf001):
     assert_same(registry.slaughter_clean(spark.read.parquet(f"{sf001}/animals_slaughter.parquet")), sf001,
                 registry.SLAUGHTER_CLEAN_ALL_SQL)
+
+
+def test_animal_meta(spark, odd):
+    assert_same(jobs.animal_meta(spark, odd), odd, registry.ANIMAL_META_SQL.format(farm=FARM))
+
+
+def test_animal_meta_sf001(spark, sf001):
+    assert_same(jobs.animal_meta(spark, sf001), sf001, registry.ANIMAL_META_SQL.format(farm=FARM))
+
+
+def test_herd_history_latest_rows(spark, odd):
+    assert_same(jobs.herd_history_latest(spark, odd), odd, registry.HERD_HISTORY_LATEST_SQL.format(farm=FARM))
