@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdspark.llm import licenses, mixing, simhash, tokens, toxicity
+from herdspark.llm import decontamination, html, licenses, mixing, simhash, substrings, tokens, toxicity
 from herdspark.llm.store import new_folder
 
 
@@ -60,3 +60,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = toxicity.toxicity(F.col("text"), toxicity_model(spark, folder))
     return documents(spark, folder).select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, exactly or with up to a fifth of its words edited."""
+    return decontamination.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document keeps once passages of earlier documents are removed."""
+    return substrings.remove_repeats(documents(spark, folder)).drop("kept_text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return html.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
