@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdspark.llm import decontamination, html, licenses, mixing, simhash, substrings, tokens, toxicity
+from herdspark.llm import decontamination, embeddings, html, licenses, mixing, simhash, substrings, tokens, toxicity
 from herdspark.llm.store import new_folder
 
 
@@ -75,3 +75,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return html.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of nearly equal embeddings within each label."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
