@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdspark.llm import decontamination, embeddings, html, licenses, mixing, simhash, substrings, tokens, toxicity
+from herdspark.llm import decontamination, embeddings, html, licenses, mixing, passages, simhash, substrings, tokens, toxicity
 from herdspark.llm.store import new_folder
 
 
@@ -80,3 +80,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of nearly equal embeddings within each label."""
     return embeddings.near_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document keeps once strings that occur elsewhere are removed."""
+    return passages.remove_repeats(documents(spark, folder)).drop("kept")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdspark.llm import mixing, queries, simhash, tokens, toxicity
+from herdspark.llm import decontamination, mixing, queries, simhash, tokens, toxicity
 from herdspark.llm.store import new_folder
 
 
@@ -22,6 +22,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
+def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that hold no item of the benchmark table."""
+    for _, benchmark in decontamination.benchmarks(spark.read.parquet(f"{folder}/benchmark.parquet")):
+        docs = docs.where(~decontamination.is_leaked(F.col("text"), benchmark))
+    return docs
+
+
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number; documents that share an
     id are taken alike."""
