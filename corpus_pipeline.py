@@ -15,6 +15,7 @@ from herdspark.llm.store import stored
 STAGES = [
     ("toxicity", stages.without_toxic),
     ("near_duplicates", stages.without_near_copies),
+    ("decontamination", stages.without_leaks),
     ("mixing", stages.mixed),
     ("tokens", stages.encoded),
 ]
