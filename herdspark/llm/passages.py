@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,15 +72,47 @@ def common(a: bytes, b: bytes) -> int:
     return ((differing & -differing).bit_length() - 1) // 8 if differing else n
 
 
+def most_shared(texts: list[bytes]) -> list[int]:
+    """For each text the longest beginning that another one has too: in sorted order, that of a neighbour."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    shared = [0, *(common(texts[i], texts[j]) for i, j in zip(order, order[1:])), 0]
+    found = [0] * len(texts)
+    for k, i in enumerate(order):
+        found[i] = max(shared[k], shared[k + 1])
+    return found
+
+
 def repeated_spans(around: list[tuple[bytes, bytes]], length: int) -> list[list[tuple[int, int]]]:
     """For each surrounding (bytes before the anchor, bytes from its start on) the strings of at least
-    ``length`` bytes that another one has at the same place, as ranges relative to the anchor."""
-    left, right = [x[::-1] for x, _ in around], [x for _, x in around]
+    ``length`` bytes that another one has at the same place, as ranges relative to the anchor.
+
+    Each is first cut to what it shares with any other on either side. Where two are then equal, that is
+    their longest string; the suffix array is for what is left."""
+    left, right = most_shared([x[::-1] for x, _ in around]), most_shared([x for _, x in around])
+    spans: list[list[tuple[int, int]]] = [[] for _ in around]
+    members: dict[tuple[bytes, bytes], list[int]] = {}
+    for i, ((before, after), a, b) in enumerate(zip(around, left, right)):
+        if a + b >= length:
+            members.setdefault((before[len(before) - a :], after[:b]), []).append(i)
+    for (before, after), own in members.items():
+        if len(own) > 1:
+            for i in own:
+                spans[i].append((-len(before), len(after)))
+    if any(len(own) == 1 for own in members.values()) and len(members) > 1:
+        for own, found in zip(members.values(), suffix_spans(list(members), length)):
+            if len(own) == 1:
+                spans[own[0]] += found
+    return spans
+
+
+def suffix_spans(around: list[tuple[bytes, bytes]], length: int) -> list[list[tuple[int, int]]]:
+    """repeated_spans() for different surroundings, by a suffix array over their pieces."""
     cuts = {0}
-    for side, sign in ((left, -1), (right, 1)):
+    for side, sign in (([x[::-1] for x, _ in around], -1), ([x for _, x in around], 1)):
         ordered = sorted(side)
         cuts |= {sign * common(a, b) for a, b in zip(ordered, ordered[1:])}
     cuts = sorted(cuts)
+    width = dict(zip(cuts, np.diff(cuts).tolist()))
     numbers: dict[tuple[int, bytes], int] = {}
     symbols, owner, begin = [], [], []
     for i, (before, after) in enumerate(around):
@@ -92,7 +125,6 @@ def repeated_spans(around: list[tuple[bytes, bytes]], length: int) -> list[list[
         symbols.append(-1 - i)  # nothing goes on from one surrounding to the next
         owner.append(i)
         begin.append(0)
-    width = dict(zip(cuts, np.diff(cuts).tolist()))
     order = suffix_array(np.array(symbols) + len(around))
     best = [0] * len(symbols)
     for a, b in zip(order, order[1:]):
@@ -132,13 +164,21 @@ def compared(groups: DataFrame, length: int) -> DataFrame:
     return groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, stop long")
 
 
+@F.arrow_udf("binary")
+def packed(texts: pa.Array) -> pa.Array:
+    """Texts as they cross a shuffle: compressed, which halves what is written."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(x.as_py() or b"") for x in texts.cast(pa.large_binary())], pa.binary())
+
+
 def surroundings(documents: DataFrame) -> DataFrame:
-    """The bytes around the places listed for each document (id, text, places)."""
+    """The bytes around the places listed for each document (id, packed text, places)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for id_, text, places in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), batch.column(2)):
-                text = text.as_py()
+            for id_, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                text = unpack(text.as_py())
                 out += [(p["anchor"], id_, p["place"], p["before"], text[p["place"] - p["before"] : p["place"] + p["after"]]) for p in places.as_py()]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)], ["anchor", "id", "place", "before", "bytes"])
@@ -147,12 +187,13 @@ def surroundings(documents: DataFrame) -> DataFrame:
 
 
 def without_spans(documents: DataFrame) -> DataFrame:
-    """The result for each document (id, text, spans)."""
+    """The result for each document (id, packed text, spans)."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1).cast(pa.large_binary()), batch.column(2)):
-                text, kept, end, runs = text.as_py() or b"", [], 0, 0
+            for text, spans in zip(batch.column(1), batch.column(2)):
+                text, kept, end, runs = unpack(text.as_py()), [], 0, 0
                 for span in sorted((s["start"], s["stop"]) for s in spans.as_py() or ()):
                     if span[0] > end or not runs:
                         kept.append(text[end : span[0]])
@@ -178,15 +219,18 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     if length <= ANCHOR:
         raise ValueError(f"length must be greater than {ANCHOR}")
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    found = stored(occurrences(docs.where("id is not null"), length), "anchors")
-    place = F.struct("id", "place", "before", "after")
-    different = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    by_anchor = different.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where("kinds > 1 and fewest = 1").select("anchor")
-    different = stored(different, "surroundings")
+    every = occurrences(docs.where("id is not null"), length)
+    twice = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most")).where("n > 1").select(
+        "anchor", (F.col("least") < F.col("most")).alias("differ"))
+    found = stored(every.join(twice, "anchor"), "anchors")
+    different = stored(found.groupBy("anchor", "around", "differ").agg(
+        F.count("*").alias("n"), F.min(F.struct("id", "place", "before", "after")).alias("first")), "surroundings")
     whole = found.join(different.where("n > 1").select("anchor", "around"), ["anchor", "around"]).where(F.col("before") + F.col("after") >= length).select(
         "id", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("stop"))
-    listed = different.join(by_anchor, "anchor").groupBy("first.id").agg(
+    unclear = different.where("differ and n = 1").select("anchor").distinct()
+    listed = different.where("differ").join(unclear, "anchor").groupBy("first.id").agg(
         F.collect_list(F.struct("anchor", "first.place", "first.before", "first.after")).alias("places"))
-    single = compared(surroundings(docs.join(listed, "id").select("id", "text", "places")), length)
+    texts = docs.select("id", packed("text").alias("packed"))
+    single = compared(surroundings(texts.join(listed, "id").select("id", "packed", "places")), length)
     spans = stored(whole.union(single).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
-    return without_spans(docs.join(spans, "id", "left").select("id", "text", "spans")).withColumnRenamed("id", id_column)
+    return without_spans(texts.join(spans, "id", "left").select("id", "packed", "spans")).withColumnRenamed("id", id_column)
