@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdspark.llm import words
@@ -164,11 +164,14 @@ def compared(groups: DataFrame, length: int) -> DataFrame:
     return groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, stop long")
 
 
-@F.arrow_udf("binary")
-def packed(texts: pa.Array) -> pa.Array:
+def packed(text: Column) -> Column:
     """Texts as they cross a shuffle: compressed, which halves what is written."""
-    pack = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([pack(x.as_py() or b"") for x in texts.cast(pa.large_binary())], pa.binary())
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        return pa.array([compress(x.as_py() or b"") for x in texts.cast(pa.large_binary())], pa.binary())
+
+    return pack(text)
 
 
 def surroundings(documents: DataFrame) -> DataFrame:
@@ -230,7 +233,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     unclear = different.where("differ and n = 1").select("anchor").distinct()
     listed = different.where("differ").join(unclear, "anchor").groupBy("first.id").agg(
         F.collect_list(F.struct("anchor", "first.place", "first.before", "first.after")).alias("places"))
-    texts = docs.select("id", packed("text").alias("packed"))
+    texts = docs.select("id", packed(F.col("text")).alias("packed"))
     single = compared(surroundings(texts.join(listed, "id").select("id", "packed", "places")), length)
     spans = stored(whole.union(single).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
     return without_spans(texts.join(spans, "id", "left").select("id", "packed", "spans")).withColumnRenamed("id", id_column)
