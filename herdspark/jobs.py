@@ -277,8 +277,8 @@ def missing_value_profile(spark: SparkSession, root: str, table: str = "animal")
 
 
 def schema_report(spark: SparkSession, root: str, table: str = "milk_day") -> DataFrame:
-    """Columns of a landed table with their Spark SQL types."""
-    return audits.schema_of(getattr(_t(spark, root), table))
+    """Columns of a table as its files have them, with their Spark SQL types."""
+    return audits.schema_of(spark.read.parquet(f"{root}/{table}.parquet"))
 
 
 # --- per-cycle studies ------------------------------------------------------------------
@@ -516,11 +516,6 @@ def pairwise_proportion_tests(spark: SparkSession, root: str) -> DataFrame:
     return registry.pairwise_proportion_tests(_t(spark, root).animals_history)
 
 
-def fisher_association(spark: SparkSession, root: str) -> DataFrame:
-    """Monte-Carlo Fisher test of breed against exit status."""
-    return registry.fisher_association(_t(spark, root))
-
-
 # --- landing ----------------------------------------------------------------------------
 
 def _run_dir(spark: SparkSession, name: str) -> str:

@@ -100,8 +100,7 @@ def backfill(df: DataFrame, value: str, steps: Sequence[tuple[str, DataFrame, Co
     return out
 
 
-def greedy_one_to_one(cand: DataFrame, group: str, left_id: str, right_id: str, order: Sequence[str],
-                      max_rounds: int = 10_000) -> DataFrame:
+def greedy_one_to_one(cand: DataFrame, group: str, left_id: str, right_id: str, order: Sequence[str]) -> DataFrame:
     """Closest-first one-to-one matching of candidate pairs: repeatedly take the best
     remaining pair (smallest ``order``, a total order ending in the ids) whose two sides are
     both free.
@@ -115,9 +114,7 @@ def greedy_one_to_one(cand: DataFrame, group: str, left_id: str, right_id: str,
     key = F.struct(*[F.col(c) for c in order])
     remaining = materialize(cand.select(group, left_id, right_id, key.alias("_k")))
     chosen: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():  # every round takes at least one pair
         bl = remaining.groupBy(group, left_id).agg(F.min("_k").alias("_kl"))
         br = remaining.groupBy(group, right_id).agg(F.min("_k").alias("_kr"))
         won = (remaining.join(bl, [group, left_id]).join(br, [group, right_id])
@@ -127,8 +124,6 @@ def greedy_one_to_one(cand: DataFrame, group: str, left_id: str, right_id: str,
         chosen.append(won)
         remaining = materialize(remaining.join(won.select(group, left_id), [group, left_id], "left_anti")
                                 .join(won.select(group, right_id), [group, right_id], "left_anti"))
-    else:
-        raise RuntimeError(f"matching did not finish in {max_rounds} rounds")
     if not chosen:
         return cand.select(group, left_id, right_id).limit(0)
     out = chosen[0]

@@ -93,13 +93,14 @@ def two_sample_t(df: DataFrame, value: str, group: Column, equal_var: bool, labe
     ok = (na >= 2) & (nb >= 2)
     if equal_var:
         dfree = na + nb - 2
-        sp2 = ((na - 1) * va + (nb - 1) * vb) / dfree
-        t = (ma - mb) / F.sqrt(sp2 * (1.0 / na + 1.0 / nb))
+        sp2 = F.try_divide((na - 1) * va + (nb - 1) * vb, dfree)
+        t = F.try_divide(ma - mb, F.sqrt(sp2 * (F.try_divide(F.lit(1.0), na) + F.try_divide(F.lit(1.0), nb))))
         dfe = dfree.cast("double")
     else:
-        se2 = va / na + vb / nb
-        t = (ma - mb) / F.sqrt(se2)
-        dfe = se2 * se2 / (F.pow(va / na, 2) / (na - 1) + F.pow(vb / nb, 2) / (nb - 1))
+        part_a, part_b = F.try_divide(va, na), F.try_divide(vb, nb)
+        se2 = part_a + part_b
+        t = F.try_divide(ma - mb, F.sqrt(se2))
+        dfe = F.try_divide(se2 * se2, F.try_divide(F.pow(part_a, 2), na - 1) + F.try_divide(F.pow(part_b, 2), nb - 1))
     s = s.withColumn("t", F.when(ok, t)).withColumn("df", F.when(ok, dfe))
     s = s.withColumn("p_value", t_sf2_col("t", "df"))
     return s.select(na.alias(f"n_{a}"), nb.alias(f"n_{b}"), F.when(na > 0, ma).alias(f"mean_{a}"),
@@ -111,18 +112,18 @@ def one_way_anova(df: DataFrame, value: str, group: str) -> DataFrame:
     _prep(df)
     m = group_moments(df.where(F.col(group).isNotNull()), value, group)
     tot = m.agg(F.count(F.lit(1)).alias("_k"), F.sum("n").alias("_N"),
-                (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_gm"))
+                F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("_gm"))
     j = attach_row(m, tot)
     s = j.groupBy("_k", "_N").agg(F.sum(F.col("n") * F.pow(F.col("mean") - F.col("_gm"), 2)).alias("ss_between"),
                                   F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ss_within"))
     df1, df2 = F.col("_k") - 1, F.col("_N") - F.col("_k")
-    f = F.try_divide(F.col("ss_between") / df1, F.col("ss_within") / df2)
-    eta = F.col("ss_between") / (F.col("ss_between") + F.col("ss_within"))
+    f = F.try_divide(F.try_divide(F.col("ss_between"), df1), F.try_divide(F.col("ss_within"), df2))
+    eta = F.try_divide(F.col("ss_between"), F.col("ss_between") + F.col("ss_within"))
     s = s.select(F.col("_k").cast("long").alias("k"), F.col("_N").cast("long").alias("n"), "ss_between", "ss_within",
                  f.alias("f"), df1.cast("double").alias("_d1"), df2.cast("double").alias("_d2"), eta.alias("eta_sq"))
     s = s.withColumn("p_value", f_sf_col("f", "_d1", "_d2"))
     return s.select("k", "n", "ss_between", "ss_within", "f", "p_value", "eta_sq",
-                    F.sqrt(F.col("eta_sq") / (1 - F.col("eta_sq"))).alias("cohens_f"))
+                    F.sqrt(F.try_divide(F.col("eta_sq"), 1 - F.col("eta_sq"))).alias("cohens_f"))
 
 
 def levene_test(df: DataFrame, value: str, group: str) -> DataFrame:
@@ -143,7 +144,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str) -> DataFrame:
     s = rs.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"), F.sum(F.pow("rank_sum", 2) / F.col("n")).alias("r2"))
     s = attach_row(s, ties.select("ties"))
     n = F.col("N").cast("double")
-    h = (12.0 / (n * (n + 1)) * F.col("r2") - 3 * (n + 1)) / (1 - F.col("ties") / (F.pow(n, 3) - n))
+    h = F.try_divide(F.try_divide(F.lit(12.0), n * (n + 1)) * F.col("r2") - 3 * (n + 1), 1 - F.try_divide(F.col("ties"), F.pow(n, 3) - n))
     s = s.select(h.alias("h"), (F.col("k") - 1).cast("long").alias("df"))
     return s.withColumn("p_value", chi2_sf_col("h", F.col("df").cast("double")))
 
@@ -156,13 +157,13 @@ def rank_sums(d: DataFrame, value: str, group: str) -> DataFrame:
 
 
 def bh_adjust(df: DataFrame, p: str, out: str) -> DataFrame:
-    """Benjamini-Hochberg step-up adjusted p-values over all rows (a small result table:
+    """Benjamini-Hochberg step-up adjusted p-values over all rows with a p-value; the others stay NULL (a small result table:
     one row per comparison, so a single-partition window is bounded)."""
     m = Window.partitionBy(F.lit(1))
-    w_rank = Window.partitionBy(F.lit(1)).orderBy(F.col(p).desc())
+    w_rank = Window.partitionBy(F.lit(1)).orderBy(F.col(p).desc_nulls_last())
     w_cum = w_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = df.withColumn("_m", F.count(F.lit(1)).over(m)).withColumn("_i", F.count(F.lit(1)).over(m) - F.row_number().over(w_rank) + 1)
-    d = d.withColumn(out, F.least(F.lit(1.0), F.min(F.col(p) * F.col("_m") / F.col("_i")).over(w_cum)))
+    d = df.withColumn("_m", F.count(p).over(m)).withColumn("_i", F.count(p).over(m) - F.row_number().over(w_rank) + 1)
+    d = d.withColumn(out, F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min(F.try_divide(F.col(p) * F.col("_m"), F.col("_i"))).over(w_cum))))
     return d.drop("_m", "_i")
 
 
@@ -177,8 +178,8 @@ def dunn_test(df: DataFrame, value: str, group: str) -> DataFrame:
     # one row per pair of groups: k groups give k(k-1)/2 rows
     pairs = attach_row(g1.join(g2, F.col("group1") < F.col("group2")), ties)
     n = F.col("N").cast("double")
-    var = (n * (n + 1) / 12.0 - F.col("ties") / (12.0 * (n - 1))) * (1.0 / F.col("n1") + 1.0 / F.col("n2"))
-    z = (F.col("mr1") - F.col("mr2")) / F.sqrt(var)
+    var = (n * (n + 1) / 12.0 - F.try_divide(F.col("ties"), 12.0 * (n - 1))) * (1.0 / F.col("n1") + 1.0 / F.col("n2"))
+    z = F.try_divide(F.col("mr1") - F.col("mr2"), F.sqrt(var))
     p = pairs.select("group1", "group2", z.alias("z")).withColumn("p", norm_sf2_col("z"))
     w = Window.partitionBy(F.lit(1))
     p = p.withColumn("p_bonf", F.least(F.lit(1.0), F.col("p") * F.count(F.lit(1)).over(w)))

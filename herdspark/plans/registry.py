@@ -349,63 +349,6 @@ def pairwise_proportion_tests(animals_history: DataFrame) -> DataFrame:
     return bh_adjust(per, "p", "p_bh").select("code1", "code2", "chi2", "p", "p_bh")
 
 
-MC_SIMULATIONS = 2000
-MC_SEED = 42
-MAX_FISHER_CELLS = 10_000
-
-
-def fisher_association(t: FarmTables, simulations: int = MC_SIMULATIONS, seed: int = MC_SEED) -> DataFrame:
-    """Association of breed (registry master) with registry exit code per animal, tested by
-    Fisher's exact test with a Monte-Carlo p-value: tables with the observed margins are
-    drawn at random and the p-value is the share (with the observed table counted) whose
-    probability does not exceed the observed table's.
-
-    Spark reduces the animals to the r x c table; the simulation then works on the table's
-    margins alone (its size is checked), so its cost does not grow with the herd."""
-    import numpy as np
-    from math import lgamma
-    animals = latest_per_key(t.animals.select(clean_id_or_null("national_number").alias("num"), "race", "created_at")
-                             .where(F.col("num").isNotNull()), "num",
-                             [("created_at", "desc"), ("race", "asc")])
-    hist = latest_per_key(t.animals_history.select(clean_id_or_null("animal").alias("num"), "date", "exit_code")
-                          .where(F.col("num").isNotNull()), "num",
-                          [("date", "desc"), ("exit_code", "asc")])
-    j = animals.join(hist.select("num", "exit_code"), "num").select(
-        "race", F.coalesce(F.col("exit_code"), F.lit("in herd")).alias("exit_status")).where(F.col("race").isNotNull())
-    tab = j.groupBy("race", "exit_status").agg(F.count(F.lit(1)).alias("n"))
-    n_cells = tab.count()
-    if n_cells > MAX_FISHER_CELLS:
-        raise ValueError(f"{n_cells} cells exceed {MAX_FISHER_CELLS}; not a contingency table")
-    cells = tab.collect()
-    rows = sorted({c["race"] for c in cells})
-    cols = sorted({c["exit_status"] for c in cells})
-    m = np.zeros((len(rows), len(cols)), dtype=np.int64)
-    for c in cells:
-        m[rows.index(c["race"]), cols.index(c["exit_status"])] = c["n"]
-    rs, cs, n = m.sum(1), m.sum(0), int(m.sum())
-
-    def log_p(table):
-        return -sum(lgamma(x + 1) for x in table.ravel())
-
-    p_value = None
-    obs = log_p(m) if n else None
-    if n and len(rows) > 1 and len(cols) > 1:
-        rng = np.random.default_rng(seed)
-        hits = 0
-        for _ in range(simulations):
-            remaining = cs.copy()
-            sim = np.zeros_like(m)
-            for i, r in enumerate(rs):
-                draw = rng.multivariate_hypergeometric(remaining, int(r))
-                sim[i] = draw
-                remaining = remaining - draw
-            if log_p(sim) <= obs + 1e-7:
-                hits += 1
-        p_value = (hits + 1) / (simulations + 1)
-    out = [(len(rows), len(cols), n, p_value, simulations)]
-    return t.spark.createDataFrame(out, "n_rows int, n_cols int, n bigint, p_value double, simulations int")
-
-
 CHI_SQUARE_RESIDUALS_SQL = """
 WITH s AS (SELECT DISTINCT replace(animal, ' ', '') AS num, entry_code, entry_date, exit_code, exit_date FROM animals_history),
 c AS (SELECT entry_code, exit_code, count(*) AS n FROM s WHERE entry_code IS NOT NULL AND exit_code IS NOT NULL GROUP BY 1, 2),

@@ -139,7 +139,7 @@ def iqr_outliers(t: FarmTables) -> DataFrame:
 
 
 def summary_statistics(t: FarmTables) -> DataFrame:
-    s = stored_cycle_summary(t).withColumn("lac_group", F.least(F.col("RemLactation_LacNumber"), F.lit(4)))
+    s = stored_cycle_summary(t).withColumn("lac_group", F.when(F.col("RemLactation_LacNumber").isNotNull(), F.least(F.col("RemLactation_LacNumber"), F.lit(4))))
     cols = ["total_milk_production", "avg_daily_yield", "lactation_duration", "dry_off_interval"]
     return summarize_columns(s, cols, ["lac_group"])
 

@@ -8,16 +8,9 @@ from herdspark import jobs
 
 
 def cohort(year):
-    if pd.isna(year):
+    if year is None or year != year:
         return None
-    year = int(year)
-    if year < 2013:
-        return "pre-2013"
-    if year <= 2016:
-        return "2013-2016"
-    if year <= 2019:
-        return "2016-2019"
-    return "2019+"
+    return "to 2009" if year < 2010 else "2010-2014" if year < 2015 else "2015-2019" if year < 2020 else "from 2020"
 
 
 def test_cow_features_rows(spark, odd):
