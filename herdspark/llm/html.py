@@ -40,7 +40,8 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 
 
 class Part(NamedTuple):
-    """A tag (text is None) or a run of text, with its surrounding: the element and its telling name."""
+    """A tag (text is None) or a run of text, with its surrounding. Surroundings are named by their element
+    and what its class, id or role tells: ``div.ad``."""
 
     tag: str
     text: str | None
@@ -69,16 +70,19 @@ def parts(page: str) -> Iterator[Part]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
+        name = tag
         if tag in SURROUNDINGS:
             if not found["end"]:
                 names = {w for m in NAMES.finditer(found["rest"]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
                 known = sorted(names & LEFT_OUT_NAMES)
                 key = f"{tag}.{known[0]}" if known else tag
                 stack.append((tag, key, stack[-1][2] or tag in LEFT_OUT or bool(known)))
+                name = key
             elif any(tag == x[0] for x in stack):
-                while stack.pop()[0] != tag:
+                while (ended := stack.pop())[0] != tag:
                     pass
-        yield Part(found["end"] + tag, None, stack[-1][1], stack[-1][2])
+                name = ended[1]
+        yield Part(found["end"] + name, None, stack[-1][1], stack[-1][2])
     if place < len(page):
         yield Part("", page[place:], stack[-1][1], stack[-1][2])
 
@@ -97,7 +101,7 @@ def learned(pages: list[str]) -> Weights:
             every[key] += n
             inside[key] += n * within
             within = within or part.tag == "article"
-    share = {key: (inside[key] + 0.5) / (n + 1) for key, n in every.items() if n}
+    share = {key: (inside[key] + (0.5 if key[0] == "word" else 1)) / (n + 1) for key, n in every.items() if n}
     return Weights({k: max(LEAST_WORD, s) for (kind, k), s in share.items() if kind == "word"},
                    {k: min(MOST_TAG, -10 * (1 - s)) for (kind, k), s in share.items() if kind == "tag"})
 
@@ -118,7 +122,7 @@ def main_text(page: str, weights: Weights) -> str:
     blocks: list[list[str]] = [[]]
     for part in found[slice(*span)]:
         if part.text is None:
-            if part.tag.lstrip("/") in BLOCKS:
+            if part.tag.lstrip("/").split(".")[0] in BLOCKS:
                 blocks.append([])
             elif part.tag == "br":
                 blocks[-1].append(" ")
