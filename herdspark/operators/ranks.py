@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 4096             # value buckets of the rank table (at most)
 VALUES_PER_BUCKET = 2_000_000  # distinct (group, value) rows numbered inside one bucket
 
 
@@ -43,6 +42,15 @@ def bucketize(df: DataFrame, value: str, splits: Sequence[float], out: str) -> D
     return b.withColumn(out, F.col(out + "_d").cast("int")).drop(tmp, out + "_d")
 
 
+def split_points(df: DataFrame, value: str, n_buckets: int) -> list[float]:
+    """Values that cut ``df`` into ``n_buckets`` parts of about equal size (none for one part)."""
+    if n_buckets < 2:
+        return []
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, max(10_000, 10 * n_buckets)).alias("s")).first()
+    return sorted(set(row["s"] or []))
+
+
 def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (),
                      n_buckets: int | None = None) -> DataFrame:
     """(by..., value, cnt, cum_before, n): rows per distinct non-null value, rows of the
@@ -51,13 +59,8 @@ def value_rank_table(df: DataFrame, value: str, by: Sequence[str] = (),
     vc = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
     if n_buckets is None:
         # enough buckets that one bucket's distinct values fit comfortably in one task
-        n_buckets = max(1, min(MAX_BUCKETS, -(-vc.count() // VALUES_PER_BUCKET)))
-    splits = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        row = vc.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10000).alias("s")).first()
-        splits = sorted(set(x for x in (row["s"] or []) if x is not None))
-    vc = bucketize(vc, value, splits, "_bucket")
+        n_buckets = max(1, -(-vc.count() // VALUES_PER_BUCKET))
+    vc = bucketize(vc, value, split_points(vc, value, n_buckets), "_bucket")
     w_in = (Window.partitionBy(*by, "_bucket").orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     vc = vc.withColumn("_cum_in", F.sum("cnt").over(w_in) - F.col("cnt"))
@@ -122,14 +125,29 @@ def quantile_columns(df: DataFrame, value: str, probs: dict[str, float], by: Seq
     return q.groupBy(*by).agg(*aggs)
 
 
+def running_sums(df: DataFrame, sums: dict[str, str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Running totals under ``order`` within ``by`` groups, each row included; ``sums`` maps new
+    columns to the columns they add up.
+
+    The rows are cut into consecutive ranges of the whole order. Each range is summed by itself and
+    starts from the totals of the ranges before it, so neither a large group nor a value that many
+    rows share has to fit into one task."""
+    from herdspark.operators.persist import materialize
+    by, order = list(by), list(order)
+    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{name}") for name, c in sums.items()])
+    totals = totals.select(*by, "_range", *[F.coalesce(F.sum(f"_t_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}")
+                                            for name in sums])
+    summed = ranges.withColumns({name: F.sum(c).over(inside) for name, c in sums.items()})
+    out = join_null_safe(summed, totals, [*by, "_range"])
+    return (out.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in sums})
+               .drop("_range", *[f"_before_{name}" for name in sums]))
+
+
 def global_row_number(df: DataFrame, order: Sequence[str], out: str, by: Sequence[str] = ()) -> DataFrame:
-    """1-based position of each row under ``order`` (first column numeric; later columns break
-    ties), within ``by`` groups. The first column's rows-below count comes from the bucketed
-    rank table; only rows sharing an exact first-column value are numbered together."""
-    by = list(by)
-    first, rest = order[0], list(order[1:])
-    rt = value_rank_table(df, first, by).select(*by, first, "cum_before")
-    w = Window.partitionBy(*by, first).orderBy(*[F.col(c) for c in rest] or [F.lit(1)])
-    numbered = df.withColumn("_in", F.row_number().over(w))
-    return (join_null_safe(numbered, rt, [*by, first])
-            .withColumn(out, F.col("cum_before") + F.col("_in")).drop("cum_before", "_in"))
+    """1-based position of each row under ``order`` within ``by`` groups; rows whose first order
+    column is NULL are left out."""
+    rows = df.where(F.col(order[0]).isNotNull()).withColumn("_one", F.lit(1))
+    return running_sums(rows, {out: "_one"}, order, by).drop("_one")

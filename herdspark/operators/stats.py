@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,12 @@ from pyspark.sql.types import DoubleType
 
 from herdspark.functions import distributions as D
 from herdspark.operators.joins import attach_row
-from herdspark.operators.ranks import exact_quantiles, join_null_safe, tie_term, value_rank_table
+from herdspark.operators.persist import materialize
+from herdspark.operators.ranks import (bucketize, exact_quantiles, join_null_safe, split_points, tie_term,
+                                       value_rank_table)
 from herdspark.session import ship_package
 
 
-MAX_TABLE_LEVELS = 10_000   # levels of one margin of a contingency table
-
-
 @pandas_udf(DoubleType())
 def chi2_sf_col(x: pd.Series, k: pd.Series) -> pd.Series:
     return D.vectorized(D.chi2_sf)(x, k)
@@ -55,11 +55,6 @@ def qtukey_col(p: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     return D.vectorized(lambda a, b, c: D.qtukey(a, int(b), c))(p, k, df)
 
 
-@pandas_udf(DoubleType())
-def t_ppf_col(p: pd.Series, df: pd.Series) -> pd.Series:
-    return D.vectorized(D.t_ppf)(p, df)
-
-
 @pandas_udf(DoubleType())
 def norm_ppf_col(p: pd.Series) -> pd.Series:
     return D.vectorized(D.norm_ppf)(p)
@@ -193,13 +188,13 @@ def tukey_hsd(df: DataFrame, value: str, group: str, conf: float = 0.95) -> Data
     m = group_moments(df.where(F.col(group).isNotNull()), value, group)
     tot = m.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
                 F.sum(F.coalesce((F.col("n") - 1) * F.col("var"), F.lit(0.0))).alias("ssw"))
-    tot = tot.withColumn("mse", F.col("ssw") / (F.col("N") - F.col("k"))).withColumn("dfw", (F.col("N") - F.col("k")).cast("double"))
+    tot = tot.withColumn("mse", F.try_divide("ssw", F.col("N") - F.col("k"))).withColumn("dfw", (F.col("N") - F.col("k")).cast("double"))
     g1 = m.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     g2 = m.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
     pairs = attach_row(g1.join(g2, F.col("group1") < F.col("group2")), tot)
     se = F.sqrt(F.col("mse") / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
     pairs = pairs.withColumn("diff", F.col("m2") - F.col("m1")).withColumn("_se", se)
-    pairs = pairs.withColumn("_q", F.abs(F.col("diff")) / F.col("_se"))
+    pairs = pairs.withColumn("_q", F.try_divide(F.abs("diff"), F.col("_se")))
     pairs = pairs.withColumn("p_adj", ptukey_sf_col("_q", F.col("k").cast("double"), "dfw"))
     pairs = pairs.withColumn("_crit", qtukey_col(F.lit(conf), F.col("k").cast("double"), "dfw"))
     return pairs.select("group1", "group2", "diff", (F.col("diff") - F.col("_crit") * F.col("_se")).alias("lwr"),
@@ -213,30 +208,27 @@ def chi_square_table(counts: DataFrame, a: str, b: str, n: str = "n", full_grid:
     cols = counts.groupBy(b).agg(F.sum(n).alias("_ct"))
     total = counts.agg(F.sum(n).alias("_N"))
     if full_grid:
-        # the column margin is one entry per level of ``b``: checked before it is attached
-        n_levels = cols.count()
-        if n_levels > MAX_TABLE_LEVELS:
-            raise ValueError(f"{n_levels} levels of {b} exceed {MAX_TABLE_LEVELS}; not a contingency table")
-        levels = cols.agg(F.collect_list(F.struct(F.col(b).alias("_b"), F.col("_ct").alias("_c"))).alias("_lv"))
-        grid = (attach_row(rows, levels).select(a, "_rt", F.explode("_lv").alias("_x"))
-                .select(a, "_rt", F.col("_x._b").alias(b), F.col("_x._c").alias("_ct")))
+        # the result holds a cell for every pair of levels
+        grid = rows.crossJoin(cols)
     else:
-        grid = counts.select(a, b).join(rows, a).join(cols, b)
+        grid = join_null_safe(join_null_safe(counts.select(a, b), rows, [a]), cols, [b])
     cells = attach_row(join_null_safe(grid, counts.select(a, b, n), [a, b], "left"), total)
     o = F.coalesce(F.col(n), F.lit(0)).cast("long")
-    e = F.col("_rt") * F.col("_ct") / F.col("_N")
+    e = F.try_divide(F.col("_rt") * F.col("_ct"), F.col("_N"))
     cells = cells.select(a, b, o.alias("observed"), e.alias("expected"), "_rt", "_ct", "_N")
-    std = (F.col("observed") - F.col("expected")) / F.sqrt(
-        F.col("expected") * (1 - F.col("_rt") / F.col("_N")) * (1 - F.col("_ct") / F.col("_N")))
+    std = F.try_divide(F.col("observed") - F.col("expected"), F.sqrt(
+        F.col("expected") * (1 - F.try_divide("_rt", "_N")) * (1 - F.try_divide("_ct", "_N"))))
     return cells.withColumn("stdres", std)
 
 
 def chi_square_independence(counts: DataFrame, a: str, b: str, n: str = "n") -> DataFrame:
     """Pearson chi-square (no continuity correction) of a long-form table: n, chi2, df, p."""
     _prep(counts)
-    cells = chi_square_table(counts, a, b, n)
+    cells = chi_square_table(counts, a, b, n, full_grid=False)
+    # an absent cell adds what is expected of it; together that is all that the present cells don't expect
+    absent = F.max("_N") - F.sum("expected")
     s = cells.agg(F.sum("observed").alias("n"),
-                  F.sum(F.pow(F.col("observed") - F.col("expected"), 2) / F.col("expected")).alias("chi2"),
+                  (F.sum(F.try_divide(F.pow(F.col("observed") - F.col("expected"), 2), F.col("expected"))) + absent).alias("chi2"),
                   ((F.count_distinct(a) - 1) * (F.count_distinct(b) - 1)).cast("long").alias("df"))
     return s.withColumn("p_value", chi2_sf_col("chi2", F.col("df").cast("double")))
 
@@ -245,8 +237,7 @@ def chi_square_gof(counts: DataFrame, n: str = "n") -> DataFrame:
     """Goodness of fit to equal cell probabilities over the given cells (zeros included)."""
     _prep(counts)
     s = counts.agg(F.sum(n).alias("n"), F.count(F.lit(1)).alias("_k"), F.sum(F.pow(F.col(n), 2)).alias("_s2"))
-    e = F.col("n") / F.col("_k")
-    chi = F.col("_s2") / e - F.col("n")
+    chi = F.try_divide(F.col("_s2") * F.col("_k"), F.col("n")) - F.col("n")
     s = s.select(F.col("n").cast("long").alias("n"), chi.alias("chi2"), (F.col("_k") - 1).cast("long").alias("df"))
     return s.withColumn("p_value", chi2_sf_col("chi2", F.col("df").cast("double")))
 
@@ -269,7 +260,7 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str], key: Sequence[str]) -
     stack = F.explode(F.array(*[F.struct(F.lit(x).alias("var1"), F.lit(y).alias("var2"), F.col(f"`{c1}|{c2}`").alias("rho"))
                                 for c1, c2 in pairs for x, y in ((c1, c2), (c2, c1))]))
     long = wide.select("n", stack.alias("s")).select("s.var1", "s.var2", "n", "s.rho")
-    t = F.col("rho") * F.sqrt((F.col("n") - 2) / (1 - F.pow("rho", 2)))
+    t = F.col("rho") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.pow("rho", 2)))
     return long.withColumn("p_value", t_sf2_col(t, (F.col("n") - 2).cast("double")))
 
 
@@ -307,103 +298,67 @@ def confusion_metrics(df: DataFrame, prediction: str, label: str) -> DataFrame:
                     F.try_divide(tn, F.nullif(tn + fp, F.lit(0.0))).alias("specificity"), kappa.alias("kappa"))
 
 
-TUPLES_PER_BUCKET = 200_000   # (score, time) tuples handled by one within-bucket sweep
-MAX_SCORE_BUCKETS = 1024
-MAX_TIMES = 100_000
-
-
-def _within_bucket_dominance(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each (score, time) tuple of one score bucket: rows of the bucket with a smaller
-    score and a larger time (Fenwick tree over the bucket's distinct times, swept in score
-    order; tuples sharing a score are queried before any of them is inserted)."""
-    import numpy as np
-    pdf = pdf.sort_values(["s", "t"], kind="mergesort").reset_index(drop=True)
-    times = np.unique(pdf["t"].to_numpy())
-    idx = np.searchsorted(times, pdf["t"].to_numpy()) + 1
-    m = len(times)
-    tree = np.zeros(m + 1, dtype=np.int64)
-    total = 0
-    s, n = pdf["s"].to_numpy(), pdf["n"].to_numpy()
-    below_later = np.zeros(len(pdf), dtype=np.int64)
-    i = 0
-    while i < len(pdf):
-        j = i
-        while j < len(pdf) and s[j] == s[i]:
-            j += 1
-        for k in range(i, j):
-            q, acc = idx[k], 0
-            while q > 0:
-                acc += tree[q]
-                q -= q & -q
-            below_later[k] = total - acc
-        for k in range(i, j):
-            q = idx[k]
-            while q <= m:
-                tree[q] += n[k]
-                q += q & -q
-            total += n[k]
-        i = j
-    return pd.DataFrame({"_b": pdf["_b"], "s": s, "t": pdf["t"], "ne": pdf["ne"], "within": below_later})
+TUPLES_PER_BUCKET = 200_000   # (score, time) tuples compared within one task
+
+
+def larger_before(rank: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For every position, the summed weight of the earlier positions with a larger rank.
+
+    Two ranks differ first at one binary digit: the larger has a one there and both agree in the
+    digits above. So each digit needs one running sum over the positions grouped by the digits above."""
+    out = np.zeros(len(rank), dtype=np.int64)
+    for digit in range(int(rank.max(initial=0)).bit_length()):
+        order = np.argsort(rank >> (digit + 1), kind="stable")
+        above = (rank >> (digit + 1))[order]
+        one = ((rank >> digit) & 1)[order]
+        ones = weight[order] * one
+        before = np.cumsum(ones) - ones
+        out[order] += np.where(one == 0, before - before[np.searchsorted(above, above)], 0)
+    return out
+
+
+def _concordant_pairs(tuples: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of an event with a row of smaller score and later time, within one bucket."""
+    tuples = tuples.sort_values(["s", "t"])
+    _, rank = np.unique(tuples["t"].to_numpy(), return_inverse=True)
+    pairs = larger_before(rank, tuples["n"].to_numpy()) * tuples["ne"].to_numpy()
+    return pd.DataFrame({"pairs": [int(pairs.sum())]})
 
 
 def concordance_index(df: DataFrame, time: str, event: str, score: str) -> DataFrame:
     """Harrell's concordance of ``score`` as a risk score: over pairs with time_i < time_j
     and an event at i, the share where score_i > score_j, tied scores counting one half.
 
-    No pair is ever formed. Rows collapse to (score, time) counts; comparable and tied
-    counts come from the distributed rank table of time (overall and per score). For the
-    concordant count, tuples are cut into score buckets: rows in lower buckets with a
-    later time come from a per-bucket time histogram, rows in the same bucket from a
-    Fenwick sweep inside the bucket, run as one grouped pandas step per bucket.
+    No pair is ever formed. Rows collapse to (score, time) counts; comparable and tied counts come
+    from rank tables of the times. For the concordant count both score and time are cut into buckets.
+    Two rows share a score bucket, or else a time bucket, or neither: the first two kinds are
+    counted inside the buckets, the last from the table of bucket counts.
     """
-    from herdspark.operators.ranks import bucketize
     _prep(df)
-    d = df.where(F.col(time).isNotNull() & F.col(event).isNotNull() & F.col(score).isNotNull()).select(
-        F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"), F.col(event).alias("e"))
+    d = materialize(df.where(F.col(time).isNotNull() & F.col(event).isNotNull() & F.col(score).isNotNull()).select(
+        F.col(score).cast("double").alias("s"), F.col(time).cast("double").alias("t"), F.col(event).alias("e")))
     agg = d.groupBy("s", "t").agg(F.count(F.lit(1)).alias("n"), F.count_if("e").alias("ne"))
-    # distinct times are few (months): their count is checked before the grid is built
-    times = agg.select("t").distinct()
-    n_times = times.count()
-    if n_times > MAX_TIMES:
-        raise ValueError(f"{n_times} distinct times exceed {MAX_TIMES}")
-    time_list = times.agg(F.collect_list("t").alias("_ts"))
-    # comparable: event rows times rows with a later time
-    per_t = agg.groupBy("t").agg(F.sum("n").alias("_nt"), F.sum("ne").alias("_net"))
-    w_t = Window.partitionBy("_one").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    comparable = (per_t.withColumn("_one", F.lit(1)).withColumn("_later", F.coalesce(F.sum("_nt").over(w_t), F.lit(0)))
-                  .agg(F.sum(F.col("_net") * F.col("_later")).alias("comparable")))
-    # tied: same score, later time
-    w_s = Window.partitionBy("s").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    tied = agg.withColumn("_sl", F.coalesce(F.sum("n").over(w_s), F.lit(0))).agg(
-        F.sum(F.col("ne") * F.col("_sl")).alias("tied"))
-    # concordant: smaller score, later time
-    n_tuples = agg.count()
-    n_buckets = max(1, min(MAX_SCORE_BUCKETS, -(-n_tuples // TUPLES_PER_BUCKET)))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    splits = []
-    if probs:
-        row = agg.agg(F.percentile_approx("s", probs, 10000).alias("q")).first()
-        splits = sorted(set(x for x in (row["q"] or []) if x is not None))
-    b = bucketize(agg, "s", splits, "_b")
-    hist = b.groupBy("_b", "t").agg(F.sum("n").alias("_h"))
-    # later[b, t] = rows of bucket b with a time after t, on the full bucket x time grid
-    buckets = b.select("_b").distinct()
-    grid = attach_row(buckets, time_list).select("_b", F.explode("_ts").alias("t"))
-    both = (grid.select("_b", "t", F.lit(0).cast("long").alias("_h"), F.lit(1).alias("_probe"))
-            .unionByName(hist.withColumn("_probe", F.lit(0))))
-    w_later = (Window.partitionBy("_b").orderBy(F.col("t").desc(), F.col("_probe").desc())
-               .rowsBetween(Window.unboundedPreceding, -1))
-    later = (both.withColumn("_later", F.coalesce(F.sum("_h").over(w_later), F.lit(0)))
-             .where(F.col("_probe") == 1).select("_b", "t", "_later"))
-    # rows of all lower buckets with a time after t
-    w_low = Window.partitionBy("t").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cross = later.withColumn("_cross", F.coalesce(F.sum("_later").over(w_low), F.lit(0))).select("_b", "t", "_cross")
-    within = (b.repartition("_b").groupBy("_b").applyInPandas(
-        _within_bucket_dominance, "_b int, s double, t double, ne long, within long").where(F.col("ne") > 0))
-    conc = (within.join(cross, ["_b", "t"], "left")
-            .agg(F.sum(F.col("ne") * (F.col("within") + F.coalesce(F.col("_cross"), F.lit(0)))).alias("concordant")))
-    out = attach_row(attach_row(comparable, tied), conc)
-    c = F.col("comparable").cast("double")
-    return out.select(F.col("comparable").cast("long").alias("comparable"), F.col("concordant").cast("long").alias("concordant"),
-                      F.col("tied").cast("long").alias("tied"),
-                      F.try_divide(F.col("concordant") + F.col("tied") / 2.0, F.nullif(c, F.lit(0.0))).alias("c_index"))
+    n_buckets = max(1, -(-agg.count() // TUPLES_PER_BUCKET))
+    agg = bucketize(agg, "s", split_points(agg, "s", n_buckets), "sb")
+    agg = materialize(bucketize(agg, "t", split_points(agg, "t", n_buckets), "tb"))
+    later = (F.col("n") - F.col("cum_before") - F.col("cnt")).alias("_later")
+    comparable = (agg.groupBy("t").agg(F.sum("ne").alias("ne")).join(value_rank_table(d, "t").select("t", later), "t")
+                  .agg(F.coalesce(F.sum(F.col("ne") * F.col("_later")), F.lit(0)).alias("comparable")))
+    tied = (agg.select("s", "t", "ne").join(value_rank_table(d, "t", ["s"]).select("s", "t", later), ["s", "t"])
+            .agg(F.coalesce(F.sum(F.col("ne") * F.col("_later")), F.lit(0)).alias("tied")))
+
+    same_score = agg.groupBy("sb").applyInPandas(_concordant_pairs, "pairs long")
+    same_time = (agg.groupBy("tb", F.col("sb").alias("s"), "t").agg(F.sum("n").alias("n"), F.sum("ne").alias("ne"))
+                 .groupBy("tb").applyInPandas(_concordant_pairs, "pairs long"))
+    cells = agg.groupBy("sb", "tb").agg(F.sum("n").alias("n"), F.sum("ne").alias("ne"))
+    grid = agg.select("sb").distinct().select("sb", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))).alias("tb"))
+    later_buckets = Window.partitionBy("sb").orderBy(F.col("tb").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lower_buckets = Window.partitionBy("tb").orderBy("sb").rowsBetween(Window.unboundedPreceding, -1)
+    neither = (grid.join(cells, ["sb", "tb"], "left").fillna(0, ["n", "ne"])
+               .withColumn("_later", F.coalesce(F.sum("n").over(later_buckets), F.lit(0)))
+               .withColumn("_both", F.coalesce(F.sum("_later").over(lower_buckets), F.lit(0)))
+               .select((F.col("ne") * F.col("_both")).alias("pairs")))
+    concordant = same_score.union(same_time).union(neither).agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("concordant"))
+    out = attach_row(attach_row(comparable, tied), concordant)
+    return out.select("comparable", "concordant", "tied",
+                      F.try_divide(F.col("concordant") + F.col("tied") / 2.0, F.col("comparable").cast("double")).alias("c_index"))

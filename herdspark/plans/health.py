@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdspark.functions.expr import DATA_HORIZON, classify_text, clean_id, clean_id_or_null, years_since
+from herdspark.functions.expr import DATA_HORIZON, classify_text, clean_id, years_since
 from herdspark.operators.joins import broadcast_if_small
 from herdspark.sources.readers import FarmTables
 
@@ -87,7 +87,7 @@ def health_by_age_panel(t: FarmTables, horizon=DATA_HORIZON) -> DataFrame:
     """
     from herdspark.plans.cycles import latest_exit_by_number
     animals = (t.animal.where(F.col("AniBirthday").isNotNull())
-               .groupBy(clean_id_or_null("AniLifeNumber").alias("AniLifeNumber")).agg(F.min("AniBirthday").alias("bd"))
+               .groupBy(clean_id("AniLifeNumber").alias("AniLifeNumber")).agg(F.min("AniBirthday").alias("bd"))
                .where(F.col("AniLifeNumber").isNotNull()))
     ex = latest_exit_by_number(t.animals_history)
     a = animals.join(ex, animals["AniLifeNumber"] == ex["num"], "left")
@@ -96,7 +96,7 @@ def health_by_age_panel(t: FarmTables, horizon=DATA_HORIZON) -> DataFrame:
     panel = a.select("AniLifeNumber", "bd", "n_years",
                      F.explode(F.sequence(F.lit(0), F.col("n_years") - 1)).alias("age_year"))
     hp = health_problems(t).where(F.col("DiaDate").isNotNull()).select(
-        F.nullif(F.col("AniLifeNumber"), F.lit("")).alias("_num"), "DiaDate")
+        F.col("AniLifeNumber").alias("_num"), "DiaDate").distinct()
     hp = hp.join(animals.select(F.col("AniLifeNumber").alias("_num"), "bd"), "_num")
     hits = hp.select("_num", years_since("bd", "DiaDate").alias("_age")).distinct()
     j = panel.join(hits, (panel["AniLifeNumber"] == hits["_num"]) & (panel["age_year"] == hits["_age"]), "left")
@@ -106,8 +106,8 @@ def health_by_age_panel(t: FarmTables, horizon=DATA_HORIZON) -> DataFrame:
 
 def diagnosis_prevalence(t: FarmTables) -> DataFrame:
     """Share of each farm's herd with at least one diagnosis of each disease category."""
-    num = clean_id_or_null("AniLifeNumber")
-    herd = t.animal.groupBy("customer_id").agg(F.count_distinct(num).alias("herd_size"))
+    num = clean_id("AniLifeNumber")
+    herd = t.animal.groupBy("customer_id").agg(F.count_distinct(F.nullif(num, F.lit(""))).alias("herd_size"))
     dis = broadcast_if_small(t.disease.select("DisId", "DisDcaId"))
     d = (t.diagnosis.join(t.animal.select("AniId", "customer_id", num.alias("num")), F.col("DiaAniId") == F.col("AniId"))
          .join(dis, F.col("DiaDisId") == F.col("DisId")))
@@ -136,7 +136,7 @@ FROM diagnosis d JOIN animal a ON a.AniId = d.DiaAniId LEFT JOIN disease ds ON d
 WHERE a.customer_id = {farm}"""
 
 HEALTH_BY_AGE_PANEL_SQL = "WITH " + HEALTH_CTE + """,
-an AS (SELECT nullif(replace(AniLifeNumber, ' ', ''), '') AS num, min(AniBirthday) AS bd FROM animal
+an AS (SELECT replace(AniLifeNumber, ' ', '') AS num, min(AniBirthday) AS bd FROM animal
        WHERE AniBirthday IS NOT NULL GROUP BY 1 HAVING num IS NOT NULL),
 ex AS (SELECT replace(animal, ' ', '') AS num, max(exit_date) AS exit_date FROM animals_history WHERE exit_date IS NOT NULL GROUP BY 1),
 a AS (SELECT an.num, an.bd, coalesce(ex.exit_date, DATE '2024-09-19') AS e FROM an LEFT JOIN ex ON ex.num = an.num),
@@ -150,7 +150,7 @@ FROM p"""
 
 DIAGNOSIS_PREVALENCE_SQL = """
 WITH herd AS (SELECT customer_id, count(DISTINCT nullif(replace(AniLifeNumber, ' ', ''), '')) AS herd_size FROM animal GROUP BY 1),
-per AS (SELECT a.customer_id, ds.DisDcaId, count(DISTINCT nullif(replace(a.AniLifeNumber, ' ', ''), '')) AS n_animals
+per AS (SELECT a.customer_id, ds.DisDcaId, count(DISTINCT replace(a.AniLifeNumber, ' ', '')) AS n_animals
         FROM diagnosis d JOIN animal a ON a.AniId = d.DiaAniId JOIN disease ds ON ds.DisId = d.DiaDisId GROUP BY 1, 2)
 SELECT per.customer_id, per.DisDcaId, per.n_animals, herd.herd_size, per.n_animals / nullif(herd.herd_size, 0) AS prevalence
 FROM per LEFT JOIN herd ON herd.customer_id = per.customer_id"""
@@ -167,27 +167,40 @@ def predicted_risk_by_age(t: FarmTables) -> DataFrame:
     return g.select("age_year", "n", "rate", "weighted_rate", lo.alias("lower"), hi.alias("upper"))
 
 
-SEPARATION_LIMIT = 1e4   # a logit coefficient beyond this means the maximum does not exist
+def quadratic_separates(with_problem: set[int], without_problem: set[int]) -> bool:
+    """Is there a quadratic in age, not zero everywhere, that is never negative at ages with a
+    problem and never positive at ages without? Then the likelihood has no single maximum.
+
+    If there is one and three or more ages were seen, there is also one that is zero at two of them."""
+    ages = sorted(with_problem | without_problem)
+    if len(ages) < 3:
+        return True
+    for i, a in enumerate(ages):
+        for b in ages[i + 1:]:
+            for sign in (1, -1):
+                if (all(sign * (x - a) * (x - b) >= 0 for x in with_problem)
+                        and all(sign * (x - a) * (x - b) <= 0 for x in without_problem)):
+                    return True
+    return False
 
 
 def health_logistic_age(t: FarmTables) -> DataFrame:
-    """Weighted logistic regression of a yearly health problem on age and age squared, by
-    iteratively reweighted least squares over the panel (one aggregation per iteration);
-    estimates are NULL when the data separate and no maximum exists."""
+    """Weighted logistic regression of a yearly health problem on age and age squared. The panel
+    is first summed to one row per age year and outcome, which has the same likelihood; the
+    estimates are NULL when the outcomes are separated by age and no maximum exists."""
     from herdspark.operators.models import fit_binomial_glm
-    p = (health_by_age_panel(t).withColumn("_y", F.col("had_problem").cast("double"))
-         .withColumn("age", F.col("age_year").cast("double")).withColumn("age_sq", F.pow(F.col("age_year").cast("double"), 2)))
-    n = p.count()
+    from herdspark.operators.persist import materialize
+    age = F.col("age_year").cast("double")
+    groups = materialize(health_by_age_panel(t).groupBy("age_year", "had_problem")
+                         .agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n"))
+                         .withColumns({"_y": F.col("had_problem").cast("double"), "age": age, "age_sq": age * age}))
+    seen = groups.select("age_year", "had_problem", "n").collect()   # two rows per year of a cow's life
     est = [None, None, None]
-    if n > 0:
-        try:
-            model, _ = fit_binomial_glm(p, "_y", ["age", "age_sq"], weight="weight")
-            vals = [float(model.intercept)] + [float(c) for c in model.coefficients]
-            if all(abs(v) < SEPARATION_LIMIT for v in vals):
-                est = vals
-        except Exception as e:  # a singular design (one distinct age) has no unique maximum
-            if "singular" not in str(e).lower() and "converge" not in str(e).lower():
-                raise
+    if not quadratic_separates({r["age_year"] for r in seen if r["had_problem"]},
+                               {r["age_year"] for r in seen if not r["had_problem"]}):
+        model, _ = fit_binomial_glm(groups, "_y", ["age", "age_sq"], weight="weight")
+        est = [float(model.intercept), *[float(c) for c in model.coefficients]]
+    n = sum(r["n"] for r in seen)
     rows = [(term, e, n) for term, e in zip(["intercept", "age", "age_sq"], est)]
     return t.spark.createDataFrame(rows, "term string, estimate double, n bigint")
 

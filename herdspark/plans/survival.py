@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions import distributions as D
-from herdspark.functions.expr import DATA_HORIZON, clean_id_or_null, whole_months
+from herdspark.functions.expr import DATA_HORIZON, clean_id, whole_months
 from herdspark.operators import stats as S
 from herdspark.operators.joins import attach_row
 from herdspark.operators.models import assemble
-from herdspark.operators.ranks import join_null_safe
+from herdspark.operators.ranks import running_sums
 from herdspark.operators.windows import ntile_nonnull
 from herdspark.plans.registry import animal_exits
 from herdspark.sources.readers import FarmTables
@@ -41,7 +41,7 @@ def survival_rows(t: FarmTables, horizon=DATA_HORIZON) -> DataFrame:
     """Per animal number with a first-parity calving: start (earliest such calving), end
     (exit, else the data horizon), whole months between them and the event flag."""
     lac = t.lactation.where((F.col("LacNumber") == 1) & F.col("LacCalvingDate").isNotNull())
-    ani = t.animal.select(F.col("AniId").alias("_aid"), clean_id_or_null("AniLifeNumber").alias("num"))
+    ani = t.animal.select(F.col("AniId").alias("_aid"), clean_id("AniLifeNumber").alias("num"))
     first = (lac.join(ani, lac["LacAniId"] == ani["_aid"]).where(F.col("num").isNotNull())
              .groupBy("num").agg(F.min("LacCalvingDate").alias("start")))
     ex = animal_exits(t).withColumnRenamed("num", "_xnum")
@@ -62,36 +62,31 @@ def yield_quartile_survival(t: FarmTables) -> DataFrame:
     return ntile_nonnull(j, "avg_daily_yield", 4, "grp", tie_break=["AniLifeNumber"])
 
 
-def logrank(counts: list[tuple]) -> tuple[float | None, float | None, int]:
-    """Log-rank chi-square over groups from (group, time, at_risk, events) rows covering
-    every group at every event time."""
-    groups = sorted({g for g, *_ in counts})
+def logrank(counts: DataFrame, group: str) -> tuple[float | None, float | None]:
+    """Log-rank chi-square and p-value over the groups of a (group, t, _n, events) table.
+
+    Observed minus expected events and their covariances are summed over the times in Spark; only
+    those sums, one per pair of groups, are fetched. NULL with fewer than two groups."""
+    groups = sorted(r[0] for r in counts.select(group).distinct().collect())
     k = len(groups)
     if k < 2:
-        return None, None, 0
-    gi = {g: i for i, g in enumerate(groups)}
-    by_time: dict[int, np.ndarray] = {}
-    for g, tt, n, d in counts:
-        a = by_time.setdefault(tt, np.zeros((k, 2)))
-        a[gi[g]] = (n, d)
-    o_e = np.zeros(k)
-    v = np.zeros((k, k))
-    for a in by_time.values():
-        n, d = a[:, 0], a[:, 1]
-        nt, dt = n.sum(), d.sum()
-        if nt <= 0 or dt <= 0:
-            continue
-        o_e += d - n * dt / nt
-        if nt > 1:
-            f = dt * (nt - dt) / (nt - 1)
-            p = n / nt
-            v += f * (np.diag(p) - np.outer(p, p))
-    o_e, v = o_e[1:], v[1:, 1:]
-    try:
-        chi2 = float(o_e @ np.linalg.solve(v, o_e))
-    except np.linalg.LinAlgError:
-        chi2 = float(o_e @ np.linalg.pinv(v) @ o_e)
-    return chi2, D.chi2_sf(chi2, k - 1), k - 1
+        return None, None
+    at = [F.col(group) == g for g in groups]
+    per_time = counts.groupBy("t").agg(
+        *[F.sum(F.when(at[i], F.col("_n")).otherwise(0)).alias(f"n{i}") for i in range(k)],
+        *[F.sum(F.when(at[i], F.col("events")).otherwise(0)).alias(f"d{i}") for i in range(k)])
+    per_time = running_sums(per_time.withColumn("_back", -F.col("t")), {f"r{i}": f"n{i}" for i in range(k)}, ["_back"])
+    per_time = per_time.withColumns({"n": sum(F.col(f"r{i}") for i in range(k)), "d": sum(F.col(f"d{i}") for i in range(k))})
+    share = [F.col(f"r{i}") / F.col("n") for i in range(k)]
+    spread = F.coalesce(F.try_divide(F.col("d") * (F.col("n") - F.col("d")), F.col("n") - 1), F.lit(0.0))
+    sums = per_time.where(F.col("d") > 0).agg(
+        *[F.sum(F.col(f"d{i}") - share[i] * F.col("d")) for i in range(1, k)],
+        *[F.sum(spread * share[i] * ((1 if i == j else 0) - share[j])) for i in range(1, k) for j in range(1, k)]).first()
+    if sums[0] is None:
+        return None, None
+    excess, cov = np.array(sums[:k - 1]), np.array(sums[k - 1:]).reshape(k - 1, k - 1)
+    chi2 = float(excess @ np.linalg.pinv(cov) @ excess)
+    return chi2, D.chi2_sf(chi2, k - 1)
 
 
 def kaplan_meier(rows: DataFrame, time: str = "time_months", event: str = "event", group: str = "grp") -> DataFrame:
@@ -110,43 +105,13 @@ def kaplan_meier(rows: DataFrame, time: str = "time_months", event: str = "event
     ev = c.where(F.col("events") > 0)
     w_km = Window.partitionBy(group).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("survival", F.product(1 - F.col("events") / F.col("at_risk")).over(w_km))
-    # log-rank: every group's at-risk and events at every pooled event time
-    times = ev.select("t").distinct()
-    groups = c.select(group).distinct()
-    per_group_time = c.select(group, "t", "_n", "events")
-    # at-risk of group g at time t = rows of g with time >= t: cumulative over the pooled times
-    grid = _at_risk_grid(per_group_time, times, groups, group)
-    counts = [(r[group], r["t"], float(r["at_risk"]), float(r["events"])) for r in grid.collect()]
-    chi2, p, _ = logrank(counts)
+    chi2, p = logrank(c.select(group, "t", "_n", "events"), group)
     out = ev.select(F.col(group).cast("int").alias("grp"), F.col("t").cast("int").alias("t"),
                     F.col("at_risk").cast("long").alias("at_risk"), F.col("events").cast("long").alias("events"),
                     "survival")
     return out.withColumns({"logrank_chi2": F.lit(chi2).cast("double"), "logrank_p": F.lit(p).cast("double")})
 
 
-MAX_EVENT_TIMES = 100_000
-
-
-def _at_risk_grid(per_group_time: DataFrame, times: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """(group, t, at_risk, events) for every group at every pooled event time. The time
-    values are months, so the grid has groups x distinct event months rows; its size is
-    checked before it is fetched."""
-    n_times = times.count()
-    if n_times > MAX_EVENT_TIMES:
-        raise ValueError(f"{n_times} distinct event times exceed {MAX_EVENT_TIMES}")
-    tl = times.agg(F.collect_list("t").alias("_ts"))
-    grid = attach_row(groups, tl).select(group, F.explode("_ts").alias("t"))
-    both = (grid.select(group, "t", F.lit(0).alias("_n"), F.lit(0).alias("events"), F.lit(1).alias("_probe"))
-            .unionByName(per_group_time.withColumn("_probe", F.lit(0))))
-    w = (Window.partitionBy(group).orderBy(F.col("t").desc(), F.col("_probe").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = both.withColumn("at_risk", F.sum("_n").over(w))
-    ev = per_group_time.select(group, "t", F.col("events").alias("_ev"))
-    probes = both.where(F.col("_probe") == 1).select(group, "t", "at_risk")
-    return (join_null_safe(probes, ev, [group, "t"], "left")
-            .select(group, "t", "at_risk", F.coalesce("_ev", F.lit(0)).alias("events")))
-
-
 def yield_quartile_curves(t: FarmTables) -> DataFrame:
     return kaplan_meier(yield_quartile_survival(t))
 
@@ -249,9 +214,9 @@ def exit_driver_attribution(t: FarmTables) -> DataFrame:
 
 # Reference SQL (DuckDB).
 SURVIVAL_ROWS_SQL = """
-WITH f AS (SELECT nullif(replace(a.AniLifeNumber, ' ', ''), '') AS num, min(l.LacCalvingDate) AS start
+WITH f AS (SELECT replace(a.AniLifeNumber, ' ', '') AS num, min(l.LacCalvingDate) AS start
            FROM lactation l JOIN animal a ON a.AniId = l.LacAniId
-           WHERE l.LacNumber = 1 AND l.LacCalvingDate IS NOT NULL AND nullif(replace(a.AniLifeNumber, ' ', ''), '') IS NOT NULL
+           WHERE l.LacNumber = 1 AND l.LacCalvingDate IS NOT NULL AND a.AniLifeNumber IS NOT NULL
            GROUP BY 1),
 h AS (SELECT replace(animal, ' ', '') AS num, customer_id, date, exit_date,
              row_number() OVER (PARTITION BY replace(animal, ' ', ''), customer_id ORDER BY date DESC NULLS LAST, exit_date DESC NULLS LAST) AS rn

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -58,21 +62,20 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for grouped pandas steps).
 
-    The package is zipped once per application into the shared work folder and added with
-    ``addPyFile``, as ``--py-files`` would on submission.
+    The package is zipped once per application into the shared work folder, which may be on any
+    file system Spark can write, and added with ``addPyFile``, as ``--py-files`` would on submission.
     """
-    import os
-    import shutil
-    import uuid
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import herdspark
-    pkg_dir = os.path.dirname(os.path.abspath(herdspark.__file__))
-    target = f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local, "herdspark"), "zip", os.path.dirname(pkg_dir), "herdspark")
-    spark.sparkContext.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        for module in sorted(package.rglob("*.py")):
+            z.write(module, module.relative_to(package.parent))
+    target = spark._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/pyfiles-{uuid.uuid4().hex}/{package.name}.zip")
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    out.write(bytearray(archive.getvalue()))
+    out.close()
+    spark.sparkContext.addPyFile(target.toString())
     _SHIPPED.add(app)
