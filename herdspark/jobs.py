@@ -437,6 +437,11 @@ def price_trend_adjustment(spark: SparkSession, root: str) -> DataFrame:
     return sales.price_trend_adjustment(_t(spark, root))
 
 
+def fattening_benefit(spark: SparkSession, root: str) -> DataFrame:
+    """Weight gain and trend-adjusted price of each sold cow against cows that were not fattened."""
+    return sales.fattening_benefit(_t(spark, root))
+
+
 def fattening_threshold_model(spark: SparkSession, root: str) -> DataFrame:
     """Live-weight threshold under which fattening pays."""
     return sales.fattening_threshold_model(_t(spark, root))

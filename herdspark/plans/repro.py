@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdspark.functions.expr import DAYS_PER_MONTH, clean_id, clean_id_or_null
+from herdspark.functions.expr import DAYS_PER_MONTH, clean_id
 from herdspark.operators.joins import attach_row
 from herdspark.operators.ranks import quantile_columns
 from herdspark.operators.windows import spread_nulls
@@ -62,25 +62,20 @@ def insemination_check_rows(t: FarmTables) -> DataFrame:
 
 
 def early_insemination_append(t: FarmTables, before=EARLY_AI_BEFORE) -> DataFrame:
-    """insemination_lactation rows plus AI attempts dated before ``before``, attached to the
-    highest lactation id among each animal's early attempts (animals with a recorded
-    calving only). ``source`` tells the two apart."""
+    """insemination_lactation rows plus the AI attempts dated before ``before`` that it leaves out
+    because their lactation has no number. Those go to the animal's highest lactation; ``source``
+    tells the two apart, and no attempt appears twice."""
     il = insemination_lactation(t).withColumn("source", F.lit("lactation"))
-    lac_ani = t.lactation.select(F.col("LacId").alias("_lid"), F.col("LacAniId").alias("_ani"))
-    ani = t.animal.select(F.col("AniId").alias("_aid"), clean_id_or_null("AniLifeNumber").alias("AniLifeNumber"))
-    calved = (t.lactation.where(F.col("LacCalvingDate").isNotNull())
-              .join(ani, F.col("LacAniId") == F.col("_aid")).select(F.col("AniLifeNumber").alias("_cnum"))
-              .where(F.col("_cnum").isNotNull()).distinct())
-    early = (t.insemination.where((F.col("InsDate") < F.lit(before)) & F.col("InsLacId").isNotNull())
-             .join(lac_ani, F.col("InsLacId") == F.col("_lid"))
-             .join(ani, F.col("_ani") == F.col("_aid"))
-             .where(F.col("AniLifeNumber").isNotNull())
-             .join(calved, F.col("AniLifeNumber") == F.col("_cnum"), "left_semi"))
-    w = Window.partitionBy("AniLifeNumber")
-    early = early.withColumn("_max", F.max("InsLacId").over(w)).where(F.col("InsLacId") == F.col("_max"))
-    rows = early.select(F.col("InsLacId").alias("LacId"), F.col("_ani").alias("LacAniId"), "AniLifeNumber",
-                        "InsId", "InsNumber", "InsDate", "InsSirId", F.lit("pre_first_cycle").alias("source"))
-    return il.unionByName(rows, allowMissingColumns=True)
+    numbered = F.coalesce(F.col("LacNumber") > 0, F.lit(False))
+    highest = (t.lactation.where(numbered & F.col("LacAniId").isNotNull()).groupBy("LacAniId")
+               .agg(F.max(F.struct("LacNumber", "LacId", "LacCalvingDate")).alias("_top")))
+    early = (t.insemination.where(F.col("InsDate") < F.lit(before))
+             .join(t.lactation.where(~numbered).select("LacId", "LacAniId"), F.col("InsLacId") == F.col("LacId")).drop("LacId"))
+    ani = t.animal.select("AniId", clean_id("AniLifeNumber").alias("AniLifeNumber"))
+    rows = (early.join(highest, "LacAniId").join(ani, F.col("LacAniId") == F.col("AniId"), "left")
+            .select("_top.LacId", "LacAniId", "_top.LacNumber", "_top.LacCalvingDate", "AniLifeNumber",
+                    "InsId", "InsNumber", "InsDate", "InsSirId", F.lit("before first lactation").alias("source")))
+    return il.unionByName(rows)
 
 
 def repro_base(t: FarmTables) -> DataFrame:

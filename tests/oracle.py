@@ -13,7 +13,8 @@ import numpy as np
 import pandas as pd
 
 FARM_TABLES = ["milk_day", "animal", "lactation", "insemination", "pregnancy", "disease", "diagnosis",
-               "animals_history", "animals", "animals_slaughter", "second_system_lactations", "gl_entries"]
+               "animals_history", "animals", "animals_slaughter", "second_system_lactations", "gl_entries",
+               "milk_visit", "device_visit"]
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:
