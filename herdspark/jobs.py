@@ -37,13 +37,10 @@ def calving_milk_match(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lactation_cycle_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """The cycle summary with life numbers. With ``out_dir`` the stored tables
-    ``lactation_cycle_summary`` and ``lactation_cycle_summary_named`` are replaced and the
-    stored named table is returned."""
-    t = _t(spark, root)
-    if out_dir is None:
-        return cycles.lactation_cycle_summary(t)
-    paths = cycles.store_cycle_tables(t, out_dir)
+    """Replace the stored tables ``lactation_cycle_summary`` and ``lactation_cycle_summary_named``
+    (in ``out_dir``, by default a fresh folder under the shared work folder) and return the second:
+    the cycle summary with life numbers."""
+    paths = cycles.store_cycle_tables(_t(spark, root), out_dir or _run_dir(spark, "cycles"))
     return spark.read.parquet(paths["lactation_cycle_summary_named"])
 
 
@@ -125,15 +122,16 @@ def insemination_lactation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insemination_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """One row per AI attempt with its latest check and success flags. With ``out_dir`` the
-    attempts and the undeduplicated attempt-by-check rows are written there as well."""
+    """One row per AI attempt with its latest check and success flags. The attempts and the
+    undeduplicated attempt-by-check rows are stored in ``out_dir``, by default a fresh folder under
+    the shared work folder."""
     t = _t(spark, root)
     out = repro.insemination_outcomes(t).select(
         "LacId", "InsId", "InsDate", "PreDate", "n_checks", "successful_insem", "successful_pregnancy")
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/insemination_outcomes")
-        repro.insemination_check_rows(t).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/insemination_check_rows")
-    return out
+    base = (out_dir or _run_dir(spark, "inseminations")).rstrip("/")
+    out.write.mode("overwrite").parquet(f"{base}/insemination_outcomes")
+    repro.insemination_check_rows(t).write.mode("overwrite").parquet(f"{base}/insemination_check_rows")
+    return spark.read.parquet(f"{base}/insemination_outcomes")
 
 
 def insemination_check_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -242,12 +240,12 @@ def monthly_milk_splice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lactation_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuilt against second-system lactations. With ``out_dir`` the per-animal counts of
-    both systems and the mismatch listing (unpaired or shifted lactations) are written."""
+    """Rebuilt against second-system lactations. The per-animal counts of both systems and the
+    mismatch listing (unpaired or shifted lactations) are written to ``out_dir``, by default a fresh
+    folder under the shared work folder."""
     t = _t(spark, root)
     rec = audits.lactation_reconciliation(t)
-    if out_dir is not None:
-        audits.write_reconciliation(t, rec, out_dir)
+    audits.write_reconciliation(t, rec, out_dir or _run_dir(spark, "reconciliation"))
     return rec
 
 
@@ -533,8 +531,7 @@ def farm_tables_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
     shared work folder) and return the landed milk table."""
     out = out_dir or _run_dir(spark, "landed")
     paths = landing.land_farm_tables(spark, root, out)
-    cols = [f.name for f in landing.SCHEMAS["milk_day"].fields] + ["AniLifeNumber", "AniBirthday"]
-    return spark.read.parquet(paths["milk_day"]).select(*cols)
+    return spark.read.schema(landing.LANDED_MILK).parquet(paths["milk_day"]).select(*landing.LANDED_MILK.names)
 
 
 def registry_ingest(spark: SparkSession, root: str, customer_id: str | None = None,
@@ -546,7 +543,7 @@ def registry_ingest(spark: SparkSession, root: str, customer_id: str | None = No
     paths = landing.land_registry(spark, root, out, _farm(t, customer_id))
     cols = ["national_number", "category", "customer_id", "date", "entry_code", "entry_date", "exit_code",
             "exit_date", "month", "year"]
-    return spark.read.parquet(paths["animals_history"]).select(*cols)
+    return spark.read.schema(landing.LANDED_HISTORY).parquet(paths["animals_history"]).select(*cols)
 
 
 def milk_day_stream_landing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

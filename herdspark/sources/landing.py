@@ -3,8 +3,9 @@ fit, and write typed tables partitioned by farm.
 
 Writes use dynamic partition overwrite: a run replaces exactly the farm partitions it
 produces, so rerunning after an interrupted run, or landing the same input twice, leaves
-the same stored table. Inputs are never repartitioned by farm before writing -- one farm
-may hold a large share of the rows, and every task writes its own slice of each farm.
+the same stored table. Before writing, Spark brings the rows of a farm together and splits a
+large farm over several tasks, so small farms get one file and no task holds too much. Landed
+tables are read with a declared schema: a farm named 007 must not come back as a number.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from herdspark.sources.schemas import SCHEMAS
 
 FARM_COLUMN = "customer_id"
 
+LANDED_MILK = T.StructType([*SCHEMAS["milk_day"].fields, T.StructField("AniLifeNumber", T.StringType()),
+                            T.StructField("AniBirthday", T.DateType())])
+LANDED_HISTORY = T.StructType([T.StructField("national_number", T.StringType()),
+                               *[f for f in SCHEMAS["animals_history"].fields if f.name != "animal"]])
+
 
 def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Cast every column of ``df`` to its declared type.
@@ -50,7 +56,7 @@ def conform(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
 def land(df: DataFrame, out_dir: str, name: str, partition_by=(FARM_COLUMN,)) -> str:
     """Write one landed table below ``out_dir`` and return its path."""
     path = f"{out_dir.rstrip('/')}/{name}"
-    write_partitioned(df, path, list(partition_by), mode="overwrite")
+    write_partitioned(df.hint("rebalance", *partition_by), path, list(partition_by), mode="overwrite")
     return path
 
 
@@ -69,7 +75,8 @@ def milk_with_animal(t: FarmTables) -> DataFrame:
 def land_farm_tables(spark: SparkSession, root: str, out_dir: str, customer_id: str | None = None) -> dict[str, str]:
     """Land the milking system's tables of one farm (or all farms) as typed, farm-partitioned
     tables: milk joined to the animal register, lactation with its animal, insemination with
-    its lactation and animal, and diagnoses with disease and animal. Returns name -> path."""
+    its lactation and animal, and diseases with their diagnoses and animals (diseases never
+    diagnosed are kept, without a farm). Returns name -> path."""
     t = FarmTables(spark, root)
 
     def scoped(df: DataFrame) -> DataFrame:
@@ -80,10 +87,12 @@ def land_farm_tables(spark: SparkSession, root: str, out_dir: str, customer_id:
                            F.col("LacAniId") == F.col("AniId"))
     ins = t.insemination.join(lac.select("LacId", "LacAniId", "LacNumber", "LacCalvingDate", "AniLifeNumber", FARM_COLUMN),
                               F.col("InsLacId") == F.col("LacId"))
-    dia = scoped(t.diagnosis.join(t.disease, F.col("DiaDisId") == F.col("DisId"), "left")
-                 .join(t.animal.select(F.col("AniId").alias("_aid"), "AniLifeNumber", FARM_COLUMN),
-                       F.col("DiaAniId") == F.col("_aid"), "left")
-                 .drop("_aid"))
+    dia = (t.disease.join(t.diagnosis, F.col("DiaDisId") == F.col("DisId"), "full")
+           .join(t.animal.select(F.col("AniId").alias("_aid"), "AniLifeNumber", FARM_COLUMN),
+                 F.col("DiaAniId") == F.col("_aid"), "left")
+           .drop("_aid"))
+    if customer_id is not None:
+        dia = dia.where((F.col(FARM_COLUMN) == customer_id) | F.col("DiaId").isNull())
     milk = milk_with_animal(t)
     milk = scoped(milk)
     return {
