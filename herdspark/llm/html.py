@@ -27,16 +27,21 @@ RAW = "script|style|noscript|template|svg|iframe|textarea|title"
 SURROUNDINGS = frozenset("head body main article section div nav header footer aside form ul ol dl table figure".split())
 #: Elements that begin a new block of text.
 BLOCKS = SURROUNDINGS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr address figcaption".split())
-#: Surroundings and words of class, id or role that never hold an article's text.
+#: Surroundings, and names given as class, id or role, that never hold an article's text.
 LEFT_OUT = frozenset("head nav header footer aside form".split())
 LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
     disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar
-    social sponsor sponsored subscribe toolbar widget""".split())
+    social sponsor sponsored subscribe toolbar widget
+    ad-banner ad-container ad-slot ad-wrapper comment-form comment-list comments-area cookie-banner cookie-consent cookie-notice
+    main-menu main-nav main-navigation nav-bar nav-menu newsletter-signup page-footer post-navigation related-articles related-posts
+    share-buttons site-footer site-header site-nav site-navigation social-links social-share widget-area""".split())
+#: They hold the page's text whatever they are called: names such as ``has-sidebar`` tell of the layout.
+NEVER_LEFT_OUT = frozenset("body main article".split())
 
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 class Part(NamedTuple):
@@ -59,6 +64,13 @@ WORD_WEIGHT, TAG_WEIGHT = 0.5, -1.0
 LEAST_WORD, MOST_TAG = 0.01, -0.01
 
 
+def left_out_names(attributes: str) -> set[str]:
+    """The names in class, id and role that leave an element out. Only whole names count, but for a number at
+    their end (``ad-3``)."""
+    names = " ".join("".join(filter(None, m.groups())) for m in NAMES.finditer(attributes)).lower().replace("_", "-").split()
+    return {re.sub(r"-?[0-9]+$", "", name) for name in names} & LEFT_OUT_NAMES
+
+
 def parts(page: str) -> Iterator[Part]:
     """The page's tags and texts. Unclosed elements end with the surrounding they stand in."""
     stack: list[tuple[str, str, bool]] = [("", "", False)]
@@ -73,10 +85,10 @@ def parts(page: str) -> Iterator[Part]:
         name = tag
         if tag in SURROUNDINGS:
             if not found["end"]:
-                names = {w for m in NAMES.finditer(found["rest"]) for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-                known = sorted(names & LEFT_OUT_NAMES)
+                known = [] if tag in NEVER_LEFT_OUT else sorted(left_out_names(found["rest"]))
                 key = f"{tag}.{known[0]}" if known else tag
-                stack.append((tag, key, stack[-1][2] or tag in LEFT_OUT or bool(known)))
+                around = stack[-1][2] and tag not in ("body", "main")  # readers' comments can be articles too
+                stack.append((tag, key, around or tag in LEFT_OUT or bool(known)))
                 name = key
             elif any(tag == x[0] for x in stack):
                 while (ended := stack.pop())[0] != tag:

@@ -181,6 +181,15 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & b\n\nFirst line goes on\n\nSecond\n\nend" and got[2].startswith("A & b\n\nFirst line") and got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize("begin, end", [
+    ('<body class="has-sidebar">', "</body>"), ('<body><div id="content" class="no-sidebar">', "</div></body>"), ('<body id="menu"><main class="widget">', "</main></body>"),
+    ('<body><article class="post comment-open">', "</article></body>"), ('<body><article class="social">', "</article></body>"), ('<body><div data-id="ad">', "</div></body>"),
+    ('<body><div class="modal"><main>', "</main></div></body>")])
+def test_names_of_the_layout_leave_no_page_empty(begin, end):
+    page = f'<html>{begin}<p>All of the text.</p><div class="box ad-3">buy</div><div id="site_footer">about us</div>{end}</html>'
+    assert html.main_text(page, html.learned([])) == "All of the text."
+
+
 @pytest.mark.parametrize("operator", [substrings.remove_repeats, passages.remove_repeats, simhash.near_duplicates, mixing.mix_sources, licenses.scan_licenses])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(rows_of(spark, [])).collect() == []
