@@ -1,9 +1,10 @@
 """Main text of web pages: the contiguous part of a page with the greatest sum of scores.
 
 A page is read as a sequence of tags and words. Words score positive, the less the rarer words in such a
-surrounding are part of an article; tags score negative, the more the rarer they stand in one. The
-weights come from pages that mark their article. One linear scan finds the best part, and what is known
-to be no text (menus, forms, adverts, comments of readers) is left out of it.
+surrounding are part of an article; tags score negative, the more the rarer they stand in one there: a link
+in an article costs next to nothing, whatever links are elsewhere. The weights come from pages that mark
+their article. One linear scan finds the best part, and what is known to be no text (menus, forms, adverts,
+comments of readers) is left out of it and counts nothing.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^'
 
 
 class Part(NamedTuple):
-    """A tag (text is None) or a run of text, with its surrounding. Surroundings are named by their element
-    and what its class, id or role tells: ``div.ad``."""
+    """A tag (text is None) or a run of text, with the surrounding it stands in: ``article`` or ``main`` for all
+    that is inside one, else the innermost element. Both tags of an element left out are left out too."""
 
     tag: str
     text: str | None
@@ -54,16 +55,28 @@ class Part(NamedTuple):
     left_out: bool
 
 
-class Weights(NamedTuple):
-    words: dict[str, float]
-    tags: dict[str, float]
-
-
 #: For surroundings and tags that the labelled pages don't have.
 WORD_WEIGHT, TAG_WEIGHT = 0.5, -1.0
 LEAST_WORD, MOST_TAG = 0.01, -0.01
 
 
+class Weights(NamedTuple):
+    """By surrounding, and by surrounding and tag; the surrounding None stands for a tag's places taken together."""
+
+    words: dict[str | None, float]
+    tags: dict[tuple[str | None, str], float]
+
+    def of(self, part: Part, surrounding: str | None) -> float:
+        if part.left_out:
+            return 0.0
+        if part.text is not None:
+            return self.words.get(surrounding, WORD_WEIGHT) * len(part.text.split())
+        if surrounding == "article":
+            return self.tags.get((surrounding, part.tag), MOST_TAG)
+        anywhere = max(TAG_WEIGHT, self.tags.get((None, part.tag), TAG_WEIGHT))
+        return self.tags.get((surrounding, part.tag), anywhere) if surrounding else anywhere
+
+
 def left_out_names(attributes: str) -> set[str]:
     """The names in class, id and role that leave an element out. Only whole names count, but for a number at
     their end (``ad-3``)."""
@@ -82,19 +95,20 @@ def parts(page: str) -> Iterator[Part]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        name = tag
+        left_out = False
         if tag in SURROUNDINGS:
             if not found["end"]:
-                known = [] if tag in NEVER_LEFT_OUT else sorted(left_out_names(found["rest"]))
-                key = f"{tag}.{known[0]}" if known else tag
-                around = stack[-1][2] and tag not in ("body", "main")  # readers' comments can be articles too
-                stack.append((tag, key, around or tag in LEFT_OUT or bool(known)))
-                name = key
-            elif any(tag == x[0] for x in stack):
+                around, left_out = stack[-1][1:]
+                left_out = left_out and tag not in ("body", "main")  # readers' comments can be articles too
+                left_out = left_out or tag in LEFT_OUT or tag not in NEVER_LEFT_OUT and bool(left_out_names(found["rest"]))
+                yield Part(tag, None, around, left_out)
+                stack.append((tag, around if around == "article" or around == "main" and tag != "article" else tag, left_out))
+                continue
+            if any(tag == x[0] for x in stack):
                 while (ended := stack.pop())[0] != tag:
                     pass
-                name = ended[1]
-        yield Part(found["end"] + name, None, stack[-1][1], stack[-1][2])
+                left_out = ended[2]
+        yield Part(found["end"] + tag, None, stack[-1][1], left_out or stack[-1][2])
     if place < len(page):
         yield Part("", page[place:], stack[-1][1], stack[-1][2])
 
@@ -103,38 +117,37 @@ def learned(pages: list[str]) -> Weights:
     """Weights from pages with exactly one ``article`` element: how often a word or tag is inside it."""
     inside, every = Counter(), Counter()
     for page in pages:
-        found = list(parts(page))
+        found = [p for p in parts(page) if not p.left_out]
         if sum(p.tag == "article" for p in found) != 1:
             continue
-        within = False
         for part in found:
-            within = within and part.tag != "/article"
-            key, n = (("word", part.surrounding), len(part.text.split())) if part.text is not None else (("tag", part.tag), 1)
-            every[key] += n
-            inside[key] += n * within
-            within = within or part.tag == "article"
-    share = {key: (inside[key] + (0.5 if key[0] == "word" else 1)) / (n + 1) for key, n in every.items() if n}
-    return Weights({k: max(LEAST_WORD, s) for (kind, k), s in share.items() if kind == "word"},
-                   {k: min(MOST_TAG, -10 * (1 - s)) for (kind, k), s in share.items() if kind == "tag"})
+            keys, n = ([part.surrounding], len(part.text.split())) if part.text is not None else ([(part.surrounding, part.tag), (None, part.tag)], 1)
+            for key in keys:
+                every[key] += n
+                inside[key] += n * (part.surrounding == "article")
+    return Weights({k: max(LEAST_WORD, (inside[k] + 0.5) / (n + 1)) for k, n in every.items() if n and not isinstance(k, tuple)},
+                   {k: min(MOST_TAG, -10 * (1 - (inside[k] + 1) / (n + 1))) for k, n in every.items() if isinstance(k, tuple)})
 
 
 def main_text(page: str, weights: Weights) -> str:
-    """The text of the page's best part, its blocks joined by an empty line."""
+    """The text of the page's best part, its blocks joined by an empty line.
+
+    Where a page has no article, its ``main`` counts as one. Where it has neither, nothing is known of its
+    surroundings, as the weights tell what stands beside an article."""
     found = list(parts(page))
+    marked = {p.surrounding for p in found if not p.left_out}
+    article = next((x for x in ("article", "main") if x in marked), None)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for i, part in enumerate(found):
         if total <= 0:
             total, start = 0.0, i
-        if part.text is None:
-            total += weights.tags.get(part.tag, TAG_WEIGHT)
-        elif not part.left_out:
-            total += weights.words.get(part.surrounding, WORD_WEIGHT) * len(part.text.split())
+        total += weights.of(part, article and ("article" if part.surrounding == article else part.surrounding))
         if total > best:
             best, span = total, (start, i + 1)
     blocks: list[list[str]] = [[]]
     for part in found[slice(*span)]:
         if part.text is None:
-            if part.tag.lstrip("/").split(".")[0] in BLOCKS:
+            if part.tag.lstrip("/") in BLOCKS:
                 blocks.append([])
             elif part.tag == "br":
                 blocks[-1].append(" ")

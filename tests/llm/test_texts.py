@@ -190,6 +190,25 @@ def test_names_of_the_layout_leave_no_page_empty(begin, end):
     assert html.main_text(page, html.learned([])) == "All of the text."
 
 
+@pytest.mark.parametrize("mark", ["article", "main"])
+def test_articles_keep_their_links_and_lists(mark):
+    """The weights come from made-up pages whose links and lists are all in menus, left out or not."""
+    menu = "<ul>" + "<li><a href='/'>menu</a></li>" * 6 + "</ul>"
+    sample = [f"<body><nav>{menu}</nav><div>{menu}</div><article><h1>Title</h1><p>{'word ' * 50}</p></article><footer>end</footer></body>"] * 20
+    items = [f"item {i}" for i in range(10)]
+    linked = "<ul>" + "".join(f"<li><a href='/{i}'>{x}</a></li>" for i, x in enumerate(items)) + "</ul>"
+    page = (f"<body><nav>{menu}</nav><div>{menu}</div><{mark}><h1>A headline of eight words stands up here</h1><p><a href='/'>This link</a> begins it.</p>{linked}"
+            f"<div class='ad'>buy</div><p>{'more ' * 30}</p>{linked}</{mark}><div>{menu}</div></body>")
+    expected = ["A headline of eight words stands up here", "This link begins it.", *items, ("more " * 30).strip(), *items]
+    assert html.main_text(page, html.learned(sample)).split("\n\n") == expected
+
+
+def test_a_page_without_marks_keeps_paragraphs_with_links():
+    sample = [f"<body><div><a href='/'>menu</a></div><article><p>{'word ' * 50}</p></article></body>"] * 20
+    page = "<body><div><p>One two three.</p><p>Four <a href='/'>five</a> six seven eight nine ten.</p><p>End.</p></div></body>"
+    assert html.main_text(page, html.learned(sample)) == "One two three.\n\nFour five six seven eight nine ten.\n\nEnd."
+
+
 @pytest.mark.parametrize("operator", [substrings.remove_repeats, passages.remove_repeats, simhash.near_duplicates, mixing.mix_sources, licenses.scan_licenses])
 def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert operator(rows_of(spark, [])).collect() == []
