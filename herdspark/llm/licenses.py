@@ -45,8 +45,10 @@ UNKNOWN_LICENCE = 0.1
 EXCEPTION_RELIEF = 0.2
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-TAG = re.compile(r"spdx-license-identifier\s*:?\s*([^\r\n]*)", re.IGNORECASE)
-TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+TAG = re.compile(r"spdx-license-identifier\s*:?\s*", re.IGNORECASE)
+#: An expression ends with its line, or where another tag begins.
+TOKEN = re.compile(r"(?P<end>[\r\n]|spdx-license-identifier)|[()]|[A-Za-z0-9.+:-]+", re.IGNORECASE)
+CLOSING = ".:-"
 TAG_WORDS = "spdx license identifier"
 SEPARATORS = bytes(x + 32 if 65 <= x <= 90 else 32 if x < 128 and not chr(x).isalnum() else x for x in range(256))
 
@@ -66,36 +68,52 @@ def freedom_of(label: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN_LICENCE
 
 
-def postfix(expression: str) -> list[str]:
-    """The expression's tokens in postfix order; ValueError where brackets don't pair."""
+def goes_on(text: str, operator: re.Match) -> bool:
+    """Whether the word is an operator and not prose, as in ``MIT and the text goes on``."""
+    after = TOKEN.search(text, operator.end())
+    word = after[0].rstrip(CLOSING) if after else ""
+    return operator[0].isupper() or bool(word) and not after["end"] and not (word.isalpha() and word.islower() and word not in FREEDOM)
+
+
+def postfix(text: str, start: int = 0) -> list[str]:
+    """The tokens, in postfix order, of the expression that begins at ``start``. It ends where it is complete
+    and neither an operator nor the bracket that closes it follows. ValueError where it never is."""
     output: list[str] = []
     waiting: list[str] = []
-    for token in TOKEN.findall(expression):
+    opened, complete = 0, False
+    for found in TOKEN.finditer(text, start):
+        token = found[0].rstrip(CLOSING)
+        rank = PRECEDENCE.get(token.lower())
+        if found["end"] or not token or complete and not (goes_on(text, found) if rank else token == ")" and opened):
+            break
+        if not complete and (rank or token == ")"):
+            raise ValueError(f"nothing stands before {token}")
         if token == "(":
             waiting.append(token)
+            opened += 1
         elif token == ")":
-            while waiting and waiting[-1] != "(":
+            while waiting[-1] != "(":
                 output.append(waiting.pop())
-            if not waiting:
-                raise ValueError("a bracket closes that wasn't opened")
             waiting.pop()
-        elif rank := PRECEDENCE.get(token.lower()):
+            opened -= 1
+        elif rank:
             while waiting and PRECEDENCE.get(waiting[-1], 0) >= rank:
                 output.append(waiting.pop())
             waiting.append(token.lower())
         else:
             output.append(token)
-    if "(" in waiting:
+        complete = not rank and token != "("
+    if opened:
         raise ValueError("a bracket isn't closed")
     return output + waiting[::-1]
 
 
-def evaluate(expression: str) -> tuple[float, set[str]]:
-    """How freely the expression lets a text be reused, and the labels of its licences.
+def evaluate(text: str, start: int = 0) -> tuple[float, set[str]]:
+    """How freely the expression at ``start`` lets a text be reused, and the labels of its licences.
 
     ValueError where it isn't a whole expression."""
     values: list[tuple[float, set[str]]] = []
-    for token in postfix(expression):
+    for token in postfix(text, start):
         if token not in PRECEDENCE:
             values.append((freedom_of(label_of(token)), {label_of(token)}))
             continue
@@ -134,9 +152,10 @@ def scan_text(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
         else:
             tagged = True
     grants += map(freedom_of, base | other)
-    for expression in TAG.findall(text.decode("utf-8", "replace")) if tagged else ():
+    plain = text.decode("utf-8", "replace") if tagged else ""
+    for tag in TAG.finditer(plain):
         try:
-            grant, labels = evaluate(expression)
+            grant, labels = evaluate(plain, tag.end())
         except ValueError:
             grant, labels = UNKNOWN_LICENCE, set()
         grants.append(grant)

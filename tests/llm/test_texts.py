@@ -157,6 +157,17 @@ def test_licences_by_phrase_and_expression(spark):
     assert licenses.evaluate("MIT AND GPL-3.0-only")[0] == licenses.FREEDOM["gpl"] and licenses.evaluate("MIT OR GPL-3.0-only")[0] == 1
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("<!-- SPDX-License-Identifier: MIT -->", "mit"), ("<!--SPDX-License-Identifier: MIT-->", "mit"), ("/* SPDX-License-Identifier: MIT */ int x;", "mit"),
+    ("SPDX-License-Identifier: MIT Copyright 2020 X", "mit"), ("It says SPDX-License-Identifier: MIT.", "mit"), ("(SPDX-License-Identifier: MIT) and more", "mit"),
+    ("SPDX-License-Identifier: (MIT OR ISC) AND GPL-2.0+ (c) X", "gpl-2,isc,mit"), ("SPDX-License-Identifier: MIT and the text goes on", "mit"),
+    ("SPDX-License-Identifier: mit or isc, as you like", "isc,mit"), ("SPDX-License-Identifier: MIT SPDX-License-Identifier: ISC x", "isc,mit"),
+    ("SPDX-License-Identifier: MIT\nAND ISC", "mit"), ("SPDX-License-Identifier: (MIT OR\nISC)", ""), ("SPDX-License-Identifier: ) MIT", "")])
+def test_licence_expressions_end_where_they_are_complete(text, labels):
+    row = licenses.scan_text(text.encode(), licenses.automaton(licenses.NOTICES, licenses.MORE_NOTICES))
+    assert row[5] == labels and (row[6] > licenses.UNKNOWN_LICENCE) == bool(labels)
+
+
 def test_toxicity_of_held_out_texts():
     """The abuse is made up of two invented words."""
     draw = random.Random(6)
