@@ -2,12 +2,14 @@
 
 A random walk turns each word sequence into a longer one in which few edits leave most places equal
 (the embedding of Chakraborty, Goldenberg and Koucky): edit distance becomes Hamming distance. Some of
-the places, drawn anew again and again, are the key under which item-sized windows of the documents
-meet items. The number of draws follows from the recall asked for. Every pair that meets is checked by
-its exact edit distance.
-
-Windows begin where a text shares a few consecutive words with an item. An item with at most a fifth of
-its words edited always keeps such a run, so this leaves no pair out.
+the places, drawn anew again and again, are the key under which windows of the documents meet items. The
+number of draws follows from the recall asked for. Every pair that meets is checked by the exact edit
+distance of the whole item.
+
+The longer a walk, the further edits drive it off. So items are embedded in segments: where at most a fifth
+of an item's words are edited, that holds for one of its segments at least. Windows begin where a text
+shares a few consecutive words with a segment. A segment within the limit always keeps such a run, so this
+leaves no pair out.
 """
 
 from __future__ import annotations
@@ -28,13 +30,18 @@ EDITS = 0.2
 RUN_WORDS = 3
 RECALL = 0.99
 PLACES = 3
-WALKS = 5
-#: A walk has three times as many steps as the row has words, and has mostly passed the last word after this share.
-WALKED = 0.7
-#: The share of places that stay equal in a walk over an item with as many edits as it may have.
+WALKS = 10
+#: Words in a segment, about; an item of fewer than one and a half times as many is one segment.
+SEGMENT = 20
+#: A walk has three times as many steps as the row has words. Places are drawn from this share of them, after which
+#: few walks have passed the last word: rows whose places all lie beyond it would meet every row of their length.
+WALKED = 0.55
+#: The share of places that stay equal in a walk over a segment with as many edits as it may have.
 STEADY = 0.4
 #: Windows embedded at a time, and items searched for at a time.
 WINDOWS, ITEMS = 1 << 14, 1 << 13
+#: Words of items compared at a time.
+CELLS = 1 << 19
 
 
 class Leaks(NamedTuple):
@@ -74,19 +81,21 @@ def keys(rows: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
             yield key
 
 
-def distances(contexts: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The least edit distance between each item and any part of the context in its row."""
+def closest(contexts: np.ndarray, items: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least edit distance between each item and any part of the context in its row, and where the first
+    such part begins. Both are given from their last word to their first."""
     width = contexts.shape[1]
     steps = np.arange(width + 1)
-    least, row = np.zeros(len(items), np.int64), np.zeros((len(items), width + 1), np.int64)
-    for i in range(items.shape[1]):
+    least, begin, row = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64), np.zeros((len(items), width + 1), np.int64)
+    for i in range(int(lengths.max(initial=0))):
         new = np.empty_like(row)
         new[:, 0] = i + 1
         new[:, 1:] = np.minimum(row[:, :-1] + (contexts != items[:, i, None]), row[:, 1:] + 1)
         row = np.minimum.accumulate(new - steps, axis=1) + steps
         done = lengths == i + 1
         least[done] = row[done].min(axis=1)
-    return least
+        begin[done] = row[done][:, ::-1].argmin(axis=1)
+    return least, begin
 
 
 class Benchmark:
@@ -99,22 +108,29 @@ class Benchmark:
         rows = [rows[i] for i in self.numbers]
         self.lengths = np.array([len(r) for r in rows], np.int64)
         self.edits = (self.lengths * EDITS).astype(np.int64)
-        self.longest = int(self.lengths.max(initial=1))
-        self.margin = int(self.edits.max(initial=0))
-        self.items = np.zeros((len(rows), self.longest), np.uint64)
+        self.items = np.zeros((len(rows), int(self.lengths.max(initial=1))), np.uint64)
         for i, r in enumerate(rows):
-            self.items[i, : len(r)] = r
-        runs = np.minimum(RUN_WORDS, -(-(self.lengths - self.edits) // (self.edits + 1)))
+            self.items[i, : len(r)] = r[::-1]
+        cuts = [np.linspace(0, len(r), max(1, round(len(r) / SEGMENT)) + 1).astype(np.int64) for r in rows]
+        self.owner = np.repeat(np.arange(len(rows)), [len(c) - 1 for c in cuts])
+        self.offset = np.concatenate([np.zeros(0, np.int64), *(c[:-1] for c in cuts)])
+        self.sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(c) for c in cuts)])
+        self.longest = int(self.sizes.max(initial=1))
+        segments = np.zeros((len(self.owner), self.longest), np.uint64)
+        for i, (item, at, n) in enumerate(zip(self.owner, self.offset, self.sizes)):
+            segments[i, :n] = rows[item][at : at + n]
+        edits = (self.sizes * EDITS).astype(np.int64)
+        runs = np.minimum(RUN_WORDS, -(-(self.sizes - edits) // (edits + 1)))
         self.runs = {}
         for run in sorted(set(runs.tolist())):
-            places = [(h, i, at) for i in np.flatnonzero(runs == run) for at, h in enumerate(words.window_hashes(rows[i], run).tolist())]
+            places = [(h, i, at) for i in np.flatnonzero(runs == run) for at, h in enumerate(words.window_hashes(segments[i, : self.sizes[i]], run).tolist())]
             places.sort()
             hashes = np.array([p[0] for p in places], np.uint64)
             seen = np.zeros(1 << 20, bool)
             seen[hashes % np.uint64(len(seen))] = True
             self.runs[run] = (hashes, np.array([p[1] for p in places]), np.array([p[2] for p in places]), seen)
         self.tables = []
-        for key in keys(self.items, self.lengths) if len(rows) else ():
+        for key in keys(segments, self.sizes) if len(rows) else ():
             order = np.argsort(key, kind="stable")
             self.tables.append((key[order], order))
 
@@ -123,44 +139,57 @@ class Benchmark:
         found = words.find_words(block, words.PUNCTUATION, lower=True)
         return found, words.word_hashes(found)
 
-    def _windows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text number, first word, length and context of windows that share a run of words with an item."""
-        for block in words.blocks(texts):
-            found, hashes = self._words(block)
-            text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
-            starts = []
-            for run, (known, items, places, seen) in self.runs.items():
-                here = words.window_hashes(hashes, run)
-                at = np.flatnonzero(seen[here % np.uint64(len(seen))])
-                low, high = np.searchsorted(known, here[at], "left"), np.searchsorted(known, here[at], "right")
-                at, low, n = at[high > low], low[high > low], (high - low)[high > low]
-                which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                at = np.repeat(at, n)
-                begin = np.maximum(at - places[which], found.first[text[at]])
-                starts.append(np.column_stack((text[at], begin, self.lengths[items[which]])))
-            windows = np.unique(np.concatenate(starts), axis=0) if starts else np.zeros((0, 3), np.int64)
-            for i in range(0, len(windows), WINDOWS):
-                t, begin, length = windows[i : i + WINDOWS].T
-                at = begin[:, None] + np.arange(-self.margin, self.longest + self.margin)
-                inside = (at >= found.first[t, None]) & (at < found.first[t + 1, None])
-                yield t + block.first, begin - found.first[t], length, np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint64(0))
+    def _windows(self, found: words.Words, hashes: np.ndarray) -> np.ndarray:
+        """Text number, first word and length of the windows that share a run of words with a segment."""
+        text = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+        starts = [np.zeros((0, 3), np.int64)]
+        for run, (known, segments, places, seen) in self.runs.items():
+            here = words.window_hashes(hashes, run)
+            at = np.flatnonzero(seen[here % np.uint64(len(seen))])
+            low, high = np.searchsorted(known, here[at], "left"), np.searchsorted(known, here[at], "right")
+            at, low, n = at[high > low], low[high > low], (high - low)[high > low]
+            which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            at = np.repeat(at, n)
+            begin = np.maximum(at - places[which], found.first[text[at]])
+            starts.append(np.column_stack((text[at], begin, self.sizes[segments[which]])))
+        return np.unique(np.concatenate(starts), axis=0)
+
+    def _met(self, text: np.ndarray, begin: np.ndarray, length: np.ndarray, found: words.Words, hashes: np.ndarray) -> np.ndarray:
+        """Text number, item and the word at which the item would begin, for windows that meet a segment. Words
+        are given in steps of an item's edits, as all windows of a step are checked by one comparison."""
+        at = begin[:, None] + np.arange(self.longest)
+        inside = (at < found.first[text + 1, None]) & (np.arange(self.longest) < length[:, None])
+        window = np.where(inside, hashes[np.minimum(at, len(hashes) - 1)], np.uint64(0))
+        pairs = []
+        for key, (known, order) in zip(keys(window, length), self.tables):
+            low, high = np.searchsorted(known, key, "left"), np.searchsorted(known, key, "right")
+            n = high - low
+            pairs.append(np.repeat(np.arange(len(key)), n) * len(self.owner) + order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
+        window, segment = np.divmod(np.unique(np.concatenate(pairs)), len(self.owner))
+        item = self.owner[segment]
+        step = self.edits[item] + 1
+        return np.column_stack((text[window], item, (begin[window] - self.offset[segment]) // step * step))
 
     def find(self, texts: pa.Array) -> Leaks:
-        """For each text and each item in it, the closest window."""
+        """For each text and each item in it, the closest part of the text."""
         rows = [np.zeros((0, 4), np.int64)]
-        for text, begin, length, contexts in self._windows(texts) if len(self.items) else ():
-            window = np.where(np.arange(self.longest) < length[:, None], contexts[:, self.margin : self.margin + self.longest], np.uint64(0))
-            pairs = []
-            for key, (known, order) in zip(keys(window, length), self.tables):
-                low, high = np.searchsorted(known, key, "left"), np.searchsorted(known, key, "right")
-                n = high - low
-                pairs.append(np.repeat(np.arange(len(key)), n) * len(self.items) + order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())])
-            at, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.items))
-            for i in range(0, len(at), WINDOWS):
-                a, b = at[i : i + WINDOWS], item[i : i + WINDOWS]
-                distance = distances(contexts[a], self.items[b], self.lengths[b])
-                near = distance <= self.edits[b]
-                rows.append(np.column_stack((text[a], self.numbers[b], begin[a], distance))[near])
+        for block in words.blocks(texts) if len(self.items) else ():
+            found, hashes = self._words(block)
+            windows = self._windows(found, hashes)
+            met = [self._met(*windows[i : i + WINDOWS].T, found, hashes) for i in range(0, len(windows), WINDOWS)]
+            pairs = np.unique(np.concatenate(met), axis=0) if met else np.zeros((0, 3), np.int64)
+            pairs = pairs[np.argsort(self.lengths[pairs[:, 1]], kind="stable")]  # items of like length together
+            low = 0
+            while low < len(pairs):
+                high = low + max(1, CELLS // int(self.lengths[pairs[min(low + WINDOWS, len(pairs)) - 1, 1]]))
+                text, item, begin = pairs[low:high].T
+                low, lengths, edits = high, self.lengths[item], self.edits[item]
+                margin, longest = int(edits.max()), int(lengths.max())
+                at = begin[:, None] + np.arange(longest + 2 * margin - 1, -margin - 1, -1)
+                inside = (at >= found.first[text, None]) & (at < found.first[text + 1, None])
+                distance, first = closest(np.where(inside, hashes[np.clip(at, 0, len(hashes) - 1)], np.uint64(0)), self.items[item], lengths)
+                word = np.maximum(begin - margin + first - found.first[text], 0)
+                rows.append(np.column_stack((text + block.first, self.numbers[item], word, distance))[distance <= edits])
         found = np.concatenate(rows)
         found = found[np.lexsort((found[:, 2], found[:, 3], found[:, 1], found[:, 0]))]
         first = np.ones(len(found), bool)

@@ -148,6 +148,24 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark, texts):
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, table).collect()} == {(0, 1), (1, 0)}
 
 
+@pytest.mark.parametrize("length", [30, 200, 400])
+@pytest.mark.parametrize("kinds", ["left out", "added", "exchanged", "left out,added,exchanged"])
+def test_long_leaks_are_found_at_the_edit_limit(length, kinds):
+    """Made-up items with a fifth of their words edited, each in a text of its own."""
+    draw = random.Random(length)
+    items = [[f"w{draw.randrange(3000)}" for _ in range(length)] for _ in range(20)]
+    texts = []
+    for item in items:
+        text = list(item)
+        for at in sorted(draw.sample(range(1, length), length // 5), reverse=True):
+            text[at : at + 1] = {"left out": [], "added": ["new", text[at]], "exchanged": ["new"]}[draw.choice(kinds.split(","))]
+        texts.append(" ".join(["before", "it", *text, "after"]))
+    found = decontamination.Benchmark([" ".join(i) for i in items]).find(pa.array(texts))
+    assert found.text.tolist() == found.item.tolist() == list(range(20))
+    exact = decontamination.Benchmark([" ".join(i) for i in items]).find(pa.array(["before it " + " ".join(i) for i in items]))
+    assert exact.word.tolist() == [2] * 20 and not exact.distance.any()
+
+
 def test_licences_by_phrase_and_expression(spark):
     docs = ["Released under the MIT License.", "Apache License, Version 2.0; CC BY-NC, cc by nc", "SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) AND ISC",
             "SPDX-License-Identifier: (MIT", None, "ccby nc"]
