@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdspark.llm import decontamination, embeddings, html, licenses, mixing, passages, simhash, substrings, tokens, toxicity
+from herdspark.llm import decontamination, embeddings, html, licenses, mixing, passages, search, simhash, substrings, tokens, toxicity, whitening
 from herdspark.llm.store import new_folder
 
 
@@ -85,3 +85,14 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes each document keeps once strings that occur elsewhere are removed."""
     return passages.remove_repeats(documents(spark, folder)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of each embedding, scaled to variance one. A deviation too great for a long is null."""
+    found = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def closest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    return search.top_matches(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
