@@ -125,5 +125,12 @@ def parse_decimal_comma(c: ColumnOrName) -> Column:
 
 
 def parse_thousands(c: ColumnOrName) -> Column:
-    """Number written with thousands separators ("12,345.6") as double; NULL when not a number."""
-    return F.regexp_replace(F.trim(col(c).cast("string")), ",", "").try_cast("double")
+    """Number written with or without commas between thousands ("12,345.6") as double; NULL when not a number."""
+    text = F.trim(col(c).cast("string"))
+    number = text.rlike(r"^[+-]?(\d{1,3}(,\d{3})+|\d*)(\.\d*)?([eE][+-]?\d+)?$")
+    return finite(F.when(number, F.regexp_replace(text, ",", "").try_cast("double")))
+
+
+def finite(c: ColumnOrName) -> Column:
+    """The number, NULL where it is infinite or not a number."""
+    return F.when(~F.isnan(col(c)) & (F.abs(col(c)) < float("inf")), col(c))

@@ -40,8 +40,7 @@ def lactation_cycle_summary(spark: SparkSession, root: str, out_dir: str | None
     """Replace the stored tables ``lactation_cycle_summary`` and ``lactation_cycle_summary_named``
     (in ``out_dir``, by default a fresh folder under the shared work folder) and return the second:
     the cycle summary with life numbers."""
-    paths = cycles.store_cycle_tables(_t(spark, root), out_dir or _run_dir(spark, "cycles"))
-    return spark.read.parquet(paths["lactation_cycle_summary_named"])
+    return cycles.store_cycle_tables(_t(spark, root), out_dir or _run_dir(spark, "cycles"))["lactation_cycle_summary_named"]
 
 
 def lactation_cycle_summary_v0(spark: SparkSession, root: str) -> DataFrame:
