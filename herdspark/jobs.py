@@ -233,11 +233,6 @@ def milk_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     return audits.milk_revenue_by_month(_t(spark, root))
 
 
-def monthly_milk_splice(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly farm milk, measured or scaled from recorded days, against invoiced volume."""
-    return audits.monthly_milk_splice(_t(spark, root))
-
-
 def lactation_reconciliation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rebuilt against second-system lactations. The per-animal counts of both systems and the
     mismatch listing (unpaired or shifted lactations) are written to ``out_dir``, by default a fresh

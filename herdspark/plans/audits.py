@@ -85,25 +85,6 @@ def milk_revenue_by_month(t: FarmTables, account: str = MILK_SALES_ACCOUNT) -> D
                     F.try_divide(F.col("revenue"), F.nullif(F.col("milk_l"), F.lit(0.0))).alias("price_per_l"))
 
 
-def monthly_milk_splice(t: FarmTables) -> DataFrame:
-    """Monthly farm milk: measured where every calendar day of the month has daily records,
-    otherwise estimated from the recorded days' mean scaled to the month; compared with the
-    volume invoiced in the ledger for that month."""
-    milk = farm_monthly_milk(t.milk_day)
-    days_in_month = F.dayofmonth("month_end")
-    est = F.col("milk_l") / F.col("milk_days") * days_in_month
-    complete = F.col("milk_days") >= days_in_month
-    milk = milk.select("customer_id", "month_end", F.col("milk_l").alias("measured_l"), "milk_days",
-                       days_in_month.alias("days_in_month"), est.alias("estimated_l"),
-                       F.when(complete, F.col("milk_l")).otherwise(est).alias("spliced_l"),
-                       F.when(complete, F.lit("measured")).otherwise(F.lit("estimated")).alias("source"))
-    inv = (milk_invoice_lines(t.gl_entries).groupBy(F.col("customer_id").alias("_c"), F.last_day("date").alias("_m"))
-           .agg(F.sum("quantity").alias("invoiced_l")))
-    j = milk.join(inv, (F.col("customer_id") == F.col("_c")) & (F.col("month_end") == F.col("_m")), "left").drop("_c", "_m")
-    return j.withColumns({"difference_l": F.col("spliced_l") - F.col("invoiced_l"),
-                          "delivered_ratio": F.try_divide(F.col("invoiced_l"), F.nullif(F.col("spliced_l"), F.lit(0.0)))})
-
-
 def _second_system(t: FarmTables, cutover=MILK_CUTOVER) -> DataFrame:
     return (t.second_system_lactations.where(F.col("lactation_start_date") > F.lit(cutover))
             .withColumn("num", clean_id_or_null("national_number")))

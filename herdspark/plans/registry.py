@@ -8,14 +8,16 @@ removed; blank numbers cannot serve as keys.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions.expr import clean_id, clean_id_or_null
 from herdspark.operators.joins import backfill, flag_exists
 from herdspark.operators.profile import duplicate_keys
 from herdspark.operators.windows import latest_per_key
+from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary
 from herdspark.sources.readers import FarmTables
 
 # Carcass grades entered in an older notation, mapped to the current one.
@@ -47,50 +49,62 @@ def animal_id_clean(animal: DataFrame) -> DataFrame:
     return j.select("AniId", "AniLifeNumber_clean", "AniMotherLifeNumber_clean", problem.alias("key_problem"))
 
 
-def herd_history_latest(animals_history: DataFrame, customer_id: str, cutoff=META_CUTOFF) -> DataFrame:
-    """One latest registry record per animal of a farm (males dropped), before ``cutoff``."""
-    h = (animals_history.where((F.col("customer_id") == customer_id) & (F.col("date") < F.lit(cutoff)))
+def of_farm(df: DataFrame, customer_id: str | None) -> DataFrame:
+    """The rows of one farm, or all rows."""
+    return df if customer_id is None else df.where(F.col("customer_id") == customer_id)
+
+
+def herd_history_latest(animals_history: DataFrame, customer_id: str | None, cutoff=META_CUTOFF) -> DataFrame:
+    """One latest registry record per animal of a farm, or of each farm (males dropped), before ``cutoff``."""
+    h = (of_farm(animals_history, customer_id).where(F.col("date") < F.lit(cutoff))
          .distinct()
          .select(clean_id("animal").alias("national_number"), F.trim("category").alias("category"),
                  "customer_id", "date", "entry_code", "entry_date", "exit_code", "exit_date")
          .where(F.col("category").isNull() | (F.col("category") != "MA")))
     order = [("date", "desc"), ("exit_date", "desc"), ("entry_date", "desc"),
              ("exit_code", "asc"), ("entry_code", "asc"), ("category", "asc")]
-    return latest_per_key(h, "national_number", order)
+    return latest_per_key(h, ["customer_id", "national_number"], order)
 
 
-def slaughter_clean(animals_slaughter: DataFrame, customer_id: str | None = None) -> DataFrame:
+def slaughter_clean(animals_slaughter: DataFrame, customer_id: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Distinct slaughter returns (of one farm, or all farms) with the cleaned number and
-    harmonised carcass grades."""
-    s = animals_slaughter if customer_id is None else animals_slaughter.where(F.col("customer_id") == customer_id)
-    s = s.select("national_number", "date", "weight", "selling_price", "classification", "category").distinct()
+    harmonised carcass grades, and the columns ``keep`` as they are."""
+    s = of_farm(animals_slaughter, customer_id)
+    s = s.select("national_number", "date", "weight", "selling_price", "classification", "category", *keep).distinct()
     from herdspark.functions.expr import recode
     return s.select(clean_id("national_number").alias("AniLifeNumber"), "national_number",
                     F.col("date").alias("slaughter_date"), "weight", "selling_price",
-                    recode("classification", GRADE_RECODES).alias("classification"), "category")
+                    recode("classification", GRADE_RECODES).alias("classification"), "category", *keep)
+
 
+def farm_key(customer_id: str, number: Column) -> Column:
+    """A number within its farm, for joins that must not cross farms; NULL without a number."""
+    return F.concat(F.col(customer_id), F.lit("\u0000"), number)
 
-def animal_meta(t: FarmTables, customer_id: str, cutoff=META_CUTOFF) -> DataFrame:
+
+def animal_meta(t: FarmTables, customer_id: str | None, cutoff=META_CUTOFF) -> DataFrame:
     """Entry and exit metadata per animal of a farm from the registry history, the herd
-    register (born on farm when the mother is in the herd) and slaughter returns."""
+    register (born on farm when the mother is in the herd) and slaughter returns.
+
+    Without a farm, the rows of every farm, each from that farm's own tables, with their ``customer_id``."""
     hist = herd_history_latest(t.animals_history, customer_id, cutoff)
-    herd = t.animal.where(F.col("customer_id") == customer_id)
-    ani = herd.select(clean_id("AniLifeNumber").alias("_num"), "AniId", "AniBirthday", "AniMotherLifeNumber")
-    m = hist.join(ani, hist["national_number"] == ani["_num"], "left").drop("_num")
-    herd_numbers = herd.select(clean_id_or_null("AniLifeNumber").alias("num"))
-    m = flag_exists(m, clean_id_or_null("AniMotherLifeNumber"), herd_numbers, "num", "_mother_in_herd")
+    herd = of_farm(t.animal, customer_id)
+    ani = herd.select(farm_key("customer_id", clean_id("AniLifeNumber")).alias("_num"), "AniId", "AniBirthday", "AniMotherLifeNumber")
+    m = hist.join(ani, farm_key("customer_id", F.col("national_number")) == ani["_num"], "left").drop("_num")
+    herd_numbers = herd.select(farm_key("customer_id", clean_id_or_null("AniLifeNumber")).alias("num"))
+    m = flag_exists(m, farm_key("customer_id", clean_id_or_null("AniMotherLifeNumber")), herd_numbers, "num", "_mother_in_herd")
     m = m.withColumn("entry_code", F.when(F.col("entry_code").isNull() & F.col("_mother_in_herd"), F.lit("N"))
                      .otherwise(F.col("entry_code")))
     m = m.withColumn("entry_date", F.when(F.col("entry_date").isNull() & (F.col("entry_code") == "N"), F.col("AniBirthday"))
                      .otherwise(F.col("entry_date")))
-    sl = slaughter_clean(t.animals_slaughter, customer_id).select(
-        F.col("AniLifeNumber").alias("_snum"), "slaughter_date", "weight", "selling_price", "classification")
-    m = m.join(sl, m["national_number"] == sl["_snum"], "left").drop("_snum")
+    sl = slaughter_clean(t.animals_slaughter, customer_id, keep=["customer_id"]).select(
+        farm_key("customer_id", F.col("AniLifeNumber")).alias("_snum"), "slaughter_date", "weight", "selling_price", "classification")
+    m = m.join(sl, farm_key("customer_id", F.col("national_number")) == sl["_snum"], "left").drop("_snum")
     m = m.withColumn("exit_code", F.when(F.col("exit_code").isNull() & F.col("slaughter_date").isNotNull(), F.lit("B"))
                      .otherwise(F.col("exit_code")))
     m = m.withColumn("exit_date", F.coalesce(F.col("exit_date"), F.col("slaughter_date")))
-    return m.select("national_number", "AniId", "AniBirthday", "AniMotherLifeNumber", "entry_code", "entry_date",
-                    "exit_code", "exit_date", "slaughter_date", "weight", "selling_price", "classification")
+    return m.select(*(["customer_id"] if customer_id is None else []), "national_number", "AniId", "AniBirthday", "AniMotherLifeNumber",
+                    "entry_code", "entry_date", "exit_code", "exit_date", "slaughter_date", "weight", "selling_price", "classification")
 
 
 def animal_exit_metadata(t: FarmTables, cutoff=META_CUTOFF) -> DataFrame:
@@ -144,6 +158,26 @@ def animal_exits(t: FarmTables) -> DataFrame:
     return j.groupBy("num").agg(F.max("exit_date").alias("exit_date"))
 
 
+def lactation_registry_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each lactation with its animal's registry entry and exit on the animal's own farm.
+
+    Of several registry rows of an animal one with a known mother goes first, then the lowest animal id. A
+    lactation without any stays, with NULLs."""
+    t = FarmTables(spark, root)
+    farms = t.animal.select("AniId", "customer_id")
+    cycles = (lactation_cycle_summary(t).join(farms, "AniId", "left").withColumn("AniLifeNumber", clean_id("AniLifeNumber"))
+              .withColumn("_key", farm_key("customer_id", F.col("AniLifeNumber")))
+              .select("_key", "AniId", "LacCalvingDate", "LacId", "AniLifeNumber", "milk_production_start_date", "milk_production_end_date", "total_milk_production"))
+    meta = animal_meta(t, None).select(
+        farm_key("customer_id", F.col("national_number")).alias("_key"), F.col("AniId").alias("_ani"), "AniBirthday", clean_id("AniMotherLifeNumber").alias("AniMotherLifeNumber"),
+        "entry_code", "entry_date", "exit_code", "exit_date").where(F.col("_key").isNotNull())
+    meta = meta.withColumn("_no_mother", (F.coalesce("AniMotherLifeNumber", F.lit("")) == "").cast("int"))
+    meta = latest_per_key(meta, "_key", [("_no_mother", "asc"), ("_ani", "asc")]).drop("_ani", "_no_mother")
+    known = cycles.where(F.col("_key").isNotNull()).join(meta, "_key", "left")
+    unknown = cycles.where(F.col("_key").isNull())  # they would all meet in one task of the join
+    return known.unionByName(unknown, allowMissingColumns=True).drop("_key")
+
+
 def birthday_backfill(t: FarmTables) -> DataFrame:
     """Birthday per lactation row: own register value, else the earliest birthday of the
     same cleaned number in the register, else the earliest registry birth date."""
@@ -390,3 +424,23 @@ FROM e LEFT JOIN sl ON sl.snum = e.national_number
 HERD_HISTORY_LATEST_SQL = ANIMAL_META_SQL[:ANIMAL_META_SQL.index("herd AS (")].rstrip().rstrip(",") + """
 SELECT national_number, category, customer_id, date, entry_code, entry_date, exit_code, exit_date FROM hl
 """
+
+LACTATION_REGISTRY_SUMMARY_SQL = "WITH " + CYCLE_SUMMARY_CTES + """,
+num AS (SELECT *, regexp_replace(AniLifeNumber, '\\s', '', 'g') AS n, regexp_replace(AniMotherLifeNumber, '\\s', '', 'g') AS mn FROM animal),
+h AS (SELECT * FROM (SELECT DISTINCT regexp_replace(animal, '\\s', '', 'g') AS n, trim(category) AS category, customer_id, date, entry_code, entry_date, exit_code, exit_date
+                     FROM animals_history WHERE date < DATE '2025-03-12')
+      WHERE category IS NULL OR category <> 'MA'
+      QUALIFY row_number() OVER (PARTITION BY customer_id, n ORDER BY date DESC NULLS LAST, exit_date DESC NULLS LAST, entry_date DESC NULLS LAST,
+                                 exit_code NULLS LAST, entry_code NULLS LAST, category NULLS LAST) = 1),
+e AS (SELECT h.*, a.AniId, a.AniBirthday, a.mn,
+             CASE WHEN h.entry_code IS NULL AND EXISTS (SELECT 1 FROM num m WHERE m.customer_id = h.customer_id AND m.n = nullif(a.mn, '')) THEN 'N' ELSE h.entry_code END AS code
+      FROM h LEFT JOIN num a ON a.customer_id = h.customer_id AND a.n = h.n),
+x AS (SELECT e.customer_id, e.n, AniId, AniBirthday, mn, code AS entry_code, CASE WHEN code = 'N' THEN coalesce(entry_date, AniBirthday) ELSE entry_date END AS entry_date,
+             coalesce(exit_code, CASE WHEN s.date IS NOT NULL THEN 'B' END) AS exit_code, coalesce(exit_date, s.date) AS exit_date
+      FROM e LEFT JOIN (SELECT DISTINCT customer_id, regexp_replace(national_number, '\\s', '', 'g') AS n, date FROM animals_slaughter) s
+        ON s.customer_id = e.customer_id AND s.n = e.n
+      QUALIFY row_number() OVER (PARTITION BY e.customer_id, e.n ORDER BY coalesce(mn, '') = '', AniId NULLS LAST, coalesce(exit_date, s.date) NULLS FIRST) = 1)
+SELECT c.AniId, c.LacCalvingDate, c.LacId, regexp_replace(c.AniLifeNumber, '\\s', '', 'g') AS AniLifeNumber, milk_production_start_date, milk_production_end_date,
+       total_milk_production, x.AniBirthday, x.mn AS AniMotherLifeNumber, entry_code, entry_date, exit_code, exit_date
+FROM lcsn c LEFT JOIN animal a ON a.AniId = c.AniId LEFT JOIN x ON x.customer_id = a.customer_id AND x.n = regexp_replace(c.AniLifeNumber, '\\s', '', 'g')
+"""
