@@ -207,28 +207,22 @@ def health_logistic_age(t: FarmTables) -> DataFrame:
 
 def diagnosis_risk_model(t: FarmTables, degree: int = 3) -> DataFrame:
     """Yearly probability of a health problem by age: a weighted binomial GLM (weights
-    1/years per animal, so every animal counts once) on a cubic polynomial of age, with
-    standard errors, z values and p-values per term. The animal-level random effect of a
-    mixed model is not estimated; the per-animal weights carry the repeated-measures design."""
-    from herdspark.operators.models import fit_binomial_glm
-    p = health_by_age_panel(t).withColumn("_y", F.col("had_problem").cast("double"))
-    xs = []
-    for k in range(1, degree + 1):
-        name = "age" if k == 1 else f"age_{k}"
-        p = p.withColumn(name, F.pow(F.col("age_year").cast("double"), k))
-        xs.append(name)
-    model, _ = fit_binomial_glm(p, "_y", xs, weight="weight")
-    s = model.summary
-    est = [float(model.intercept)] + [float(c) for c in model.coefficients]
-    try:
-        se = list(s.coefficientStandardErrors)
-        z = list(s.tValues)
-        pv = list(s.pValues)
-        se, z, pv = [se[-1]] + se[:-1], [z[-1]] + z[:-1], [pv[-1]] + pv[:-1]
-    except Exception:
-        se = z = pv = [None] * len(est)
-    rows = [(term, e, None if a is None else float(a), None if b is None else float(b), None if c is None else float(c))
-            for term, e, a, b, c in zip(["intercept", *xs], est, se, z, pv)]
+    1/years per animal, so every animal counts once) on a polynomial of age.
+
+    The years of one animal aren't independent, so the standard errors come from sums per animal. All
+    estimates are NULL when no animal, or every one, had a problem in each year."""
+    from herdspark.functions.distributions import norm_sf
+    from herdspark.operators.models import clustered_covariance, fit_binomial_glm
+    from herdspark.operators.persist import materialize
+    xs = ["age", *[f"age_{k}" for k in range(2, degree + 1)]]
+    powers = {name: F.pow(F.col("age_year").cast("double"), k) for k, name in enumerate(xs, 1)}
+    p = materialize(health_by_age_panel(t).withColumns({"_y": F.col("had_problem").cast("double"), **powers}))
+    rows = [(term, None, None, None, None) for term in ["intercept", *xs]]
+    if p.select("_y").distinct().count() == 2:
+        model, _ = fit_binomial_glm(p, "_y", xs, weight="weight")
+        est = [float(model.intercept), *[float(c) for c in model.coefficients]]
+        errors = [float(v) ** 0.5 if v > 0 else None for v in clustered_covariance(p, "_y", xs, est, "weight", "AniLifeNumber").diagonal()]
+        rows = [(term, e, s, s and e / s, s and 2 * norm_sf(abs(e / s))) for term, e, s in zip(["intercept", *xs], est, errors)]
     return t.spark.createDataFrame(rows, "term string, estimate double, std_error double, z double, p_value double")
 
 

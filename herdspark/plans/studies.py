@@ -7,16 +7,18 @@ over the animal's cycles, which runs on the animal partitioning the summary alre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from herdspark.functions.expr import first_match, whole_months
+from herdspark.functions.expr import clean_id_or_null, first_match, whole_months
 from herdspark.operators import stats as S
 from herdspark.operators.joins import attach_row
+from herdspark.operators.mixed import random_level_fit
 from herdspark.operators.models import assemble, coefficient_table, fit_ols, truncated_power_basis
 from herdspark.operators.profile import summarize_columns
 from herdspark.operators.ranks import exact_quantiles, quantile_columns, value_rank_table
 from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, stored_cycle_summary
+from herdspark.plans.repro import calving_interval
 from herdspark.session import ship_package
 from herdspark.sources.readers import FarmTables
 
@@ -241,6 +243,19 @@ def within_animal_effect(t: FarmTables) -> DataFrame:
     return s.select("n", "n_animals", slope.alias("slope"), F.when(dof > 0, se).alias("std_error"))
 
 
+def calving_interval_yield_model(spark: SparkSession, root: str) -> DataFrame:
+    """Milk of a lactation by its calving interval, with a level of its own for each animal, and the share of the
+    variance that lies between animals (``repeatability``)."""
+    t = FarmTables(spark, root)
+    milk = stored_cycle_summary(t).select("AniId", "LacCalvingDate", "total_milk_production")
+    rows = calving_interval(t).withColumn("animal", clean_id_or_null("AniLifeNumber")).join(milk, ["AniId", "LacCalvingDate"])
+    fit = random_level_fit(rows, "total_milk_production", "calving_interval_days", "animal")
+    total = fit.group_variance and fit.group_variance + fit.residual_variance
+    share = fit.group_variance / total if total else fit.group_variance
+    return spark.createDataFrame([(*fit, share)], "n long, n_animals long, intercept double, slope double, slope_error double, animal_variance double, "
+                                                  "residual_variance double, repeatability double")
+
+
 def spline_yield_regression(t: FarmTables, knots=(45.0, 60.0, 75.0), grid_step: int = 1) -> DataFrame:
     """Cubic regression spline of next yield on dry days (truncated power basis, knots at the
     band edges); the fitted curve over the observed dry-day range with the best dry period
