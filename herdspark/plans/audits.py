@@ -119,8 +119,9 @@ def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, wi
     right = (_second_system(t, cutover).select("num", F.col("lactation_start_date").alias("second_start"),
                                                F.col("lactation_number").alias("second_lactation_number"),
                                                "lactation_status", "lactation_total_milk_production_kg",
-                                               "lactation_duration", "customer_id", "national_number")
-             .where(F.col("num").isNotNull()))
+                                               "lactation_duration", "customer_id", "national_number"))
+    unnamed = right.where(F.col("num").isNull())  # rows without a number pair with nothing
+    right = right.where(F.col("num").isNotNull())
     # row ids numbered inside each animal over all columns: the same on every recomputation,
     # and identical rows are interchangeable, so no stored copy is needed
     left = left.withColumn("lid", F.row_number().over(Window.partitionBy("num").orderBy(*[c for c in left.columns if c != "num"])))
@@ -148,6 +149,8 @@ def lactation_reconciliation(t: FarmTables, summary: DataFrame | None = None, wi
     only_r = right.join(pairs.select("num", "rid"), ["num", "rid"], "left_anti").select(
         "num", F.lit(None).cast("date").alias("rebuilt_start"), "second_start", F.lit(None).cast("long").alias("rebuilt_cycle"),
         "second_lactation_number", F.lit("only_second").alias("status"))
+    only_r = only_r.unionByName(unnamed.select(clean_id("national_number").alias("num"), F.lit(None).cast("date").alias("rebuilt_start"), "second_start",
+                                               F.lit(None).cast("long").alias("rebuilt_cycle"), "second_lactation_number", F.lit("only_second").alias("status")))
     out = both.unionByName(only_l).unionByName(only_r)
     diff = F.when(F.col("status") == "both", F.datediff("second_start", "rebuilt_start"))
     return out.select(F.col("num").alias("national_number"), "rebuilt_start", "second_start", "rebuilt_cycle",

@@ -9,7 +9,7 @@ thousand rows whatever the herd size -- before any running product or matrix ste
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdspark.functions import distributions as D
@@ -19,6 +19,7 @@ from herdspark.operators.joins import attach_row
 from herdspark.operators.models import assemble
 from herdspark.operators.ranks import running_sums
 from herdspark.operators.windows import ntile_nonnull
+from herdspark.plans.cycles import stored_cycle_summary
 from herdspark.plans.registry import animal_exits
 from herdspark.sources.readers import FarmTables
 
@@ -26,6 +27,9 @@ RISK_FEATURES = ["avg_daily_yield", "avg_total_milk", "avg_lactation_duration",
                  "avg_failed_pregnancies", "avg_calving_to_insem", "age_at_first_calving", "n_health_problems",
                  "recovery_duration", "number_lactations"]
 
+#: Forests that score the animals; each is fitted without those it scores.
+RISK_FOLDS = 5
+
 # Readable reasons for the feature that drives an animal's exit risk most.
 RISK_REASONS = {
     "avg_daily_yield": "low milk yield", "avg_total_milk": "low lactation output",
@@ -54,12 +58,11 @@ def survival_rows(t: FarmTables, horizon=DATA_HORIZON) -> DataFrame:
 
 def yield_quartile_survival(t: FarmTables) -> DataFrame:
     """Survival rows with the yield quartile (1..4, equal-count, ties by number) of each
-    animal's mean daily yield; animals without a yield are left out."""
-    from herdspark.plans.animals import cow_outcomes
-    s = survival_rows(t)
-    o = cow_outcomes(t).select(F.col("AniLifeNumber").alias("_onum"), "avg_daily_yield")
-    j = s.join(o, s["AniLifeNumber"] == o["_onum"]).drop("_onum").where(F.col("avg_daily_yield").isNotNull())
-    return ntile_nonnull(j, "avg_daily_yield", 4, "grp", tie_break=["AniLifeNumber"])
+    animal's mean daily yield over its lactations, however its number is typed there; animals without a yield are
+    left out."""
+    yields = (stored_cycle_summary(t).groupBy(clean_id("AniLifeNumber").alias("AniLifeNumber")).agg(F.avg("avg_daily_yield").alias("avg_daily_yield"))
+              .where(F.col("avg_daily_yield").isNotNull()))
+    return ntile_nonnull(survival_rows(t).join(yields, "AniLifeNumber"), "avg_daily_yield", 4, "grp", tie_break=["AniLifeNumber"])
 
 
 def logrank(counts: DataFrame, group: str) -> tuple[float | None, float | None]:
@@ -157,26 +160,52 @@ def person_years(panel: DataFrame) -> DataFrame:
             .drop("_years"))
 
 
-def exit_risk_forest(t: FarmTables, num_trees: int = 300, horizon_years: int = 5, seed: int = 42,
-                     customer_id: str | None = None) -> DataFrame:
-    """Random forest of the yearly exit hazard on the animal features (discrete-time
-    survival over animal-years), scored per animal as the chance of leaving within
-    ``horizon_years`` of first calving: 1 - product of (1 - hazard) over those years."""
+HAZARD_FEATURES = [*RISK_FEATURES, "year_at_risk"]
+
+
+def hazard_forest(panel: DataFrame, num_trees: int, seed: int):
+    """Random forest of the chance to leave in a year at risk."""
     from pyspark.ml.classification import RandomForestClassifier
+    train = assemble(person_years(panel), HAZARD_FEATURES)
+    return RandomForestClassifier(featuresCol="features", labelCol="exit", numTrees=num_trees, maxDepth=6,
+                                  seed=seed, subsamplingRate=0.8).fit(train)
+
+
+def years_to_score(panel: DataFrame, horizon_years: int) -> DataFrame:
+    """One row per animal and year since first calving, with the features as a vector."""
+    return assemble(panel.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon_years - 1))).alias("year_at_risk")), HAZARD_FEATURES)
+
+
+def cross_fitted_risk(panel: DataFrame, num_trees: int, horizon_years: int, seed: int, folds: int = RISK_FOLDS) -> DataFrame:
+    """(AniLifeNumber, risk): each animal's chance of leaving within ``horizon_years`` of first calving, 1 - product of
+    (1 - hazard), by a forest fitted to the other folds' animals only, so it says how well unseen animals are ranked."""
     from pyspark.ml.functions import vector_to_array
+    own = F.pmod(F.xxhash64(F.lit(seed), "AniLifeNumber"), F.lit(folds))
+    scored = None
+    for fold in range(folds):
+        model = hazard_forest(panel.where(own != fold), num_trees, seed)
+        years = model.transform(years_to_score(panel.where(own == fold), horizon_years))
+        years = years.select("AniLifeNumber", vector_to_array("probability")[1].alias("hazard"))
+        scored = years if scored is None else scored.union(years)
+    return scored.groupBy("AniLifeNumber").agg((1 - F.exp(F.sum(F.log1p(-F.least(F.col("hazard"), F.lit(1 - 1e-12)))))).alias("risk"))
+
+
+def exit_risk_forest(t: FarmTables, num_trees: int = 60, horizon_years: int = 5, seed: int = 42,
+                     customer_id: str | None = None) -> DataFrame:
+    """Random forests of the yearly exit hazard on the animal features (discrete-time
+    survival over animal-years), scored per animal as the chance of leaving within
+    ``horizon_years`` of first calving. No animal is scored by a forest that has seen it."""
     panel = risk_panel(t, customer_id)
-    xs = [*RISK_FEATURES, "year_at_risk"]
-    train = assemble(person_years(panel).withColumn("year_at_risk", F.col("year_at_risk").cast("double")), xs)
-    model = RandomForestClassifier(featuresCol="features", labelCol="exit", numTrees=num_trees, maxDepth=6,
-                                   seed=seed, subsamplingRate=0.8).fit(train)
-    score_rows = panel.select("*", F.explode(F.sequence(F.lit(0), F.lit(horizon_years - 1))).alias("year_at_risk"))
-    scored = model.transform(assemble(score_rows.withColumn("year_at_risk", F.col("year_at_risk").cast("double")), xs))
-    hz = scored.withColumn("_h", vector_to_array("probability")[1])
-    risk = hz.groupBy("AniLifeNumber").agg(
-        (1 - F.exp(F.sum(F.log1p(-F.least(F.col("_h"), F.lit(1 - 1e-12)))))).alias("risk"))
+    risk = cross_fitted_risk(panel, num_trees, horizon_years, seed)
     return panel.join(risk, "AniLifeNumber").select("AniLifeNumber", "farm", "time_months", "event", "risk", *RISK_FEATURES)
 
 
+def exit_risk_concordance(spark: SparkSession, root: str) -> DataFrame:
+    """How well the exit-risk forests rank the survival of animals they haven't seen."""
+    from herdspark.operators.persist import materialize
+    return S.concordance_index(materialize(exit_risk_forest(FarmTables(spark, root))), "time_months", "event", "risk")
+
+
 def risk_quartile_profiles(t: FarmTables) -> DataFrame:
     """Exit-risk quartiles (equal-count buckets of the model score) with the mean of every
     feature, the exit share and the mean survival time per quartile."""
@@ -187,29 +216,20 @@ def risk_quartile_profiles(t: FarmTables) -> DataFrame:
         F.avg("time_months").alias("mean_time_months"), *[F.avg(c).alias(f"mean_{c}") for c in RISK_FEATURES])
 
 
-def exit_driver_attribution(t: FarmTables) -> DataFrame:
-    """Per animal, the feature that raises its exit risk most: a logistic model of exit on
-    the standardized features gives each feature's contribution beta * z to the animal's
-    log-odds; the largest positive one is the driver, mapped to a readable reason."""
-    from pyspark.ml.classification import LogisticRegression
+def exit_driver_attribution(t: FarmTables, num_trees: int = 60, horizon_years: int = 5, seed: int = 42) -> DataFrame:
+    """Per animal, the feature that raises its exit risk most, mapped to a readable reason.
+
+    The risk is the sum of the forest's yearly hazards over ``horizon_years``; ``contribution`` is the feature's exact
+    Shapley value of it. Contributions add up to the animal's risk less the mean one."""
+    from herdspark.operators.attribution import with_contributions
     panel = risk_panel(t)
-    stats = panel.agg(*[x for c in RISK_FEATURES for x in (F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}"))])
-    z = attach_row(panel, stats)
-    z = z.withColumns({f"z_{c}": F.coalesce(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.nullif(F.col(f"_s_{c}"), F.lit(0.0))),
-                                            F.lit(0.0)) for c in RISK_FEATURES})
-    zx = [f"z_{c}" for c in RISK_FEATURES]
-    data = assemble(z.withColumn("_y", F.col("event").cast("double")), zx)
-    model = LogisticRegression(featuresCol="features", labelCol="_y", regParam=0.01, elasticNetParam=0.0).fit(data)
-    beta = [float(b) for b in model.coefficients]
-    contrib = F.array(*[F.struct((F.lit(b) * F.col(zc)).alias("v"), F.lit(c).alias("feature"))
-                        for b, zc, c in zip(beta, zx, RISK_FEATURES)])
-    top = F.array_max(contrib)
+    years = with_contributions(years_to_score(panel, horizon_years), hazard_forest(panel, num_trees, seed), HAZARD_FEATURES)
+    sums = years.groupBy("AniLifeNumber", "farm", "event").agg(*[F.sum(f"contributions.{c}").alias(c) for c in RISK_FEATURES])
+    top = F.array_max(F.array(*[F.struct(F.col(c).alias("v"), F.lit(c).alias("feature")) for c in RISK_FEATURES]))
     reasons = F.create_map(*[F.lit(x) for kv in RISK_REASONS.items() for x in kv])
-    out = z.select("AniLifeNumber", "farm", "event", top.alias("_top"))
-    return out.select("AniLifeNumber", "farm", "event", F.col("_top.feature").alias("top_feature"),
-                      F.col("_top.v").alias("contribution"),
-                      F.when(F.col("_top.v") > 0, F.element_at(reasons, F.col("_top.feature")))
-                       .otherwise(F.lit("no risk-raising feature")).alias("reason"))
+    return sums.select("AniLifeNumber", "farm", "event", top.alias("_top")).select(
+        "AniLifeNumber", "farm", "event", F.col("_top.feature").alias("top_feature"), F.col("_top.v").alias("contribution"),
+        F.when(F.col("_top.v") > 0, F.element_at(reasons, F.col("_top.feature"))).otherwise(F.lit("no risk-raising feature")).alias("reason"))
 
 
 # Reference SQL (DuckDB).

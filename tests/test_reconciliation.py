@@ -51,3 +51,13 @@ def test_reconciliation_matches_brute_force(spark, sf001):
     paired = out[out["status"] == "both"]
     assert (paired["start_diff_days"].abs() <= 60).all()
     assert (paired["shifted"] == (paired["start_diff_days"].abs() > 10)).all()
+
+
+def test_second_system_rows_without_a_number_stay(spark, sf001, tmp_path):
+    """One made-up row has a blank number."""
+    t = FarmTables(spark, sf001)
+    second = t.second_system_lactations
+    blank = second.where("lactation_start_date > '2016-10-31'").limit(1).withColumn("national_number", F.lit("  "))
+    t._cache["second_system_lactations"] = second.unionByName(blank)
+    rows = audits.lactation_reconciliation(t).where("trim(national_number) = ''").collect()
+    assert [(r["status"], r["rebuilt_start"]) for r in rows] == [("only_second", None)]

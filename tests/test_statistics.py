@@ -191,3 +191,12 @@ def test_exact_quantiles_and_ranks_match_numpy(spark, monkeypatch, per_bucket):
             assert got[(g, p)] == pytest.approx(np.percentile(x, p * 100))
     ranked = R.average_ranks(df.where(F.col("v").isNotNull()), "v", "r").toPandas()
     assert np.allclose(np.sort(ranked["r"].to_numpy()), np.sort(average_ranks(ranked["v"].to_numpy())))
+
+
+def test_survival_by_yield_keeps_numbers_typed_with_spaces(spark, sf001):
+    t = FarmTables(spark, sf001)
+    cycles = survival.stored_cycle_summary(t).toPandas().dropna(subset=["AniLifeNumber", "avg_daily_yield"])
+    assert cycles["AniLifeNumber"].str.contains(" ").any()
+    with_yield = set(cycles["AniLifeNumber"].str.replace(" ", ""))
+    alive = {r["AniLifeNumber"] for r in survival.survival_rows(t).collect()}
+    assert {r["AniLifeNumber"] for r in survival.yield_quartile_survival(t).collect()} == alive & with_yield
