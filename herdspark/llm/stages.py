@@ -32,10 +32,10 @@ def without_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number; documents that share an
     id are taken alike."""
-    found = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(
+    found = mixing.mix_sources(docs).groupBy("doc_id").agg(
         F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("times")).where("times > 0")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["mixed_id"])).select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "times")).alias("time")).select(*[F.col(c) for c in docs.columns])
+    whole = docs.select(F.struct("*").alias("doc"))  # the documents may have columns of any name
+    return whole.join(found, F.col("doc.doc_id").eqNullSafe(found["doc_id"])).select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
