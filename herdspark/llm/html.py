@@ -39,8 +39,9 @@ LEFT_OUT_NAMES = frozenset("""ad ads advert adverts advertisement banner breadcr
 #: They hold the page's text whatever they are called: names such as ``has-sidebar`` tell of the layout.
 NEVER_LEFT_OUT = frozenset("body main article".split())
 
+#: A quote opens a value only after an equals sign; elsewhere it is a character like others.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<rest>(?:[^>\"']|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9]*+)(?P<rest>(?:=\s*+\"[^\"]*+(?:\"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
@@ -156,6 +157,15 @@ def main_text(page: str, weights: Weights) -> str:
     return "\n\n".join(filter(None, (" ".join(html.unescape("".join(b)).split()) for b in blocks)))
 
 
+def labelled_sample(pages: DataFrame, id_column: str, html_column: str, size: int) -> list[str]:
+    """At most ``size`` different pages with an article, those with the smallest hashes.
+
+    Only hashes are compared over all pages; no page but the chosen ones leaves its task."""
+    marked = pages.select(F.xxhash64(id_column, html_column).alias("hash"), F.col(html_column).alias("html")).where(F.contains("html", F.lit("<article")))
+    chosen = [r[0] for r in marked.select("hash").distinct().orderBy("hash").limit(size).collect()]
+    return [r[0] for r in marked.where(F.col("hash") <= chosen[-1]).dropDuplicates(["hash"]).select("html").collect()] if chosen else []
+
+
 def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html", url_column: str = "url",
                  sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """One row for each page: its id, url, main ``text`` and ``n_chars``.
@@ -163,8 +173,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str
     Null and empty pages, and pages without words, have an empty text. A page cut short is read to its
     end. No shuffle; each page is read by itself.
     """
-    sample = pages.where(F.contains(html_column, F.lit("<article"))).orderBy(F.xxhash64(id_column), html_column).select(html_column).limit(sample_pages)
-    weights = learned([r[0] for r in sample.collect()])
+    weights = learned(labelled_sample(pages, id_column, html_column, sample_pages))
 
     @F.arrow_udf("string")
     def extracted(column: pa.Array) -> pa.Array:

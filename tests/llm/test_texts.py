@@ -210,6 +210,19 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & b\n\nFirst line goes on\n\nSecond\n\nend" and got[2].startswith("A & b\n\nFirst line") and got[3] == got[4] == ""
 
 
+@pytest.mark.parametrize("tag", ['<p class=x">', "<p it's>", '<p "class>', "<p class = 'a>b'>", '<p a="1"b=">">'])
+def test_stray_quotes_end_no_text(tag):
+    """The tags are damaged on purpose; browsers show the text of all of them."""
+    page = f'<body><article>{tag}One two.</p><p class="y">Three four.</p></article></body>'
+    assert html.main_text(page, html.learned([])) == "One two.\n\nThree four."
+
+
+def test_the_sample_has_different_pages_only(spark):
+    pages = spark.createDataFrame([(1, "<article>a")] * 50 + [(i, f"<article>{i}") for i in range(20)] + [(99, "no mark"), (None, None)], "page_id long, html string")
+    assert len(html.labelled_sample(pages, "page_id", "html", 1000)) == 21
+    assert len(html.labelled_sample(pages, "page_id", "html", 5)) == 5 and html.labelled_sample(pages.limit(0), "page_id", "html", 5) == []
+
+
 @pytest.mark.parametrize("begin, end", [
     ('<body class="has-sidebar">', "</body>"), ('<body><div id="content" class="no-sidebar">', "</div></body>"), ('<body id="menu"><main class="widget">', "</main></body>"),
     ('<body><article class="post comment-open">', "</article></body>"), ('<body><article class="social">', "</article></body>"), ('<body><div data-id="ad">', "</div></body>"),
