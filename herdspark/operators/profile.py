@@ -38,14 +38,10 @@ def missing_profile(df: DataFrame) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: Sequence[Column], table_name: str) -> DataFrame:
     """Key values present more than once: (table_name, key_value, n). NULL or empty key
     parts are ignored; parts are rendered as text (dates as yyyy-MM-dd) joined with '|'."""
-    parts = [k.cast("string") for k in key]
-    valid = None
-    for p in parts:
-        ok = p.isNotNull() & (p != F.lit(""))
-        valid = ok if valid is None else valid & ok
-    kv = F.concat_ws("|", *parts)
-    return (df.where(valid).groupBy(kv.alias("key_value")).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select(F.lit(table_name).alias("table_name"), "key_value", "n"))
+    names = [f"_k{i}" for i in range(len(key))]
+    keyed = df.select(*[k.alias(n) for k, n in zip(key, names)]).where(" AND ".join(f"{n} IS NOT NULL AND CAST({n} AS STRING) <> ''" for n in names))
+    repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)  # text is made for duplicates only
+    return repeated.select(F.lit(table_name).alias("table_name"), F.concat_ws("|", *[F.col(n).cast("string") for n in names]).alias("key_value"), "n")
 
 
 def assert_unique(df: DataFrame, key: Sequence[str], name: str = "table") -> None:

@@ -134,7 +134,8 @@ def running_sums(df: DataFrame, sums: dict[str, str], order: Sequence[str], by:
     rows share has to fit into one task."""
     from herdspark.operators.persist import materialize
     by, order = list(by), list(order)
-    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    # the last key splits a value that many rows share; they may come in any order
+    ranges = materialize(df.withColumn("_any", F.rand(0)).repartitionByRange(*by, *order, "_any").withColumn("_range", F.spark_partition_id()).drop("_any"))
     inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranges.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{name}") for name, c in sums.items()])

@@ -43,7 +43,9 @@ def insemination_outcomes(t: FarmTables, il: DataFrame | None = None) -> DataFra
     """AI attempts with their latest pregnancy check and success flags (one row per attempt)."""
     il = il if il is not None else insemination_lactation(t)
     pc = pregnancy_checks_per_ai(t.pregnancy)
-    out = il.join(pc, il["InsId"] == pc["PreInsId"], "left").drop("PreInsId")
+    tried = il.where(F.col("InsId").isNotNull()).join(pc, F.col("InsId") == F.col("PreInsId"), "left").drop("PreInsId")
+    untried = il.where(F.col("InsId").isNull())  # lactations without AI would all meet in one task of the join
+    out = tried.unionByName(untried, allowMissingColumns=True)
     return out.withColumns({
         "n_checks": F.coalesce(F.col("n_checks"), F.lit(0)).cast("long"),
         "successful_insem": F.col("PreDate").isNotNull(),
