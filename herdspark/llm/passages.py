@@ -2,9 +2,10 @@
 
 Every string of LENGTH bytes has an anchor: the ANCHOR bytes in it with the least hash. Equal strings have
 equal anchors at the same place, so only anchors that occur twice matter, and an anchor's surroundings
-hold all strings it stands for. Surroundings that are equal as a whole are repeated as a whole. The others
-are cut where any two of them begin to differ; a suffix array over the pieces gives, for each piece, the
-longest string from there on that another surrounding of the same anchor has too.
+hold all strings it stands for. Equal surroundings are repeated as a whole and count once from there on. All
+different ones are cut where they part from each other; a suffix array over the pieces of many anchors gives,
+for each piece, the longest string from there on that another surrounding of the same anchor has too.
+Anchors with very many different surroundings are lengthened first, until no task has to compare them all.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from herdspark.llm.suffixes import suffix_array
 
 LENGTH = 200
 ANCHOR = 32
+#: Anchors with more different surroundings than this are lengthened.
+MOST_DIFFERENT = 50_000
 
 
 def anchors(block: words.Block, length: int) -> tuple[np.ndarray, ...]:
@@ -65,101 +69,82 @@ def occurrences(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(emit, "anchor long, around long, id long, place long, before int, after int")
 
 
-def common(a: bytes, b: bytes) -> int:
-    """Equal bytes at the start."""
-    n = min(len(a), len(b))
-    differing = int.from_bytes(a[:n], "little") ^ int.from_bytes(b[:n], "little")
-    return ((differing & -differing).bit_length() - 1) // 8 if differing else n
-
-
-def most_shared(texts: list[bytes]) -> list[int]:
-    """For each text the longest beginning that another one has too: in sorted order, that of a neighbour."""
-    order = sorted(range(len(texts)), key=texts.__getitem__)
-    shared = [0, *(common(texts[i], texts[j]) for i, j in zip(order, order[1:])), 0]
-    found = [0] * len(texts)
-    for k, i in enumerate(order):
-        found[i] = max(shared[k], shared[k + 1])
-    return found
-
-
-def repeated_spans(around: list[tuple[bytes, bytes]], length: int) -> list[list[tuple[int, int]]]:
-    """For each surrounding (bytes before the anchor, bytes from its start on) the strings of at least
-    ``length`` bytes that another one has at the same place, as ranges relative to the anchor.
-
-    Each is first cut to what it shares with any other on either side. Where two are then equal, that is
-    their longest string; the suffix array is for what is left."""
-    left, right = most_shared([x[::-1] for x, _ in around]), most_shared([x for _, x in around])
-    spans: list[list[tuple[int, int]]] = [[] for _ in around]
-    members: dict[tuple[bytes, bytes], list[int]] = {}
-    for i, ((before, after), a, b) in enumerate(zip(around, left, right)):
-        if a + b >= length:
-            members.setdefault((before[len(before) - a :], after[:b]), []).append(i)
-    for (before, after), own in members.items():
-        if len(own) > 1:
-            for i in own:
-                spans[i].append((-len(before), len(after)))
-    if any(len(own) == 1 for own in members.values()) and len(members) > 1:
-        for own, found in zip(members.values(), suffix_spans(list(members), length)):
-            if len(own) == 1:
-                spans[own[0]] += found
-    return spans
-
-
-def suffix_spans(around: list[tuple[bytes, bytes]], length: int) -> list[list[tuple[int, int]]]:
-    """repeated_spans() for different surroundings, by a suffix array over their pieces."""
-    cuts = {0}
-    for side, sign in (([x[::-1] for x, _ in around], -1), ([x for _, x in around], 1)):
-        ordered = sorted(side)
-        cuts |= {sign * common(a, b) for a, b in zip(ordered, ordered[1:])}
-    cuts = sorted(cuts)
-    width = dict(zip(cuts, np.diff(cuts).tolist()))
-    numbers: dict[tuple[int, bytes], int] = {}
-    symbols, owner, begin = [], [], []
-    for i, (before, after) in enumerate(around):
-        whole = before + after
-        for a, b in zip(cuts, cuts[1:]):
-            if a >= -len(before) and b <= len(after):
-                symbols.append(numbers.setdefault((a, whole[len(before) + a : len(before) + b]), len(numbers)))
-                owner.append(i)
-                begin.append(a)
-        symbols.append(-1 - i)  # nothing goes on from one surrounding to the next
-        owner.append(i)
-        begin.append(0)
-    order = suffix_array(np.array(symbols) + len(around))
-    best = [0] * len(symbols)
-    for a, b in zip(order, order[1:]):
-        shared, x, y = 0, a, b
-        while symbols[x] == symbols[y] and symbols[x] >= 0:
-            shared += width[begin[x]]
-            x, y = x + 1, y + 1
-        best[a], best[b] = max(best[a], shared), max(best[b], shared)
-    spans: list[list[tuple[int, int]]] = [[] for _ in around]
-    for i, (start, shared) in enumerate(zip(begin, best)):
-        if shared >= length:
-            spans[owner[i]].append((start, start + shared))
-    return spans
+def partings(sides: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where texts part from others of their group: text number, length of the beginning up to there, and a
+    number that only texts with the same beginning share. A text's greatest length is all it shares with any."""
+    order = np.array(sorted(range(len(sides)), key=[g.to_bytes(4) + x for g, x in zip(group.tolist(), sides)].__getitem__))
+    size = np.array([len(x) for x in sides])[order]
+    width = int(size.max()) + 1
+    data = np.frombuffer(b"".join([sides[i].ljust(width, b"\0") for i in order.tolist()]), np.uint8).reshape(-1, width)
+    differing = data[1:] != data[:-1]
+    shared = np.minimum(np.where(differing.any(1), differing.argmax(1), width), np.minimum(size[1:], size[:-1]))
+    shared[np.diff(group[order]) != 0] = 0
+    found, used = [(np.zeros(0, np.int64),) * 3], 0
+    for length in np.unique(shared[shared > 0]).tolist():
+        same = np.concatenate(([0], np.cumsum(shared < length)))
+        part = np.zeros(same[-1] + 1, bool)
+        part[same[1:][shared == length]] = True
+        at = np.flatnonzero(part[same])
+        found.append((order[at], np.full(len(at), length), same[at] + used))
+        used += len(part)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def repeated_spans(before: list[bytes], after: list[bytes], group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of at least ``length`` bytes that a surrounding (bytes before its anchor, bytes from its
+    start on) shares with another one of its group: surrounding, and start and stop relative to the anchor.
+
+    Each surrounding is cut into pieces where it parts from others, on either side. The pieces of all are
+    one sequence; in its suffix array the longest string from a piece on is shared with a neighbour."""
+    n = len(before)
+    left, left_size, left_piece = partings([x[::-1] for x in before], group)
+    right, right_size, right_piece = partings(after, group)
+    reach = np.zeros((2, n), np.int64)
+    reach[0, left], reach[1, right] = left_size, right_size  # the sizes ascend, so the greatest stays
+    long = reach.sum(0) >= length
+    ends = np.flatnonzero(long)
+    row = np.concatenate((left, right, ends))
+    place = np.concatenate((-left_size, right_size, np.full(len(ends), np.iinfo(np.int64).max)))
+    pieces = np.concatenate((left_piece, right_piece + left_piece.max(initial=0) + 1)) + n
+    pieces = np.concatenate((pieces, n - 1 - ends))  # nothing goes on from one surrounding to the next
+    order = np.lexsort((place, row))
+    order = order[long[row[order]]]
+    row, place, pieces = row[order], place[order], pieces[order]
+
+    order = np.array(suffix_array(pieces), np.int64)
+    shared, alike, step = np.zeros(len(order) + 1, np.int64), np.arange(1, len(order)), 0
+    while len(alike):
+        alike = alike[pieces[order[alike] + step] == pieces[order[alike - 1] + step]]
+        step += 1
+        shared[alike] = step
+    most = np.maximum(shared[:-1], shared[1:])
+    order, most = order[most > 0], most[most > 0]
+    start, stop = np.minimum(place[order], 0), place[order + most - 1]
+    inner = (place[order] > 0) & (place[order - 1] > 0) & (row[order - 1] == row[order])  # begins behind the anchor's start
+    found = ~inner & (stop - start >= length)
+    return row[order][found], start[found], stop[found]
 
 
 def compared(groups: DataFrame, length: int) -> DataFrame:
     """The repeated spans of surroundings that occur once; ``groups`` has all different ones of an anchor."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "start", "stop"]
-        anchor, rows = None, []
-
-        def spans() -> pa.RecordBatch:
-            found = repeated_spans([(x[: r[3]], x[r[3] :]) for r in rows for x in [r[4]]], length) if len(rows) > 1 else []
-            out = [(r[1], r[2] + a, r[2] + b) for r, s in zip(rows, found) for a, b in s]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 3, names)
+    def spans(rows: pa.Table) -> pa.RecordBatch:
+        group = np.cumsum(np.diff(rows["anchor"].to_numpy(), prepend=0) != 0)
+        sizes, around = rows["before"].to_pylist(), rows["bytes"].to_pylist()
+        row, start, stop = repeated_spans([x[:k] for x, k in zip(around, sizes)], [x[k:] for x, k in zip(around, sizes)], group, length)
+        place = rows["place"].to_numpy()[row]
+        return pa.RecordBatch.from_arrays([pa.array(rows["id"].to_numpy()[row]), pa.array(place + start), pa.array(place + stop)], ["id", "start", "stop"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != anchor:
-                    if rows:
-                        yield spans()
-                    anchor, rows = row[0], []
-                rows.append(row)
-        if rows:
-            yield spans()
+            anchors = batch.column(0).to_numpy()
+            whole = int(np.argmax(anchors == anchors[-1])) if len(anchors) else 0  # the last anchor may go on in the next batch
+            if whole or waiting and len(anchors) and waiting[-1].column(0)[-1].as_py() != anchors[0]:
+                yield spans(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
+                waiting = []
+            waiting.append(batch.slice(whole))
+        if waiting and sum(map(len, waiting)):
+            yield spans(pa.Table.from_batches(waiting))
 
     return groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "id long, start long, stop long")
 
@@ -189,6 +174,49 @@ def surroundings(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(read, "anchor long, id long, place long, before int, bytes binary")
 
 
+def halves(rows: DataFrame, length: int) -> DataFrame:
+    """Each surrounding twice, with a longer anchor: once for its strings that begin ``low`` to the middle
+    bytes before the anchor, once for the rest up to ``high``. What all strings of a half have in common is
+    the new anchor, what they cover together the new surrounding."""
+    names = ["anchor", "around", "id", "place", "before", "low", "high", "bytes"]
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for id_, place, before, low, high, around in zip(*(c.to_pylist() for c in batch.columns)):
+                middle, after = (low + high) // 2, len(around) - before
+                for a, b in ((low, middle), (middle + 1, high)) if low < high else ():
+                    if before >= a and after >= length - b:  # else the text ends too early for these strings
+                        own = min(before, b)
+                        part = around[before - own : before + length - a]
+                        anchor = xxhash.xxh3_64_intdigest(around[before - a : before + length - b], a << 16 | b)
+                        out.append((anchor - (1 << 63), xxhash.xxh3_64_intdigest(part, own) - (1 << 63), id_, place, own, a, b, part))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 8, kinds)], names)
+
+    return rows.select("id", "place", "before", "low", "high", "bytes").mapInArrow(
+        halve, "anchor long, around long, id long, place long, before int, low int, high int, bytes binary")
+
+
+def lengthened(rows: DataFrame, length: int, most: int) -> DataFrame:
+    """The repeated spans of surroundings (anchor, id, place, before, bytes) whose anchors have too many for
+    one task. Each step halves the strings an anchor stands for, so a few steps are enough for any number."""
+    rows = rows.select("*", F.lit(0).alias("low"), F.lit(length - ANCHOR).alias("high"))
+    spans = None
+    while not rows.isEmpty():
+        parts = stored(halves(rows, length), "halves")
+        different = parts.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("first"))
+        sizes = stored(different.groupBy("anchor").agg(F.count("*").alias("different"), F.max("n").alias("n")), "sizes")
+        different = stored(different.join(sizes.where("different > 1 or n > 1").select("anchor", "different"), "anchor"), "different")
+        whole = parts.join(different.where("n > 1").select("anchor", "around"), ["anchor", "around"]).where(F.length("bytes") >= length).select(
+            "id", (F.col("place") - F.col("before")).alias("start"), (F.col("place") - F.col("before") + F.length("bytes")).alias("stop"))
+        one = parts.join(different.where("different > 1").select("anchor", "around", "different", "first.id", "first.place"), ["anchor", "around", "id", "place"])
+        found = whole.union(compared(one.where(F.col("different") <= most).select("anchor", "id", "place", "before", "bytes"), length))
+        spans = found if spans is None else spans.union(found)
+        rows = one.where(F.col("different") > most)
+    return spans
+
+
 def without_spans(documents: DataFrame) -> DataFrame:
     """The result for each document (id, packed text, spans)."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,13 +239,15 @@ def without_spans(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(remove, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
-def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH,
+                   most_different: int = MOST_DIFFERENT) -> DataFrame:
     """One row for each document: its id, ``n_bytes`` of its text in UTF-8, ``n_removed``, ``n_spans``
     (runs of removed bytes), the ``kept`` bytes and their ``kept_sha256``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere else, in the same
     document or another. Null and empty texts have no bytes. Ids must be different whole numbers; where
     rows share an id, each loses what any of them would, and a text with a null id is kept as it is.
+    ``most_different`` surroundings of one anchor are compared in one task; results don't depend on it.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be greater than {ANCHOR}")
@@ -230,10 +260,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.count("*").alias("n"), F.min(F.struct("id", "place", "before", "after")).alias("first")), "surroundings")
     whole = found.join(different.where("n > 1").select("anchor", "around"), ["anchor", "around"]).where(F.col("before") + F.col("after") >= length).select(
         "id", (F.col("place") - F.col("before")).alias("start"), (F.col("place") + F.col("after")).alias("stop"))
-    unclear = different.where("differ and n = 1").select("anchor").distinct()
-    listed = different.where("differ").join(unclear, "anchor").groupBy("first.id").agg(
-        F.collect_list(F.struct("anchor", "first.place", "first.before", "first.after")).alias("places"))
+    unclear = stored(different.where("differ").groupBy("anchor").agg(F.min("n").alias("n"), F.count("*").alias("different")).where("n = 1").select(
+        "anchor", (F.col("different") > most_different).alias("many")), "unclear")
     texts = docs.select("id", packed(F.col("text")).alias("packed"))
-    single = compared(surroundings(texts.join(listed, "id").select("id", "packed", "places")), length)
+
+    def around(anchors: DataFrame) -> DataFrame:
+        listed = different.where("differ").join(anchors.select("anchor"), "anchor").groupBy("first.id").agg(
+            F.collect_list(F.struct("anchor", "first.place", "first.before", "first.after")).alias("places"))
+        return surroundings(texts.join(listed, "id").select("id", "packed", "places"))
+
+    single = compared(around(unclear.where("not many")), length)
+    if not unclear.where("many").isEmpty():
+        single = single.union(lengthened(stored(around(unclear.where("many")), "surroundings"), length, most_different))
     spans = stored(whole.union(single).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
     return without_spans(texts.join(spans, "id", "left").select("id", "packed", "spans")).withColumnRenamed("id", id_column)

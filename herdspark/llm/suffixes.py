@@ -1,55 +1,89 @@
 """Suffix arrays by linear grouping (after Baier), for sequences of whole numbers.
 
-The Lyndon prefix of a suffix is its longest beginning that is smaller than each of its own endings; it
-ends where the next smaller suffix begins. Suffixes are grouped by that prefix, the groups are laid out
-from the greatest to the smallest, and the order within each follows from suffixes that are already in
-place. Nothing is renamed or sorted again in a smaller problem.
+Suffixes that begin with the same number form a group. Groups are taken from the greatest to the smallest;
+each one lengthens the beginnings of the suffixes that come just before its members, which leave their
+groups for greater ones. In the end a group holds the suffixes with the same Lyndon prefix (the longest
+beginning that is smaller than each of its own endings), and the order within each follows from suffixes
+that are already in place. Nothing is renamed, compared as a whole or sorted again in a smaller problem.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-WIDTH = 4
 
-
-def lyndon_prefixes(text: bytes, n: int) -> tuple[list[int], list[int]]:
-    """For each suffix where its Lyndon prefix ends, and the previous smaller suffix (-1: none)."""
-    ends, previous = [n] * (n + 1), [-1] * (n + 1)
-    for i in range(n - 1, -1, -1):
-        j = i + 1
-        while j < n and text[WIDTH * i : WIDTH * j] < text[WIDTH * j : WIDTH * ends[j]]:
-            previous[j] = i
-            j = ends[j]
-        ends[i] = j
-    return ends, previous
+def lyndon_groups(values: np.ndarray) -> tuple[list[int], list[int], list[int], list[int]]:
+    """For each suffix its group, where its Lyndon prefix ends and the previous smaller suffix (-1: none);
+    for each group how many suffixes are smaller than all of its own."""
+    n = len(values)
+    by_value = np.argsort(values, kind="stable")
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(values[by_value])) + 1, [n])).tolist()
+    by_value = by_value.tolist()
+    members = [by_value[a:b] for a, b in zip(cuts, cuts[1:])]
+    group = [0] * n
+    for g, own in enumerate(members):
+        for i in own:
+            group[i] = g
+    below, above = list(range(-1, len(members) - 1)), list(range(1, len(members) + 1))
+    size, first, place = [len(own) for own in members], [0] * len(members), n
+    ends = list(range(1, n + 1))
+    waiting = list(range(n)) + [-1]  # the nearest suffix from here to the left whose group is still to come
+    previous = [-1] * n
+    current = len(members) - 1
+    while current >= 0:
+        own = members[current]
+        if len(own) > size[current]:  # some have left
+            own = [i for i in own if group[i] == current]
+        place -= len(own)
+        first[current] = place
+        for i in own:
+            waiting[i] = i - 1
+        times: dict[int, int] = {}
+        for i in own:
+            j = i - 1
+            while waiting[j] != j:
+                waiting[j] = j = waiting[waiting[j]]
+            previous[i] = waiting[i] = j
+            if j >= 0:
+                times[j] = times.get(j, 0) + 1
+        if times:
+            length = ends[own[0]] - own[0]
+            moved: dict[tuple[int, int], list[int]] = {}
+            for j, k in times.items():
+                ends[j] += k * length
+                moved.setdefault((k, group[j]), []).append(j)
+            for k, g in sorted(moved, reverse=True) if len(moved) > 1 else moved:  # the longest end up on top
+                own = moved[k, g]
+                size[g] -= len(own)
+                if not size[g]:  # nothing stays behind
+                    size[g] = len(own)
+                    continue
+                new, over = len(members), above[g]
+                members.append(own)
+                size.append(len(own))
+                first.append(0)
+                below.append(g)
+                above.append(over)
+                above[g] = below[over] = new
+                for j in own:
+                    group[j] = new
+        current = below[current]
+    return group, ends, previous, first
 
 
 def suffix_array(values: np.ndarray) -> list[int]:
-    """The starts of all suffixes of ``values`` (whole numbers from 0 to 2^32 - 1) in ascending order."""
+    """The starts of all suffixes of ``values`` in ascending order."""
     n = len(values)
-    text = np.asarray(values, ">u4").tobytes()
-    ends, previous = lyndon_prefixes(text, n)
-    groups: dict[bytes, list[int]] = {}
-    for i in range(n):
-        groups.setdefault(text[WIDTH * i : WIDTH * ends[i]], []).append(i)
-    free, place = [0] * n, n
-    for prefix in sorted(groups, reverse=True):
-        place -= len(groups[prefix])
-        for i in groups[prefix]:
-            free[i] = place
-    slot = {start: start for start in set(free)}
-    order = [0] * n
-
-    def emit(end: int) -> None:
-        """Place the suffixes whose Lyndon prefix ends here; they hang on each other as previous smaller ones."""
+    if not n:
+        return []
+    group, ends, previous, free = lyndon_groups(np.asarray(values))
+    order, end = [0] * n, n
+    for k in range(n + 1):
         i = end - 1
-        while i >= 0 and ends[i] == end:
-            order[slot[free[i]]] = i
-            slot[free[i]] += 1
+        while i >= 0 and ends[i] == end:  # suffixes whose Lyndon prefix ends here hang on each other
+            g = group[i]
+            order[free[g]] = i
+            free[g] += 1
             i = previous[i]
-
-    emit(n)
-    for k in range(n):
-        emit(order[k])
+        end = order[k] if k < n else 0
     return order

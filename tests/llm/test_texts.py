@@ -44,7 +44,8 @@ def test_repeated_word_windows_go(spark, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in got} == expected
 
 
-def test_repeated_byte_strings_go(spark, texts):
+@pytest.mark.parametrize("most_different", [passages.MOST_DIFFERENT, 2])
+def test_repeated_byte_strings_go(spark, texts, most_different):
     data, seen = [(t or "").encode() for t in texts], {}
     for b in data:
         for j in range(len(b) - 199):
@@ -57,7 +58,7 @@ def test_repeated_byte_strings_go(spark, texts):
                 gone[j : j + 200] = True
         kept = bytes(x for x, g in zip(b, gone) if not g)
         expected[i] = (len(b), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), kept)
-    got = passages.remove_repeats(rows_of(spark, texts)).collect()
+    got = passages.remove_repeats(rows_of(spark, texts), most_different=most_different).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
 
 
