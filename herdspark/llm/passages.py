@@ -92,7 +92,8 @@ def partings(sides: list[bytes], group: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def repeated_spans(before: list[bytes], after: list[bytes], group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings of at least ``length`` bytes that a surrounding (bytes before its anchor, bytes from its
-    start on) shares with another one of its group: surrounding, and start and stop relative to the anchor.
+    start on) shares with others of its group. All hold the anchor, so together they are one range: number of
+    the surrounding, and start and stop relative to the anchor.
 
     Each surrounding is cut into pieces where it parts from others, on either side. The pieces of all are
     one sequence; in its suffix array the longest string from a piece on is shared with a neighbour."""
@@ -122,7 +123,11 @@ def repeated_spans(before: list[bytes], after: list[bytes], group: np.ndarray, l
     start, stop = np.minimum(place[order], 0), place[order + most - 1]
     inner = (place[order] > 0) & (place[order - 1] > 0) & (row[order - 1] == row[order])  # begins behind the anchor's start
     found = ~inner & (stop - start >= length)
-    return row[order][found], start[found], stop[found]
+    row, least, greatest = row[order][found], np.zeros(n, np.int64), np.zeros(n, np.int64)
+    np.minimum.at(least, row, start[found])
+    np.maximum.at(greatest, row, stop[found])
+    row = np.flatnonzero(greatest)
+    return row, least[row], greatest[row]
 
 
 def compared(groups: DataFrame, length: int) -> DataFrame:
@@ -159,17 +164,33 @@ def packed(text: Column) -> Column:
     return pack(text)
 
 
+def flattened(lists: pa.ListArray) -> tuple[np.ndarray, pa.StructArray]:
+    """The entries of all lists, and for each the row it is from; a null list has none."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+
+
+def merged(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges that touch or overlap within a row as one, in order."""
+    base = row << 40  # longer than any text
+    order = np.argsort(base + start)
+    start, stop = (base + start)[order], np.maximum.accumulate((base + stop)[order])
+    first = np.concatenate(([True], start[1:] > stop[:-1]))[: len(start)]
+    last = np.concatenate((first[1:], [True]))[: len(start)]
+    row = row[order][first]
+    return row, start[first] - (row << 40), stop[last] - (row << 40)
+
+
 def surroundings(documents: DataFrame) -> DataFrame:
     """The bytes around the places listed for each document (id, packed text, places)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            out = []
-            for id_, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                text = unpack(text.as_py())
-                out += [(p["anchor"], id_, p["place"], p["before"], text[p["place"] - p["before"] : p["place"] + p["after"]]) for p in places.as_py()]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 5, kinds)], ["anchor", "id", "place", "before", "bytes"])
+            row, places = flattened(batch.column(2))
+            place, before, after = (places.field(i).to_numpy() for i in (1, 2, 3))
+            texts = [unpack(text.as_py()) for text in batch.column(1)]
+            around = [texts[i][a:b] for i, a, b in zip(row.tolist(), (place - before).tolist(), (place + after).tolist())]
+            yield pa.RecordBatch.from_arrays([places.field(0), batch.column(0).take(pa.array(row)), places.field(1), places.field(2), pa.array(around, pa.binary())],
+                                             ["anchor", "id", "place", "before", "bytes"])
 
     return documents.mapInArrow(read, "anchor long, id long, place long, before int, bytes binary")
 
@@ -223,13 +244,15 @@ def without_spans(documents: DataFrame) -> DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                text, kept, end, runs = unpack(text.as_py()), [], 0, 0
-                for span in sorted((s["start"], s["stop"]) for s in spans.as_py() or ()):
-                    if span[0] > end or not runs:
-                        kept.append(text[end : span[0]])
-                        runs += 1
-                    end = max(end, span[1])
+            row, spans = flattened(batch.column(2))
+            row, start, stop = merged(row, spans.field(0).to_numpy(), spans.field(1).to_numpy())
+            cuts = np.searchsorted(row, np.arange(batch.num_rows + 1)).tolist()
+            start, stop = start.tolist(), stop.tolist()
+            for text, first, last in zip(batch.column(1), cuts, cuts[1:]):
+                text, kept, end, runs = unpack(text.as_py()), [], 0, last - first
+                for i in range(first, last):
+                    kept.append(text[end : start[i]])
+                    end = stop[i]
                 kept = b"".join([*kept, text[end:]])
                 out.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
@@ -252,7 +275,7 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     if length <= ANCHOR:
         raise ValueError(f"length must be greater than {ANCHOR}")
     docs = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    every = occurrences(docs.where("id is not null"), length)
+    every = stored(occurrences(docs.where("id is not null"), length), "occurrences")
     twice = every.groupBy("anchor").agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most")).where("n > 1").select(
         "anchor", (F.col("least") < F.col("most")).alias("differ"))
     found = stored(every.join(twice, "anchor"), "anchors")
@@ -272,5 +295,5 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     single = compared(around(unclear.where("not many")), length)
     if not unclear.where("many").isEmpty():
         single = single.union(lengthened(stored(around(unclear.where("many")), "surroundings"), length, most_different))
-    spans = stored(whole.union(single).distinct().groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    spans = stored(whole.union(single).groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "spans")
     return without_spans(texts.join(spans, "id", "left").select("id", "packed", "spans")).withColumnRenamed("id", id_column)
