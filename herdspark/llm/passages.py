@@ -27,7 +27,7 @@ from herdspark.llm.suffixes import suffix_array
 LENGTH = 200
 ANCHOR = 32
 #: Anchors with more different surroundings than this are lengthened.
-MOST_DIFFERENT = 50_000
+MOST_DIFFERENT = 10_000
 
 
 def anchors(block: words.Block, length: int) -> tuple[np.ndarray, ...]:
