@@ -145,7 +145,7 @@ def scan_text(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
     base, other, starts, grants, tagged = set(), set(), [], [], False
     for end, (is_base, label, length) in phrases.iter(flat):
         if is_base:
-            starts.append(flat.count(" ", 0, end - length + 1))
+            starts.append(end - length + 1)
             base.add(label)
         elif label:
             other.add(label)
@@ -160,7 +160,8 @@ def scan_text(text: bytes, phrases: ahocorasick.Automaton) -> tuple:
             grant, labels = UNKNOWN_LICENCE, set()
         grants.append(grant)
         other |= labels
-    return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
+    first, last = (flat.count(" ", 0, x) for x in (min(starts), max(starts))) if starts else (None, None)
+    return (len(words), len(starts), first, last,
             ",".join(sorted(base)), ",".join(sorted(base | other)), min(grants, default=0.0))
 
 

@@ -187,6 +187,12 @@ def test_licence_expressions_end_where_they_are_complete(text, labels):
     assert row[5] == labels and (row[6] > licenses.UNKNOWN_LICENCE) == bool(labels)
 
 
+def test_places_of_very_many_notices():
+    phrases = licenses.automaton(licenses.NOTICES, licenses.MORE_NOTICES)
+    row = licenses.scan_text(b"so " + b"under the MIT license, " * 400_000 + b"end", phrases)
+    assert row[:5] == (1_600_002, 400_000, 1, 1_599_997, "mit")
+
+
 def test_toxicity_of_held_out_texts():
     """The abuse is made up of two invented words."""
     draw = random.Random(6)
