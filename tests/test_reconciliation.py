@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from herdspark.functions.expr import clean_id_or_null
+from herdspark.operators.persist import materialize
 from herdspark.plans import audits
 from herdspark.plans.cycles import stored_cycle_summary
 from herdspark.sources.readers import FarmTables
+from herdspark.sources.schemas import SCHEMAS
 
 
 def brute_pairs(left: pd.DataFrame, right: pd.DataFrame) -> int:
@@ -61,3 +65,26 @@ def test_second_system_rows_without_a_number_stay(spark, sf001, tmp_path):
     t._cache["second_system_lactations"] = second.unionByName(blank)
     rows = audits.lactation_reconciliation(t).where("trim(national_number) = ''").collect()
     assert [(r["status"], r["rebuilt_start"]) for r in rows] == [("only_second", None)]
+
+
+def test_pairs_settled_in_several_rounds(spark, sf001):
+    """Made-up starts, each a little closer to the next one: one pair is settled in each round."""
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    rebuilt, second, at = [], [], 0
+    for k in range(12):
+        (rebuilt if k % 2 else second).append(at)
+        at += 20 - k
+    summary = spark.createDataFrame([(1, "ZQ 1", day(n), i) for i, n in enumerate(rebuilt)],
+                                    "AniId long, AniLifeNumber string, milk_production_start_date date, CalculatedLactationCycle long")
+    t = FarmTables(spark, sf001)
+    t._cache["second_system_lactations"] = spark.createDataFrame(
+        [("ZQ1", "F", day(n), i, "closed", 1.0, 300) for i, n in enumerate(second)], SCHEMAS["second_system_lactations"])
+    rows = audits.lactation_reconciliation(t, materialize(summary)).collect()
+    left, right = set(rebuilt), set(second)
+    expected = []
+    for _, s, r in sorted((abs(s - r), s, r) for s in second for r in rebuilt if abs(s - r) <= 60):
+        if s in right and r in left:
+            right.remove(s), left.remove(r)
+            expected.append((day(r), day(s)))
+    assert len(rows) == len(expected) == 6
+    assert {(r["rebuilt_start"], r["second_start"]) for r in rows} == set(expected)
