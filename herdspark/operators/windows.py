@@ -9,10 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 250_000  # sorted several times over in one task, these take a few hundred MB
+
+
 def _cols(xs: str | Sequence[str]) -> list[str]:
     return [xs] if isinstance(xs, str) else list(xs)
 
 
+def deal_by_entity(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """Shuffle ``df`` (about ``rows`` rows) by entity for a sequence of windows. The number of partitions
+    follows the rows, so the memory of a task stays the same however large the table is."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), by)
+
+
 def sessionize_gap(df: DataFrame, by: str | Sequence[str], date_col: str, max_gap: int,
                    tie_break: str | None = None, prefix: str = "", distinct_dates: bool = False) -> DataFrame:
     """Split each entity's dated rows into sessions at gaps longer than ``max_gap`` days.
