@@ -17,7 +17,7 @@ from herdspark.operators.mixed import random_level_fit
 from herdspark.operators.models import assemble, coefficient_table, fit_ols, truncated_power_basis
 from herdspark.operators.profile import summarize_columns
 from herdspark.operators.ranks import exact_quantiles, quantile_columns, value_rank_table
-from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, stored_cycle_summary
+from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, delivered_milk_estimates, stored_cycle_summary
 from herdspark.plans.repro import calving_interval
 from herdspark.session import ship_package
 from herdspark.sources.readers import FarmTables
@@ -247,8 +247,9 @@ def calving_interval_yield_model(spark: SparkSession, root: str) -> DataFrame:
     """Milk of a lactation by its calving interval, with a level of its own for each animal, and the share of the
     variance that lies between animals (``repeatability``)."""
     t = FarmTables(spark, root)
-    milk = stored_cycle_summary(t).select("AniId", "LacCalvingDate", "total_milk_production")
-    rows = calving_interval(t).withColumn("animal", clean_id_or_null("AniLifeNumber")).join(milk, ["AniId", "LacCalvingDate"])
+    summary = stored_cycle_summary(t)  # the fit reads the rows several times
+    milk = summary.select("AniId", "LacCalvingDate", "total_milk_production")
+    rows = calving_interval(t, delivered_milk_estimates(t, summary=summary)).withColumn("animal", clean_id_or_null("AniLifeNumber")).join(milk, ["AniId", "LacCalvingDate"])
     fit = random_level_fit(rows, "total_milk_production", "calving_interval_days", "animal")
     total = fit.group_variance and fit.group_variance + fit.residual_variance
     share = fit.group_variance / total if total else fit.group_variance

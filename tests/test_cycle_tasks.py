@@ -1,9 +1,9 @@
-"""The rebuilt lactations stay within the memory of a task."""
+"""The rebuilt lactations stay within the memory of a task and are computed once where they are read often."""
 
 from __future__ import annotations
 
 from herdspark.operators import windows
-from herdspark.plans import cycles
+from herdspark.plans import cycles, studies
 from herdspark.sources.readers import FarmTables
 
 
@@ -12,3 +12,10 @@ def test_tasks_follow_the_milk_rows(spark, odd, monkeypatch):
     rows = t.milk_day.count()
     monkeypatch.setattr(windows, "ROWS_PER_TASK", rows // 20)
     assert cycles.cycle_stream(t.milk_day, t.lactation).rdd.getNumPartitions() >= 20
+
+def test_yield_model_rebuilds_the_lactations_once(spark, odd, monkeypatch):
+    calls = []
+    build = cycles.cycle_summary
+    monkeypatch.setattr(cycles, "cycle_summary", lambda *a, **k: calls.append(1) or build(*a, **k))
+    assert studies.calving_interval_yield_model(spark, odd).count() == 1
+    assert len(calls) == 1
