cow_outcomes: sort the milk days once when lactations are rebuilt

Symptom: cow_outcomes spends nearly all its CPU time rebuilding lactations; each task sorts its milk days again for almost every window.
Evidence: on 9.7 million milk rows, one stage took 43 of 47 JVM CPU seconds; its windows ran in different orders, and sums that carried text were made by sorting.
Fix: all windows now use one order by date and look ahead where needed; sums per day and per lactation are hash aggregates, made before calvings join the milk days.
Effect: at 1 GB of input CPU 962 -> 702 s, shuffle 1.62 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 4078 -> 2863 s, shuffle 9.73 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 573 -> 470 MB; with hot keys, at 1 GB of input CPU 900 -> 649 s, shuffle 1.62 -> 1.59 GB, spill 0.14 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 1239 -> 436 MB.

@@ -22,25 +22,41 @@ def deal_by_entity(df: DataFrame, by: str, rows: int) -> DataFrame:
     return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), by)
 
 
+def next_known(column: str, by: Sequence[str], order: Sequence[str]) -> Column:
+    """The first value of ``column`` that isn't NULL on the rows after each row. It looks ahead in the order
+    that running windows go through, so the rows need no second sort in the opposite order."""
+    return F.expr(f"lead({column}) IGNORE NULLS OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})")
+
+
+def last_known(column: str, by: Sequence[str], order: Sequence[str]) -> Column:
+    """The last value of ``column`` that isn't NULL on the rows before each row."""
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(column, ignorenulls=True).over(earlier)
+
+
 def sessionize_gap(df: DataFrame, by: str | Sequence[str], date_col: str, max_gap: int,
-                   tie_break: str | None = None, prefix: str = "", distinct_dates: bool = False) -> DataFrame:
+                   tie_break: str | None = None, prefix: str = "", distinct_dates: bool = False,
+                   order: Sequence[str] = ()) -> DataFrame:
     """Split each entity's dated rows into sessions at gaps longer than ``max_gap`` days.
 
     Adds ``gap_days`` (days since the previous *distinct* date, NULL for the first; with
-    ``distinct_dates`` the caller promises one row per entity and date and a plain lag is used),
+    ``distinct_dates`` the caller promises one row per entity and date, which takes one window less),
     ``new_cycle`` (first date, or a gap > max_gap) and ``cycle_no`` (1, 2, ...). Rows that
     share an entity and date get identical values. Running frames only, so the cost is
     linear in the rows of each entity.
+
+    Distinct dates may stand among other rows of the entity that have none, in a common ``order``. Such a row
+    begins no session and gets the number of the latest one.
     """
     keys = _cols(by)
-    order = [F.col(date_col)] + ([F.col(tie_break)] if tie_break else [])
+    order = list(order) or [date_col, *([tie_break] if tie_break else [])]
     w = Window.partitionBy(*keys).orderBy(*order)
-    prev_row_date = F.lag(date_col).over(w)
-    first_of_date = prev_row_date.isNull() | (prev_row_date != F.col(date_col))
     if distinct_dates:
-        # one row per entity and date: the previous row holds the previous date
-        gap = F.datediff(F.col(date_col), prev_row_date).cast("int")
+        gap = F.datediff(F.col(date_col), last_known(date_col, keys, order)).cast("int")
+        first_of_date = F.col(date_col).isNotNull()
     else:
+        prev_row_date = F.lag(date_col).over(w)
+        first_of_date = prev_row_date.isNull() | (prev_row_date != F.col(date_col))
         # previous distinct date: the latest earlier date (a range frame on the day number)
         day_num = F.datediff(F.col(date_col), F.lit("1970-01-01"))
         wr = Window.partitionBy(*keys).orderBy(day_num).rangeBetween(Window.unboundedPreceding, -1)

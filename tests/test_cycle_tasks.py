@@ -2,10 +2,40 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from herdspark.operators import windows
 from herdspark.plans import cycles, studies
 from herdspark.sources.readers import FarmTables
 
+MILK = "MdpAniId long, MdpProductionDate date, MdpDayProduction double, MdpDayProductionMAvg double, MdpFatPercentage double, MdpProteinPercentage double"
+CALVINGS = "LacId long, LacAniId long, LacNumber int, LacCalvingDate date, LacColostrumDate date, LacRemarks string"
+
+
+def day(n: int) -> dt.date:
+    return dt.date(2020, 1, 1) + dt.timedelta(days=n)
+
+
+def test_milk_days_are_dealt_and_sorted_once(spark, odd):
+    t = FarmTables(spark, odd)
+    plan = cycles.owned_milk_days(t.milk_day, t.lactation)._jdf.queryExecution().executedPlan().toString()
+    windows_over_the_stream = plan.partition("Union")[0]
+    assert windows_over_the_stream.count("Sort [") == 1
+    assert "Exchange" not in windows_over_the_stream
+
+
+def test_lactations_of_odd_rows(spark):
+    # made-up rows: animal 1 has a day with two records and one without an amount, gaps of 8 days and more, a calving entered twice, two calvings
+    # before the same milk, one inside an unbroken run and one 31 days before milk; animal 2 never calved; some have no animal
+    milk = [(1, day(n), 10.0, 1.0, 4.0, None) for n in [*range(5, 21), 28, 60, 61, 62, 63, 64, 200]]
+    milk += [(1, day(5), 5.0, 1.0, None, None), (1, day(6), None, 1.0, None, None), (2, day(5), 9.0, 1.0, 4.0, 3.0), (None, day(5), 9.0, 1.0, 4.0, 3.0)]
+    calvings = [(11, 1, 1, day(3), None, "later"), (10, 1, 1, day(3), None, "first"), (12, 1, 2, day(5), None, None),
+                (13, 1, 3, day(58), None, None), (14, 1, 4, day(63), None, None), (15, 1, 5, day(169), None, None), (16, None, 1, day(5), None, None)]
+    made = cycles.cycle_summary(spark.createDataFrame(milk, MILK), spark.createDataFrame(calvings, CALVINGS), litre_factor=1.0)
+    found = {(r.LacId, r.CalculatedLactationCycle, r.milk_production_start_date, r.milk_production_end_date, r.total_milk_production, r.mean_fat_percent, r.dry_off_interval)
+             for r in made.collect()}
+    assert found == {(12, 1, day(5), day(20), 165.0, 4.0, 40), (13, 3, day(60), day(62), 30.0, 4.0, 1), (14, 3, day(63), day(64), 20.0, 4.0, None)}
+
 
 def test_tasks_follow_the_milk_rows(spark, odd, monkeypatch):
     t = FarmTables(spark, odd)
@@ -13,6 +43,7 @@ def test_tasks_follow_the_milk_rows(spark, odd, monkeypatch):
     monkeypatch.setattr(windows, "ROWS_PER_TASK", rows // 20)
     assert cycles.cycle_stream(t.milk_day, t.lactation).rdd.getNumPartitions() >= 20
 
+
 def test_yield_model_rebuilds_the_lactations_once(spark, odd, monkeypatch):
     calls = []
     build = cycles.cycle_summary

@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from herdspark.operators.joins import apply_corrections, attach_row, backfill, broadcast_if_small, exclude_keys, flag_exists
-from herdspark.operators.windows import (asof_forward, events_in_intervals, latest_per_key, rows_at_group_max,
-                                         sessionize_gap, spread_nulls)
+from herdspark.operators.windows import (asof_forward, events_in_intervals, last_known, latest_per_key, next_known,
+                                         rows_at_group_max, sessionize_gap, spread_nulls)
 
 D0 = dt.date(2020, 1, 1)
 
@@ -30,6 +30,21 @@ def test_sessionize_gap_boundaries(spark):
     assert out[1]["gap_days"] is None and out[1]["new_cycle"] and not out[3]["new_cycle"]
 
 
+def test_sessions_of_dates_among_other_rows(spark):
+    # made-up milk days with two rows without one between them: these neither begin a session nor break a gap
+    rows = [(1, 0, day(0)), (1, 5, None), (1, 7, day(7)), (1, 9, None), (1, 15, day(15)), (2, 3, None)]
+    df = spark.createDataFrame(rows, "ani long, place int, d date")
+    out = {(r["ani"], r["place"]): (r["gap_days"], r["cycle_no"])
+           for r in sessionize_gap(df, "ani", "d", 7, distinct_dates=True, order=["place"]).collect()}
+    assert out == {(1, 0): (None, 1), (1, 5): (None, 1), (1, 7): (7, 1), (1, 9): (None, 1), (1, 15): (8, 2), (2, 3): (None, 0)}
+
+
+def test_next_and_last_known(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, None), (1, 3, "b"), (1, 4, None), (2, 1, None)], "k long, n int, v string")
+    out = df.select("k", "n", last_known("v", ["k"], ["n"]).alias("last"), next_known("v", ["k"], ["n"]).alias("next"))
+    assert {tuple(r) for r in out.collect()} == {(1, 1, None, "b"), (1, 2, "a", "b"), (1, 3, "a", None), (1, 4, "b", None), (2, 1, None, None)}
+
+
 def test_asof_forward_tolerance(spark):
     # made-up calvings 0, 30 and 31 days before the next milk day; the last finds none in range
     cal = spark.createDataFrame([(1, day(0)), (1, day(40)), (1, day(100)), (2, day(5))], "ani long, c date")
