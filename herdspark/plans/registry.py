lactation_registry_summary: rebuild the lactations once

Symptom: lactation_registry_summary takes about twice the CPU time that rebuilding the lactations needs.
Evidence: lactations with and without a registry key were selected separately and put together again, and two stages each went through all 8.3 million milk days.
Fix: all lactations go through one join; those without a key are spread over its tasks and match nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1291 -> 632 s, shuffle 1.06 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 6236 -> 2348 s, shuffle 6.34 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1299 -> 569 s, shuffle 1.05 -> 1.04 GB, spill 0.18 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 1182 -> 369 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from herdspark.functions.expr import clean_id, clean_id_or_null
 from herdspark.operators.joins import backfill, flag_exists
 from herdspark.operators.profile import duplicate_keys
-from herdspark.operators.windows import latest_per_key
+from herdspark.operators.windows import latest_per_key, spread_nulls
 from herdspark.plans.cycles import CYCLE_SUMMARY_CTES, lactation_cycle_summary
 from herdspark.sources.readers import FarmTables
 
@@ -173,9 +173,12 @@ def lactation_registry_summary(spark: SparkSession, root: str) -> DataFrame:
         "entry_code", "entry_date", "exit_code", "exit_date").where(F.col("_key").isNotNull())
     meta = meta.withColumn("_no_mother", (F.coalesce("AniMotherLifeNumber", F.lit("")) == "").cast("int"))
     meta = latest_per_key(meta, "_key", [("_no_mother", "asc"), ("_ani", "asc")]).drop("_ani", "_no_mother")
-    known = cycles.where(F.col("_key").isNotNull()).join(meta, "_key", "left")
-    unknown = cycles.where(F.col("_key").isNull())  # they would all meet in one task of the join
-    return known.unionByName(unknown, allowMissingColumns=True).drop("_key")
+    # lactations without a key would all meet in one task of the join, so they are spread; taken out of it and
+    # added again, they would have all lactations rebuilt twice
+    cycles = cycles.withColumn("_spread", spread_nulls("_key"))
+    meta = meta.withColumnRenamed("_key", "_meta_key")
+    same = (F.col("_spread") == F.col("_meta_key")) & F.col("_key").isNotNull()
+    return cycles.join(meta, same, "left").drop("_key", "_spread", "_meta_key")
 
 
 def birthday_backfill(t: FarmTables) -> DataFrame:

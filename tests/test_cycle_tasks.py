@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from herdspark.operators import windows
-from herdspark.plans import cycles, studies
+from herdspark.plans import cycles, registry, studies
 from herdspark.sources.readers import FarmTables
 
 MILK = "MdpAniId long, MdpProductionDate date, MdpDayProduction double, MdpDayProductionMAvg double, MdpFatPercentage double, MdpProteinPercentage double"
@@ -50,3 +50,8 @@ def test_yield_model_rebuilds_the_lactations_once(spark, odd, monkeypatch):
     monkeypatch.setattr(cycles, "cycle_summary", lambda *a, **k: calls.append(1) or build(*a, **k))
     assert studies.calving_interval_yield_model(spark, odd).count() == 1
     assert len(calls) == 1
+
+
+def test_registry_summary_rebuilds_the_lactations_once(spark, odd):
+    plan = registry.lactation_registry_summary(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [MdpAniId") == 1
